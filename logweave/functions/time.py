@@ -31,7 +31,7 @@ def month_number(abbrev: Column | str) -> Column:
     pairs = []
     for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
         pairs += [F.lit(name), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), col_of(abbrev))
+    return F.try_element_at(F.create_map(*pairs), F.initcap(col_of(abbrev)))
 
 
 def wallclock(day, month_abbrev, year, hour, minute, second) -> Column:
