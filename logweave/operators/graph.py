@@ -19,20 +19,34 @@ from pyspark.sql import functions as F
 from logweave.operators.relational import top_k
 
 DEFAULT_BLOCK_SIZE = 512
+# Pairs produced per task of the pair-generating join.
+PAIRS_PER_TASK = 2_000_000
+# Largest candidate-id set broadcast into the top-k pruning semi-join.
+CANDIDATE_BROADCAST_LIMIT = 200_000
 
 
 def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(id_hi, id_lo) once for every owner and unordered pair of ids in its set."""
+    """(id_hi, id_lo) once for every owner and unordered pair of ids in its set.
+
+    The join that produces the pairs is sized by the exact number of pairs it
+    will emit (sum of d(d-1)/2 over owners), not by its input: its output is
+    many times larger than its input, and sizing by input would let adaptive
+    execution pack the whole pair explosion into a few tasks.
+    """
     deg = edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2)
+    total = deg.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
+    spark = edges.sparkSession
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // PAIRS_PER_TASK) + 1)
     nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
     e = edges.join(deg, "owner").select(
         "owner", "friend", nb.alias("_nb"),
         F.pmod(F.xxhash64("friend"), nb).cast("int").alias("_b"))
+    unit = ["owner", "bi", "bj"]
     left = e.select("owner", F.col("_b").alias("bi"),
                     F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("bj"),
-                    F.col("friend").alias("x"))
+                    F.col("friend").alias("x")).repartition(n_parts, *unit)
     right = e.select("owner", F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("bi"),
-                     F.col("_b").alias("bj"), F.col("friend").alias("y"))
+                     F.col("_b").alias("bj"), F.col("friend").alias("y")).repartition(n_parts, *unit)
     cond = ((left.owner == right.owner) & (left.bi == right.bi) & (left.bj == right.bj)
             & ((left.bi != left.bj) | (left.x > right.y)))
     joined = left.join(right, cond, "inner")
@@ -45,13 +59,56 @@ def pair_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
             .agg(F.count(F.lit(1)).alias("mutual")))
 
 
-def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The k pairs held together by the most owners; ties by id_hi, id_lo ascending."""
-    return top_k(pair_counts(edges, block_size), "mutual", ["id_hi", "id_lo"], k)
+def id_list_counts(edges: DataFrame) -> DataFrame:
+    """For every id, the number of owners whose set holds it (an upper bound on its pair counts)."""
+    return edges.groupBy(F.col("friend").alias("id")).agg(F.count(F.lit(1)).alias("lists"))
+
+
+def _edges_of_ids(edges: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
+    keep = F.broadcast(ids) if n_ids <= CANDIDATE_BROADCAST_LIMIT else ids
+    return edges.join(keep.select(F.col("id").alias("friend")), "friend", "left_semi")
+
+
+def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE,
+                            first_candidates: int = 512) -> DataFrame:
+    """The k pairs held together by the most owners; ties by id_hi, id_lo ascending.
+
+    Exact, with pruning: a pair's count is at most the number of lists holding
+    its rarer id.  Taking the ids held by at least ``t`` lists, counting their
+    pairs exactly and finding a k-th count of at least ``t`` proves that no pair
+    with a rarer id can reach or tie the top k.  Otherwise ``t`` is lowered
+    (the candidate set grows fourfold) until the proof holds or the candidate
+    set holds every id, when every pair has been counted.
+    """
+    from logweave.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()  # read several times below; also cuts the parse lineage
+    lists = id_list_counts(edges)
+    n_all = lists.count()
+    m = first_candidates
+    while True:
+        t = lists.orderBy(F.col("lists").desc()).limit(m).agg(F.min("lists")).first()[0] or 1
+        candidates = lists.filter(F.col("lists") >= t).select("id")
+        n_ids = candidates.count()
+        complete = n_ids >= n_all
+        subset = edges if complete else _edges_of_ids(edges, candidates, n_ids)
+        best = top_k(pair_counts(subset, block_size), "mutual", ["id_hi", "id_lo"], k).collect()
+        if complete or (len(best) == k and best[-1]["mutual"] >= t):
+            return edges.sparkSession.createDataFrame(best, "id_hi bigint, id_lo bigint, mutual bigint")
+        m *= 4
 
 
 def mutual_friend_counts(edges: DataFrame, min_mutual: int = 2,
                          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Pairs with at least ``min_mutual`` mutual friends.
+
+    Ids held by fewer than ``min_mutual`` lists cannot reach the threshold, so
+    their entries are dropped before pairs are formed.
+    """
+    if min_mutual > 1:
+        frequent = id_list_counts(edges).filter(F.col("lists") >= min_mutual).select(F.col("id").alias("friend"))
+        edges = edges.join(frequent, "friend", "left_semi")
     return pair_counts(edges, block_size).filter(F.col("mutual") >= min_mutual)
 
 

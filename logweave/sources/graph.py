@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logweave.functions.text import evaluate_once
+from logweave.functions.text import evaluate_once, regex_fields
 
 _INT = r"-?[0-9]+"
-_TUPLE = r"\(" + _INT + "," + _INT + r"\)"
-# Owner id, one tab, a braced bag of (id,mask) tuples separated by commas with
-# optional spaces, and nothing else.
-ADJACENCY_PATTERN = r"^([0-9]+)\t\{((?:" + _TUPLE + r"(?: *, *" + _TUPLE + r")*)?)\}\z"
+# Owner id, one tab, a braced bag, and nothing else.
+LINE_PATTERN = r"^([0-9]+)\t\{(.*)\}\z"
+# One (id,mask) tuple of decimal integers.
 TUPLE_PATTERN = r"\((" + _INT + r"),(" + _INT + r")\)"
 
+
+def _bag_is_well_formed(body, n_tuples):
+    """True when ``body`` is zero or more tuples separated by commas with optional spaces.
+
+    Checked without a repeated regex group: Java's regex engine recurses once
+    per repetition of a group, which overflows the stack on hub lines holding
+    thousands of tuples.  Each tuple becomes ``T``, each separator ``,``, and
+    the result must equal ``T,T,...,T`` for the number of tuples found.
+    """
+    marked = F.regexp_replace(F.regexp_replace(body, TUPLE_PATTERN, "T"), " *, *", ",")
+    expected = F.when(n_tuples == 0, F.lit("")).otherwise(
+        F.concat(F.repeat(F.lit("T,"), n_tuples - 1), F.lit("T")))
+    return marked == expected
+
+
 FRIEND_TYPE = T.ArrayType(T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("mask", T.LongType()),
@@ -29,20 +43,21 @@ def parse_adjacency(lines: DataFrame, keep: list[str] | None = None) -> DataFram
     numbers overflow 64 bits, have ``is_valid`` false and NULL fields.
     """
     keep = ["graph_file", "line_no"] if keep is None else keep
-    line = F.col("line")
-    body = F.regexp_extract(line, ADJACENCY_PATTERN, 2)
-    matched = line.rlike(ADJACENCY_PATTERN)
-    ids = F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 1)
-    masks = F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 2)
-    friends = F.transform(
-        F.arrays_zip(ids.alias("id"), masks.alias("mask")),
-        lambda t: F.struct(t["id"].try_cast("bigint").alias("id"),
-                           t["mask"].try_cast("bigint").alias("mask")),
-    )
+    split = evaluate_once(lines, _m=regex_fields("line", LINE_PATTERN, 2))
+    body = F.element_at(F.col("_m"), 2)
+    split = evaluate_once(split, _tuples=F.regexp_extract_all(body, F.lit(TUPLE_PATTERN), 0))
+    tuples = F.col("_tuples")
+
+    def to_struct(t):
+        pair = F.split(F.substring(t, F.lit(2), F.length(t) - 2), ",", 2)
+        return F.struct(F.get(pair, 0).try_cast("bigint").alias("id"),
+                        F.get(pair, 1).try_cast("bigint").alias("mask"))
+
+    ok_line = F.col("_m").isNotNull() & _bag_is_well_formed(body, F.size(tuples))
     out = evaluate_once(
-        lines,
-        _owner=F.when(matched, F.regexp_extract(line, ADJACENCY_PATTERN, 1).try_cast("bigint")),
-        _friends=F.when(matched, friends),
+        split,
+        _owner=F.when(ok_line, F.element_at(F.col("_m"), 1).try_cast("bigint")),
+        _friends=F.when(ok_line, F.transform(tuples, to_struct)),
     )
     ok = (
         F.col("_owner").isNotNull() & F.col("_friends").isNotNull()
