@@ -12,8 +12,8 @@ from logweave.operators.text import word_count
 from logweave.session import work_path
 from logweave.sinks import materialize_table, write_result
 from logweave.sources.access_log import (
-    ACCESS_LOG_COLUMNS, access_log, distinct_lines, file_day, parse_access_log, positional_fields,
-    regex_table,
+    ACCESS_LOG_COLUMNS, access_log, distinct_lines, file_day, parse_access_log, parsed_lines,
+    positional_fields, regex_table, spread_small_input,
 )
 from logweave.sources.tables import read_table
 
@@ -23,7 +23,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return access_log(_lines(spark, data_dir))
+    """Typed rows parsed where read; each job keeps one row per line itself."""
+    return parsed_lines(_lines(spark, data_dir))
 
 
 def _saved(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> str:
@@ -43,7 +44,7 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     With ``fail_on_invalid`` the job fails on the first invalid line instead.
     """
     out_dir = out_dir or work_path(spark, "access_log")
-    log = _log(spark, data_dir)
+    log = access_log(_lines(spark, data_dir))
     if fail_on_invalid:
         log = handle_malformed(log, "fail")
     table = f"{out_dir}/table"
@@ -145,7 +146,7 @@ def top_pages_of_top_visitors_bucket(spark: SparkSession, data_dir: str) -> Data
 def hits_by_hour_for_file_day(spark: SparkSession, data_dir: str, day: str = "2025-11-10") -> DataFrame:
     """Hourly hits of one rotation day's files; the file filter runs before parsing."""
     lines = _lines(spark, data_dir).filter(F.col("log_file").endswith(f"access.log.{day}"))
-    return traffic.hits_by_hour(access_log(lines))
+    return traffic.hits_by_hour(parsed_lines(lines))
 
 
 def id_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,14 +209,16 @@ VISITOR_TABLE = "visitor_days"
 
 def visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise distinct (ip, day) as ``weblogs.visitor_days`` and return it."""
-    vd = visitors.visitor_days_from_lines(distinct_lines(_lines(spark, data_dir)))
+    vd = _visitor_days(spark, data_dir)
     name = materialize_table(spark, vd, VISITOR_DATABASE, VISITOR_TABLE,
                              work_path(spark, "warehouse", f"{VISITOR_DATABASE}.db"))
     return spark.table(name)
 
 
 def _visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visitors.visitor_days_from_lines(distinct_lines(_lines(spark, data_dir)))
+    # Distinct (ip, day) pairs do not change when a line is delivered twice,
+    # so the lines are not de-duplicated first.
+    return visitors.visitor_days_from_lines(spread_small_input(_lines(spark, data_dir)))
 
 
 def new_visitors(spark: SparkSession, data_dir: str, day: str = "2025-11-10",

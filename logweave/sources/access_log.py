@@ -6,11 +6,14 @@ Three readings of the same lines are offered:
 * :func:`regex_table` - the five-string log table of a whole-line pattern;
 * :func:`positional_fields` - nine space-separated positional fields.
 
-Copies of a physical line (same ``log_file`` and ``line_no``) are identical,
-so :func:`distinct_lines` keeps one row per key.  Jobs parse first and then
-de-duplicate, so the de-duplicating shuffle carries only the parsed columns a
-job uses (Catalyst prunes the rest) and is keyed on the uniformly spread
-(``log_file``, ``line_no``) pair rather than on a skewed client address.
+Copies of a physical line (same ``log_file`` and ``line_no``) are identical
+in every column, so one row per key is kept with a hash ``distinct()`` over
+the key and whatever columns a job uses.  Jobs parse where the lines are read
+and de-duplicate afterwards: the de-duplicating shuffle carries only the
+parsed columns the job needs, uses hash aggregation (``dropDuplicates`` keeps
+string columns with ``first()``, which forces a sort), and is keyed on the
+uniformly spread (``log_file``, ``line_no``) pair rather than on a skewed
+client address.
 """
 
 from __future__ import annotations
@@ -95,17 +98,45 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
 
 def distinct_lines(df: DataFrame) -> DataFrame:
     """One row per physical line (``log_file``, ``line_no``); copies are identical."""
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
+
+
+def distinct_hits(log: DataFrame, *cols: str) -> DataFrame:
+    """Valid typed rows, one per physical line, projected to ``cols``.
+
+    ``log`` may hold repeated deliveries of a line; they collapse here.
+    """
+    extra = [c for c in cols if c not in LINE_KEY]
+    return log.filter(F.col("is_valid")).select(*LINE_KEY, *extra).distinct().select(*cols)
+
+
+def spread_small_input(lines: DataFrame) -> DataFrame:
+    """Hash raw lines by their key when the scan has fewer splits than cores.
+
+    Large inputs arrive in many splits and are parsed where they are read, so
+    only the parsed columns a job needs cross the de-duplicating shuffle.  A
+    small input read as one or two splits would be parsed by one or two tasks;
+    hashing it by (``log_file``, ``line_no``) first spreads the parse over all
+    cores and makes the later de-duplication local to each partition.
+    """
+    spark = lines.sparkSession
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return lines
+    return lines.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *LINE_KEY)
 
 
 def access_log(lines: DataFrame) -> DataFrame:
     """The typed log table: parsed, one row per physical line."""
-    return distinct_lines(parse_access_log(lines))
+    return parse_access_log(distinct_lines(spread_small_input(lines)))
 
 
-def valid_hits(lines: DataFrame) -> DataFrame:
-    """Valid rows of the typed log table (one per physical line)."""
-    return access_log(lines).filter(F.col("is_valid"))
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Typed rows parsed where the lines are read; repeated deliveries are kept.
+
+    Jobs over these rows de-duplicate with :func:`distinct_hits` on the
+    columns they use.
+    """
+    return parse_access_log(spread_small_input(lines))
 
 
 def file_day(log_file_col="log_file"):
