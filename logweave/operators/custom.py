@@ -40,7 +40,8 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 
 
 def reduce_groups(df: DataFrame, keys: Sequence[str], fold: Callable[[pd.DataFrame], pd.DataFrame],
-                  schema, combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
+                  schema, combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+                  fold_handles_many_keys: bool = False, combine_handles_many_keys: bool = False) -> DataFrame:
     """Fold every group of ``keys`` with a user function.
 
     Without ``combine`` each whole group is handed to ``fold`` in one task (a
@@ -50,6 +51,13 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fold: Callable[[pd.DataFra
     batches (a map-side combine), and only those partial results are shuffled
     and combined per key.  A key that holds a large share of all rows is then
     folded by every task that reads its rows, never gathered in one place.
+    With ``fold_handles_many_keys`` the map-side ``fold`` receives a whole
+    Arrow batch holding many keys and returns one partial row per key (for
+    example a pandas ``groupby``), which saves a Python call per key.  With
+    ``combine_handles_many_keys`` the partial rows are hash-partitioned and
+    sorted by key and ``combine`` receives batches of whole keys (a key's rows
+    that reach the end of a batch are carried into the next one), returning
+    one row per key.
     """
     keys = list(keys)
     if combine is None:
@@ -57,12 +65,36 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fold: Callable[[pd.DataFra
 
     def fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
+            if not len(batch):
+                continue
+            if fold_handles_many_keys:
+                yield fold(batch)
+            else:
                 parts = [fold(g) for _, g in batch.groupby(keys, sort=False, dropna=False)]
                 yield pd.concat(parts, ignore_index=True)
 
     partial = df.mapInPandas(fold_batches, schema)
-    return partial.groupBy(*keys).applyInPandas(combine, schema)
+    if not combine_handles_many_keys:
+        return partial.groupBy(*keys).applyInPandas(combine, schema)
+
+    def combine_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            group = batch.groupby(keys, sort=False, dropna=False).ngroup()
+            last = group == group.iloc[-1]
+            carry = batch[last]
+            done = batch[~last]
+            if len(done):
+                yield combine(done)
+        if carry is not None and len(carry):
+            yield combine(carry)
+
+    ordered = partial.repartition(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInPandas(combine_sorted, schema)
 
 
 def script_transform(df: DataFrame, column: str, mapper: str, reducer: str,

@@ -26,6 +26,23 @@ def fold_client_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def fold_many_clients(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The same fold over a batch holding many clients: one partial profile per client."""
+    rows = pdf.assign(bytes=pdf["bytes"].fillna(0), error=pdf["status"].between(400, 599))
+    out = rows.groupby("ip", sort=False, dropna=False).agg(
+        hits=("ip", "size"), bytes=("bytes", "sum"), errors=("error", "sum"),
+        first_ts=("ts", "min"), last_ts=("ts", "max")).reset_index()
+    return out.astype({"hits": "int64", "bytes": "int64", "errors": "int64"})
+
+
+def combine_many_clients(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merge partial profiles of many clients: one row per client."""
+    out = pdf.groupby("ip", sort=False, dropna=False).agg(
+        hits=("hits", "sum"), bytes=("bytes", "sum"), errors=("errors", "sum"),
+        first_ts=("first_ts", "min"), last_ts=("last_ts", "max")).reset_index()
+    return out.astype({"hits": "int64", "bytes": "int64", "errors": "int64"})
+
+
 def combine_client_profiles(pdf: pd.DataFrame) -> pd.DataFrame:
     """Merge partial client profiles into one."""
     return pd.DataFrame({
@@ -42,8 +59,9 @@ def custom_group_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold every client's valid log rows with a user function (salted pre-fold)."""
     log = access_log(read_table(spark, data_dir, "access_lines")).filter("is_valid")
     rows = log.select("ip", "ts", "status", "bytes", "log_file", "line_no")
-    return reduce_groups(rows, ["ip"], fold_client_rows, CLIENT_PROFILE_SCHEMA,
-                         combine=combine_client_profiles)
+    return reduce_groups(rows, ["ip"], fold_many_clients, CLIENT_PROFILE_SCHEMA,
+                         combine=combine_many_clients, fold_handles_many_keys=True,
+                         combine_handles_many_keys=True)
 
 
 def scripted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

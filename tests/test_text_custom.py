@@ -52,3 +52,50 @@ def test_reduce_groups_with_hot_key(spark):
     whole = {r.k: (r.n, r.total) for r in reduce_groups(df, ["k"], _fold, schema).collect()}
     staged = {r.k: (r.n, r.total) for r in reduce_groups(df, ["k"], _fold, schema, combine=_combine).collect()}
     assert whole == staged == {"hot": (3000, sum(range(3000))), "cold": (2, 3)}
+
+
+def _fold_many(p: pd.DataFrame) -> pd.DataFrame:
+    out = p.groupby("k", sort=False, dropna=False).agg(n=("v", "size"), total=("v", "sum")).reset_index()
+    return out.astype({"n": "int64", "total": "int64"})
+
+
+def test_reduce_groups_vectorized_fold(spark):
+    rows = [("hot", i) for i in range(3000)] + [("cold", 1), ("cold", 2)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(6)
+    got = {r.k: (r.n, r.total) for r in reduce_groups(
+        df, ["k"], _fold_many, "k string, n long, total long", combine=_combine,
+        fold_handles_many_keys=True).collect()}
+    assert got == {"hot": (3000, sum(range(3000))), "cold": (2, 3)}
+
+
+def _combine_many(p: pd.DataFrame) -> pd.DataFrame:
+    out = p.groupby("k", sort=False, dropna=False).agg(n=("n", "sum"), total=("total", "sum")).reset_index()
+    return out.astype({"n": "int64", "total": "int64"})
+
+
+def test_reduce_groups_streaming_combine(spark):
+    rows = [("hot", i) for i in range(3000)] + [(f"k{i}", i) for i in range(500)] + [(None, 5), (None, 6)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(7)
+    got = {r.k: (r.n, r.total) for r in reduce_groups(
+        df, ["k"], _fold_many, "k string, n long, total long", combine=_combine_many,
+        fold_handles_many_keys=True, combine_handles_many_keys=True).collect()}
+    want = {"hot": (3000, sum(range(3000))), None: (2, 11), **{f"k{i}": (1, i) for i in range(500)}}
+    assert got == want
+
+
+def test_client_fold_matches_native_aggregate(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from logweave.plans.custom import custom_group_fold
+    from logweave.sources.access_log import access_log
+    from logweave.sources.tables import read_table
+
+    d = os.path.join(data_root, "sf0.001")
+    got = {r.ip: tuple(r)[1:] for r in custom_group_fold(spark, d).collect()}
+    log = access_log(read_table(spark, d, "access_lines")).filter("is_valid")
+    want = {r.ip: tuple(r)[1:] for r in log.groupBy("ip").agg(
+        F.count(F.lit(1)), F.sum(F.coalesce("bytes", F.lit(0))),
+        F.count_if(F.col("status").between(400, 599)), F.min("ts"), F.max("ts")).collect()}
+    assert got == want
