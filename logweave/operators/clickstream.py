@@ -54,6 +54,11 @@ def valid_requests(requests: DataFrame) -> DataFrame:
                     & (F.col("open_end") | (F.col("to_d").isNotNull() & (F.col("to_d") >= F.col("from_d")))))
 
 
+def domain_share_by_day(daily: DataFrame) -> DataFrame:
+    """Each domain's hits and fraction of its day's hits, for every day."""
+    return share_of_total(daily.filter(F.col("hits") > 0), "hits", "share", partition_by=["day"])
+
+
 def domain_share_requests(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a batch of (request_id, from_day, to_day) range requests with shares.
 

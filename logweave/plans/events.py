@@ -99,6 +99,11 @@ def domain_share_open_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_share(spark, data_dir, "2025-11-12", None)
 
 
+def domain_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, each domain's share of that day's hits, from the stored rollup."""
+    return clickstream.domain_share_by_day(read_rollup(spark, daily_domain_hits_job(spark, data_dir)))
+
+
 def domain_share_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = read_rollup(spark, daily_domain_hits_job(spark, data_dir))
     return clickstream.domain_share_requests(daily, read_table(spark, data_dir, "range_requests"))

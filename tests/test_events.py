@@ -100,3 +100,10 @@ def test_top_domains_per_day_ranks(spark):
     ).selectExpr("cast(day as date) as day", "domain", "hits")
     got = [tuple(r)[1:] for r in clickstream.top_domains_per_day(daily).orderBy("rank").collect()]
     assert len(got) == 10 and got[0] == (1, "d00", 100) and got[1] == (2, "d01", 100)
+
+
+def test_domain_share_by_day(spark):
+    daily = clickstream.daily_domain_hits(_events(spark), "+04:00")
+    got = {(str(d), dom): (h, s) for d, dom, h, s in clickstream.domain_share_by_day(daily).collect()}
+    assert got == {("2014-10-14", "a.example"): (1, 1.0), ("2014-10-15", "a.example"): (2, 2 / 3),
+                   ("2014-10-15", "m.b.example"): (1, 1 / 3)}
