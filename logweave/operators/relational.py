@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.functions.text import col_of
 
 
 def project(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:

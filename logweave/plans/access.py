@@ -9,7 +9,7 @@ from logweave.operators import traffic, visitors
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.relational import handle_malformed
 from logweave.operators.text import word_count
-from logweave.session import work_path
+from logweave.session import job_path, work_path
 from logweave.sinks import materialize_table, write_result
 from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, access_log, distinct_lines, file_day, parse_access_log, parsed_lines,
@@ -27,8 +27,8 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_lines(_lines(spark, data_dir))
 
 
-def _saved(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> str:
-    path = out_dir or work_path(spark, "results", name)
+def _saved(spark: SparkSession, data_dir: str, df: DataFrame, name: str, out_dir: str | None) -> str:
+    path = out_dir or job_path(spark, data_dir, "results", name)
     write_result(df, path)
     return path
 
@@ -43,7 +43,7 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     run) and ``quarantine`` (the invalid lines with their file and position).
     With ``fail_on_invalid`` the job fails on the first invalid line instead.
     """
-    out_dir = out_dir or work_path(spark, "access_log")
+    out_dir = out_dir or job_path(spark, data_dir, "access_log")
     log = access_log(_lines(spark, data_dir))
     if fail_on_invalid:
         log = handle_malformed(log, "fail")
@@ -87,7 +87,7 @@ def access_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_needle_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        needle: str = "7", k: int = 10) -> str:
-    return _saved(spark, traffic.ip_needle_hits(_log(spark, data_dir), needle, k), "ip_needle_hits", out_dir)
+    return _saved(spark, data_dir, traffic.ip_needle_hits(_log(spark, data_dir), needle, k), "ip_needle_hits", out_dir)
 
 
 def ip_needle_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def ip_needle_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_ips_by_bytes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 20) -> str:
-    return _saved(spark, traffic.top_ips_by_bytes(_log(spark, data_dir), k), "top_ips_by_bytes", out_dir)
+    return _saved(spark, data_dir, traffic.top_ips_by_bytes(_log(spark, data_dir), k), "top_ips_by_bytes", out_dir)
 
 
 def top_ips_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def top_ips_by_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_by_hour_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    return _saved(spark, traffic.hits_by_hour(_log(spark, data_dir)), "hits_by_hour", out_dir)
+    return _saved(spark, data_dir, traffic.hits_by_hour(_log(spark, data_dir)), "hits_by_hour", out_dir)
 
 
 def hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def hits_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_pages_of_top_visitors_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   n_visitors: int = 100, k: int = 20) -> str:
     result = traffic.top_pages_of_top_visitors(_log(spark, data_dir), "/id", n_visitors, k)
-    return _saved(spark, result, "top_pages_of_top_visitors", out_dir)
+    return _saved(spark, data_dir, result, "top_pages_of_top_visitors", out_dir)
 
 
 def top_pages_of_top_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

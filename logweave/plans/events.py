@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweave.operators import clickstream
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.text import word_count
-from logweave.session import work_path
+from logweave.session import job_path
 from logweave.sinks import write_delimited, write_partitions, write_result, write_sorted_text
 from logweave.sources.events import EVENT_COLUMNS, arrival_folder, parse_user_events
 from logweave.sources.tables import read_table
@@ -16,14 +16,15 @@ from logweave.sources.tables import read_table
 ROLLUP_COLUMNS = ["day", "domain", "hits"]
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed user events of a data folder, one row per event line."""
     return parse_user_events(read_table(spark, data_dir, "event_lines"))
 
 
 def ingest_user_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Parse every event line into the typed events table (replacing the last run)."""
-    path = out_dir or work_path(spark, "events", "table")
-    write_result(_events(spark, data_dir), path)
+    path = out_dir or job_path(spark, data_dir, "events", "table")
+    write_result(parsed_events(spark, data_dir), path)
     return path
 
 
@@ -33,8 +34,8 @@ def user_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int = 8) -> str:
     """Write ``url<TAB>hits`` lines into at most ``n_files`` files, each sorted by url."""
-    path = out_dir or work_path(spark, "results", "url_hits")
-    write_delimited(clickstream.url_hits(_events(spark, data_dir)), path, "url", n_files)
+    path = out_dir or job_path(spark, data_dir, "results", "url_hits")
+    write_delimited(clickstream.url_hits(parsed_events(spark, data_dir)), path, "url", n_files)
     return path
 
 
@@ -46,7 +47,7 @@ def url_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
     """Write ``word<TAB>n`` lines sorted by word in byte order (range-partitioned parts)."""
-    path = out_dir or work_path(spark, "results", "event_word_count")
+    path = out_dir or job_path(spark, data_dir, "results", "event_word_count")
     counts = word_count(read_table(spark, data_dir, "event_lines"), "line")
     write_sorted_text(counts, path, "word")
     return path
@@ -72,8 +73,8 @@ def event_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_domain_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           tz: str = "UTC") -> str:
     """Write the rollup partitioned by day, replacing the previous run."""
-    path = out_dir or work_path(spark, "rollup", "daily_domain_hits")
-    write_result(clickstream.daily_domain_hits(_events(spark, data_dir), tz), path, partition_by=["day"])
+    path = out_dir or job_path(spark, data_dir, "rollup", "daily_domain_hits")
+    write_result(clickstream.daily_domain_hits(parsed_events(spark, data_dir), tz), path, partition_by=["day"])
     return path
 
 
@@ -86,7 +87,7 @@ def daily_domain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_domain_hits_local(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.daily_domain_hits(_events(spark, data_dir), "+04:00")
+    return clickstream.daily_domain_hits(parsed_events(spark, data_dir), "+04:00")
 
 
 def domain_share(spark: SparkSession, data_dir: str, start: str = "2025-11-05",
@@ -110,27 +111,27 @@ def domain_share_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_domain_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.daily_domain_histogram(clickstream.daily_domain_hits(_events(spark, data_dir)))
+    return clickstream.daily_domain_histogram(clickstream.daily_domain_hits(parsed_events(spark, data_dir)))
 
 
 def top_domains_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.top_domains_per_day(clickstream.daily_domain_hits(_events(spark, data_dir)))
+    return clickstream.top_domains_per_day(clickstream.daily_domain_hits(parsed_events(spark, data_dir)))
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.late_event_report(_events(spark, data_dir))
+    return clickstream.late_event_report(parsed_events(spark, data_dir))
 
 
 def user_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.user_daily_activity(_events(spark, data_dir))
+    return clickstream.user_daily_activity(parsed_events(spark, data_dir))
 
 
 def approx_top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.approx_top_urls(_events(spark, data_dir))
+    return clickstream.approx_top_urls(parsed_events(spark, data_dir))
 
 
 def approx_distinct_users_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.approx_distinct_users_per_domain(_events(spark, data_dir))
+    return clickstream.approx_distinct_users_per_domain(parsed_events(spark, data_dir))
 
 
 # Incremental rollup, one arrival folder at a time --------------------------------------------
@@ -145,7 +146,7 @@ def update_rollup_from_folder(spark: SparkSession, data_dir: str, folder: str, s
     touched are then recomputed from all contributions to those days and
     replaced, so late events update earlier days.
     """
-    events = _events(spark, data_dir).filter(arrival_folder("event_file") == folder)
+    events = parsed_events(spark, data_dir).filter(arrival_folder("event_file") == folder)
     contrib = (clickstream.daily_domain_hits(events, tz)
                .withColumn("folder", F.lit(folder)))
     contrib_path = f"{state_dir}/contributions"
@@ -165,7 +166,7 @@ def processed_folders(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def daily_domain_hits_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every arrival folder in date order (the last one twice, as a retry)."""
-    state_dir = work_path(spark, "rollup", "incremental")
+    state_dir = job_path(spark, data_dir, "rollup", "incremental")
     folders = [r["folder"] for r in read_table(spark, data_dir, "event_lines")
                .select(arrival_folder("event_file").alias("folder")).distinct().orderBy("folder").collect()]
     write_result(spark.createDataFrame([], "day date, domain string, hits bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import graph
-from logweave.session import work_path
+from logweave.session import job_path
 from logweave.sinks import write_result
 from logweave.sources.graph import friend_edges, parse_adjacency
 from logweave.sources.tables import read_table
@@ -22,7 +22,7 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_friend_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
     """Write the parsed graph table and a quarantine of rejected lines."""
-    out_dir = out_dir or work_path(spark, "graph")
+    out_dir = out_dir or job_path(spark, data_dir, "graph")
     parsed = _parsed(spark, data_dir)
     table, quarantine = f"{out_dir}/table", f"{out_dir}/quarantine"
     write_result(parsed.filter("is_valid").select("graph_file", "line_no", "user_id", "friends"), table)
@@ -36,7 +36,7 @@ def friend_graph_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_mutual_friend_pairs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 k: int = 10) -> str:
-    path = out_dir or work_path(spark, "results", "top_mutual_friend_pairs")
+    path = out_dir or job_path(spark, data_dir, "results", "top_mutual_friend_pairs")
     write_result(graph.top_mutual_friend_pairs(friend_edges(_lists(spark, data_dir)), k), path)
     return path
 
@@ -48,7 +48,7 @@ def top_mutual_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mutual_friend_counts(spark: SparkSession, data_dir: str, min_mutual: int = 2) -> DataFrame:
     """Write the pair table (pairs with at least ``min_mutual`` mutual friends) and return it."""
-    path = work_path(spark, "graph", "mutual_friend_counts")
+    path = job_path(spark, data_dir, "graph", "mutual_friend_counts")
     write_result(graph.mutual_friend_counts(friend_edges(_lists(spark, data_dir)), min_mutual), path)
     return spark.read.parquet(path)
 

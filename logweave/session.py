@@ -34,3 +34,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder for a job's saved outputs."""
     return "/".join([checkpoint_root(spark), "logweave", *parts])
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A job's default output path for one input folder.
+
+    Outputs of the same job over different input folders never share a path,
+    so one run cannot replace another run's result while it is still read.
+    """
+    import hashlib
+
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, *parts, tag)

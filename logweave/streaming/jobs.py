@@ -9,13 +9,11 @@ session's shared folder.  See :mod:`logweave.streaming.core` for the pattern.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import keyed, visitors
-from logweave.session import work_path
+from logweave.session import job_path
 from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log, regex_table,
 )
@@ -24,8 +22,7 @@ from logweave.streaming.core import read_batches, run_until_caught_up, stream_ta
 
 
 def _out_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, "streams", name, tag)
+    return job_path(spark, data_dir, "streams", name)
 
 
 def _unique_lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
