@@ -149,6 +149,22 @@ def hits_by_hour_for_file_day(spark: SparkSession, data_dir: str, day: str = "20
     return traffic.hits_by_hour(parsed_lines(lines))
 
 
+def read_typed_log(spark: SparkSession, table: str) -> DataFrame:
+    """The stored typed table written by :func:`ingest_access_log` (partitioned by ``file_day``)."""
+    return spark.read.parquet(table)
+
+
+def hits_by_hour_for_file_day_from_table(spark: SparkSession, table: str,
+                                         day: str = "2025-11-10") -> DataFrame:
+    """Hourly hits of one rotation day read from the stored typed table.
+
+    ``file_day`` is the table's partition column, so only that day's files
+    are opened.
+    """
+    log = read_typed_log(spark, table).filter(F.col("file_day") == F.lit(day).cast("date"))
+    return traffic.hits_by_hour(log)
+
+
 def id_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.id_page_hits(_log(spark, data_dir))
 

@@ -11,14 +11,15 @@ from logweave.operators.text import word_count
 from logweave.session import job_path
 from logweave.sinks import write_delimited, write_partitions, write_result, write_sorted_text
 from logweave.sources.events import EVENT_COLUMNS, arrival_folder, parse_user_events
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, spread_small_input
 
 ROLLUP_COLUMNS = ["day", "domain", "hits"]
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user events of a data folder, one row per event line."""
-    return parse_user_events(read_table(spark, data_dir, "event_lines"))
+    lines = spread_small_input(read_table(spark, data_dir, "event_lines"), ["event_file", "line_no"])
+    return parse_user_events(lines)
 
 
 def ingest_user_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:

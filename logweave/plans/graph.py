@@ -9,11 +9,12 @@ from logweave.operators import graph
 from logweave.session import job_path
 from logweave.sinks import write_result
 from logweave.sources.graph import friend_edges, parse_adjacency
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_table, spread_small_input
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_adjacency(read_table(spark, data_dir, "friend_lines"))
+    lines = spread_small_input(read_table(spark, data_dir, "friend_lines"), ["graph_file", "line_no"])
+    return parse_adjacency(lines)
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,19 @@ SCHEMAS = {
 }
 
 
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash rows by ``keys`` when the scan has fewer splits than the cluster has cores.
+
+    Large inputs arrive in many splits and are parsed where they are read.  A
+    small input read as one or two splits would be parsed by one or two tasks;
+    hashing it by its line key first spreads the parse over all cores.
+    """
+    spark = df.sparkSession
+    if df.isStreaming or df.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -149,3 +149,49 @@ def test_log_day_mismatch_and_daily(spark):
     assert [(str(a), str(b), n) for a, b, n in mism] == [("2015-10-21", "2015-10-20", 1)]
     daily = {str(r.day): (r.hits, r.visitors, r.bytes, r.errors) for r in traffic.daily_unique_visitors(log).collect()}
     assert daily == {"2015-10-20": (1, 1, 100, 0), "2015-10-21": (4, 3, 650, 1)}
+
+
+# Lines made up for the test: quotes inside the head, agents holding quotes,
+# tabs, doubled spaces, line breaks and empty requests.
+TRICKY = [
+    'a"b - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +04"00] "GET /x HTTP/1.1" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "-" "a "b" c" tail',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "-" "a',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET\t/x HTTP/1.1" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET  /x HTTP/1.1" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1 extra" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "-"  "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1"  200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 - "-" ""',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "a\nb" "c\nd"\n',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] " GET /x" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /x HTTP/1.1" 200 5 "-" "a\u0001b"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00] "GET /x HTTP/1.1" 200 5 "-" "a"',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400]"GET /x HTTP/1.1" 200 5 "-" "a"',
+    "", '"', '""""""',
+    '1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "G /x H" 2 - "" "" ',
+]
+
+
+def test_split_parse_equals_whole_line_pattern(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from logweave.functions.text import evaluate_once, regex_fields
+    from logweave.sources.access_log import COMBINED_LOG_GROUPS, COMBINED_LOG_PATTERN, _combined_log_fields
+    from logweave.sources.tables import read_table
+
+    odd = os.path.join(data_root, "odd")
+    frames = [lines_df(spark, TRICKY + ODD + SAMPLE)]
+    if os.path.isdir(odd):
+        frames.append(read_table(spark, odd, "access_lines").distinct())
+    for df in frames:
+        fast = _combined_log_fields(df).select("log_file", "line_no", "line", "_f")
+        slow = evaluate_once(df, _g=regex_fields("line", COMBINED_LOG_PATTERN, COMBINED_LOG_GROUPS)) \
+            .select("log_file", "line_no", "line", "_g")
+        joined = fast.join(slow, ["log_file", "line_no", "line"])
+        assert joined.count() == df.count()
+        assert joined.filter(~F.col("_f").eqNullSafe(F.col("_g"))).count() == 0

@@ -56,3 +56,12 @@ def test_range_query_prunes_rollup_partitions(spark, sf):
 def test_top_per_day_limits_before_shuffle(spark, sf):
     df = events.top_domains_per_day(spark, sf)
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_single_day_report_reads_one_partition(spark, sf):
+    table = access.ingest_access_log(spark, sf)["table"]
+    df = access.hits_by_hour_for_file_day_from_table(spark, table, "2025-11-10")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_day" in plan
+    raw = access.hits_by_hour_for_file_day(spark, sf, "2025-11-10")
+    assert sorted(df.collect()) == sorted(raw.collect())
