@@ -107,3 +107,27 @@ def test_domain_share_by_day(spark):
     got = {(str(d), dom): (h, s) for d, dom, h, s in clickstream.domain_share_by_day(daily).collect()}
     assert got == {("2014-10-14", "a.example"): (1, 1.0), ("2014-10-15", "a.example"): (2, 2 / 3),
                    ("2014-10-15", "m.b.example"): (1, 1 / 3)}
+
+
+def test_incremental_rollup_reruns_change_nothing(spark, scratch):
+    from logweave.plans import events as event_jobs
+    from logweave.sinks import write_result
+
+    rows = [("user_events/20141015/part-m-00000", 1, "u1\t1413316799\thttp://www.a.example/x"),
+            ("user_events/20141015/part-m-00000", 2, "u2\t1413316800\thttp://b.example/"),
+            ("user_events/20141016/part-m-00000", 1, "u3\t1413316801\thttp://a.example/late")]
+    data = f"{scratch}/data"
+    spark.createDataFrame(rows, "event_file string, line_no bigint, line string") \
+        .coalesce(1).write.parquet(f"{data}/event_lines.parquet")
+    state = f"{scratch}/state"
+    write_result(spark.createDataFrame([], "domain string, hits bigint, day date"), f"{state}/rollup",
+                 partition_by=["day"])
+    write_result(spark.createDataFrame([], "day date, domain string, hits bigint, folder string"),
+                 f"{state}/contributions", partition_by=["folder"])
+    for folder in ["user_events/20141015", "user_events/20141016", "user_events/20141016"]:
+        event_jobs.update_rollup_from_folder(spark, data, folder, state)
+    got = sorted(tuple(r) for r in event_jobs.read_rollup(spark, f"{state}/rollup").collect())
+    want = sorted(tuple(r) for r in clickstream.daily_domain_hits(_events(spark, [r[2] for r in rows])).collect())
+    assert got == want
+    assert sorted(r.folder for r in event_jobs.processed_folders(spark, state).collect()) == [
+        "user_events/20141015", "user_events/20141016"]

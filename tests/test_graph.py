@@ -130,3 +130,11 @@ def test_components_match_union_find(spark, tmp_path):
 def test_mask_histogram(spark):
     lists = friend_lists(_lines(spark, LINES))
     assert dict(tuple(r) for r in graph.friend_mask_histogram(lists).collect()) == {0: 6, 64: 1, 1024: 1}
+
+
+def test_sampled_pairs_with_whole_sample_are_exact(spark):
+    edges = friend_edges(friend_lists(_lines(spark, _random_lists())))
+    exact = [tuple(r) for r in graph.top_mutual_friend_pairs(edges, k=5, block_size=7).collect()]
+    est = graph.approx_top_mutual_pairs(edges, fraction=1.0, k=5, block_size=7).collect()
+    assert [(r.id_hi, r.id_lo, r.mutual) for r in est] == exact
+    assert all(r.mutual_est == r.mutual for r in est)
