@@ -147,7 +147,10 @@ def update_rollup_from_folder(spark: SparkSession, data_dir: str, folder: str, s
     touched are then recomputed from all contributions to those days and
     replaced, so late events update earlier days.
     """
-    events = parsed_events(spark, data_dir).filter(arrival_folder("event_file") == folder)
+    # The prefix test reaches the Parquet scan; the folder test keeps it exact.
+    lines = read_table(spark, data_dir, "event_lines").filter(
+        F.col("event_file").startswith(folder + "/") & (arrival_folder("event_file") == folder))
+    events = parse_user_events(lines)
     contrib = (clickstream.daily_domain_hits(events, tz)
                .withColumn("folder", F.lit(folder)))
     contrib_path = f"{state_dir}/contributions"

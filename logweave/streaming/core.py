@@ -11,6 +11,11 @@ Every streaming job follows one pattern:
    replayed batch never counts twice;
 4. read the output by merging its batch partitions (sum, max or latest).
 
+:func:`compact_batches` folds the batches up to a given id into a snapshot
+under ``_compacted/upto=N`` (a folder Spark's reader skips), so reads merge
+one snapshot and the newer batches instead of every batch; nothing is
+deleted, and a snapshot is only used once its write has succeeded.
+
 Progress lives in the checkpoint folder; a stopped query restarted on the same
 checkpoint resumes from the last committed batch.  Large exact state is best
 kept in the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
@@ -72,8 +77,50 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise query.exception()
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The newest complete ``_compacted/upto=N`` folder of an output table, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/_compacted")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            n = int(name[len("upto="):])
+            if best is None or n > best[0]:
+                best = (n, status.getPath().toString())
+    return best
+
+
 def read_batches(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
-    """Read an output table of batch partitions; an absent table reads as empty."""
+    """Read an output table of batch partitions; an absent table reads as empty.
+
+    When a compacted snapshot exists, it stands for every batch up to its id
+    and only newer batches are read besides it.
+    """
     if not _is_dir(spark, path):
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], empty_schema).withColumn("batch_id", F.lit(None).cast("bigint"))
+    rows = spark.read.parquet(path)
+    snap = _latest_snapshot(spark, path)
+    if snap is None:
+        return rows
+    upto, snap_path = snap
+    newer = rows.filter(F.col("batch_id") > upto)
+    snapshot = spark.read.parquet(snap_path).withColumn("batch_id", F.lit(upto).cast("bigint"))
+    return snapshot.unionByName(newer)
+
+
+def compact_batches(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
+                    upto: int) -> str:
+    """Write the merge of every batch up to ``upto`` as a snapshot beside the batches.
+
+    ``merge`` is the job's own read-side merge (a sum, maximum or distinct), so
+    merging the snapshot with newer batches gives the same result as merging
+    every batch.
+    """
+    rows = read_batches(spark, path, "batch_id bigint").filter(F.col("batch_id") <= upto)
+    out = f"{path}/_compacted/upto={upto}"
+    merge(rows.drop("batch_id")).write.mode("overwrite").parquet(out)
+    return out

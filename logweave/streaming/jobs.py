@@ -18,7 +18,9 @@ from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log, regex_table,
 )
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
-from logweave.streaming.core import read_batches, run_until_caught_up, stream_table, write_batch
+from logweave.streaming.core import (
+    compact_batches, read_batches, run_until_caught_up, stream_table, write_batch,
+)
 
 
 def _out_dir(spark: SparkSession, name: str, data_dir: str) -> str:
@@ -103,6 +105,10 @@ def run_cell_merge(spark: SparkSession, data_dir: str, out_dir: str,
                         f"{out_dir}/checkpoint", available_now=available_now)
 
 
+def compact_cells(spark: SparkSession, out_dir: str, upto: int) -> str:
+    return compact_batches(spark, f"{out_dir}/cells", keyed.current_cells, upto)
+
+
 def read_cells(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = read_batches(spark, f"{out_dir}/cells",
                         "row_key string, family string, qualifier string, value string, version bigint")
@@ -130,11 +136,18 @@ def run_daily_domain_hits(spark: SparkSession, data_dir: str, out_dir: str, tz:
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def read_daily_domain_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/rollup", "domain string, hits bigint, day date")
+def _sum_rollup(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "domain").agg(F.sum("hits").alias("hits"))
 
 
+def read_daily_domain_hits(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _sum_rollup(read_batches(spark, f"{out_dir}/rollup", "domain string, hits bigint, day date"))
+
+
+def compact_daily_domain_hits(spark: SparkSession, out_dir: str, upto: int) -> str:
+    return compact_batches(spark, f"{out_dir}/rollup", _sum_rollup, upto)
+
+
 def daily_domain_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out_dir(spark, "daily_domain_hits", data_dir)
     run_daily_domain_hits(spark, data_dir, out)
@@ -153,11 +166,18 @@ def run_url_hits(spark: SparkSession, data_dir: str, out_dir: str,
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def read_url_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/counts", "url string, hits bigint")
+def _sum_urls(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.sum("hits").alias("hits"))
 
 
+def read_url_hits(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _sum_urls(read_batches(spark, f"{out_dir}/counts", "url string, hits bigint"))
+
+
+def compact_url_hits(spark: SparkSession, out_dir: str, upto: int) -> str:
+    return compact_batches(spark, f"{out_dir}/counts", _sum_urls, upto)
+
+
 def url_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out_dir(spark, "url_hits", data_dir)
     run_url_hits(spark, data_dir, out)
@@ -180,12 +200,20 @@ def _run_window_counts(spark: SparkSession, data_dir: str, out_dir: str, duratio
                         f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def _read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/window_ip",
-                        "window_start timestamp_ntz, ip string, hits bigint, bytes bigint")
+def _sum_window_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start", "ip").agg(F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"))
 
 
+def _read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _sum_window_counts(read_batches(spark, f"{out_dir}/window_ip",
+                                           "window_start timestamp_ntz, ip string, hits bigint, bytes bigint"))
+
+
+def compact_window_counts(spark: SparkSession, out_dir: str, upto: int) -> str:
+    """Compact the per-(window, ip) counts behind the hourly, window and alert readers."""
+    return compact_batches(spark, f"{out_dir}/window_ip", _sum_window_counts, upto)
+
+
 def run_hourly_hits(spark: SparkSession, data_dir: str, out_dir: str,
                     available_now: bool = True, max_files: int | None = None) -> None:
     _run_window_counts(spark, data_dir, out_dir, "1 hour", available_now, max_files)

@@ -104,3 +104,22 @@ def test_cell_stream_out_of_order(spark, scratch):
     jobs.run_cell_merge(spark, data, out, max_files=1)
     want = keyed.current_cells(spark.createDataFrame(newer + older, schema))
     assert _rows(jobs.read_cells(spark, out)) == _rows(want)
+
+
+def test_compaction_keeps_results(spark, scratch):
+    data = f"{scratch}/in"
+    _arrive(spark, data, "event_lines", [EVENTS[:1], EVENTS[1:2]], EV_SCHEMA)
+    out = f"{scratch}/rollup"
+    jobs.run_daily_domain_hits(spark, data, out, max_files=1)
+    before = _rows(jobs.read_daily_domain_hits(spark, out))
+    last = spark.read.parquet(f"{out}/rollup").agg({"batch_id": "max"}).first()[0]
+    jobs.compact_daily_domain_hits(spark, out, last)
+    assert _rows(jobs.read_daily_domain_hits(spark, out)) == before
+    _arrive(spark, data, "event_lines", [EVENTS[2:]], EV_SCHEMA)
+    jobs.run_daily_domain_hits(spark, data, out, max_files=1)
+    batch_events = parse_user_events(spark.createDataFrame(EVENTS, EV_SCHEMA))
+    assert _rows(jobs.read_daily_domain_hits(spark, out)) == _rows(clickstream.daily_domain_hits(batch_events))
+    urls = f"{scratch}/urls"
+    jobs.run_url_hits(spark, data, urls, max_files=1)
+    jobs.compact_url_hits(spark, urls, 0)
+    assert _rows(jobs.read_url_hits(spark, urls)) == _rows(clickstream.url_hits(batch_events))
