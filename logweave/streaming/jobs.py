@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logweave.operators import keyed, visitors
 from logweave.session import job_path
 from logweave.sources.access_log import (
-    ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log, regex_table,
+    ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log,
 )
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
 from logweave.streaming.core import (
@@ -276,7 +276,7 @@ def run_visitor_days(spark: SparkSession, data_dir: str, out_dir: str,
         write_batch(batch, path, batch_id)
 
     lines = stream_table(spark, data_dir, "access_lines", max_files)
-    pairs = visitors.visitor_days_from_stream(regex_table(lines)).dropDuplicates(["ip", "day"])
+    pairs = visitors.visitor_days_from_stream(visitors.host_and_date(lines)).dropDuplicates(["ip", "day"])
     run_until_caught_up(pairs, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
