@@ -13,7 +13,7 @@ from logweave.session import job_path, work_path
 from logweave.sinks import materialize_table, write_result
 from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, access_log, distinct_lines, file_day, parse_access_log, parsed_lines,
-    positional_fields, regex_table, spread_small_input,
+    positional_fields, regex_table, spread_log_lines,
 )
 from logweave.sources.tables import read_table
 
@@ -234,7 +234,7 @@ def visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def _visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct (ip, day) pairs do not change when a line is delivered twice,
     # so the lines are not de-duplicated first.
-    return visitors.visitor_days_from_lines(spread_small_input(_lines(spark, data_dir)))
+    return visitors.visitor_days_from_lines(spread_log_lines(_lines(spark, data_dir)))
 
 
 def new_visitors(spark: SparkSession, data_dir: str, day: str = "2025-11-10",

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.text import evaluate_once, regex_fields, strict_bigint
-from logweave.functions.time import wallclock
+from logweave.functions.time import parse_iso_day, wallclock
+from logweave.sources.tables import spread_small_input
 
 LINE_KEY = ["log_file", "line_no"]
 
@@ -164,20 +165,18 @@ def distinct_hits(log: DataFrame, *cols: str) -> DataFrame:
     return log.filter(F.col("is_valid")).select(*LINE_KEY, *extra).distinct().select(*cols)
 
 
-def spread_small_input(lines: DataFrame) -> DataFrame:
+def spread_log_lines(lines: DataFrame) -> DataFrame:
     """Spread a small input by line key before parsing.
 
     Hashing by (``log_file``, ``line_no``) also makes the later
     de-duplication local to each partition.
     """
-    from logweave.sources.tables import spread_small_input as spread
-
-    return spread(lines, LINE_KEY)
+    return spread_small_input(lines, LINE_KEY)
 
 
 def access_log(lines: DataFrame) -> DataFrame:
     """The typed log table: parsed, one row per physical line."""
-    return parse_access_log(distinct_lines(spread_small_input(lines)))
+    return parse_access_log(distinct_lines(spread_log_lines(lines)))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -186,13 +185,11 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Jobs over these rows de-duplicate with :func:`distinct_hits` on the
     columns they use.
     """
-    return parse_access_log(spread_small_input(lines))
+    return parse_access_log(spread_log_lines(lines))
 
 
 def file_day(log_file_col="log_file"):
     """The ``yyyy-MM-dd`` day at the end of a log file name, as DATE (NULL if none)."""
-    from logweave.functions.time import parse_iso_day
-
     return parse_iso_day(F.regexp_extract(F.col(log_file_col), r"([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1))
 
 
