@@ -195,3 +195,22 @@ def test_split_parse_equals_whole_line_pattern(spark, data_root):
         joined = fast.join(slow, ["log_file", "line_no", "line"])
         assert joined.count() == df.count()
         assert joined.filter(~F.col("_f").eqNullSafe(F.col("_g"))).count() == 0
+
+
+def test_ingest_job_outputs(spark, scratch):
+    import glob
+
+    import pytest
+
+    from logweave.plans import access
+
+    data = f"{scratch}/data"
+    lines_df(spark, SAMPLE + ODD).coalesce(1).write.parquet(f"{data}/access_lines.parquet")
+    paths = access.ingest_access_log(spark, data, f"{scratch}/out")
+    table = spark.read.parquet(paths["table"])
+    assert table.count() == len(SAMPLE + ODD)
+    assert glob.glob(f"{paths['table']}/file_day=2015-10-21")
+    quarantine = spark.read.parquet(paths["quarantine"])
+    assert quarantine.count() == table.filter("not is_valid").count() > 0
+    with pytest.raises(Exception):
+        access.ingest_access_log(spark, data, f"{scratch}/out2", fail_on_invalid=True)
