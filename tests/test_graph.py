@@ -138,3 +138,14 @@ def test_sampled_pairs_with_whole_sample_are_exact(spark):
     est = graph.approx_top_mutual_pairs(edges, fraction=1.0, k=5, block_size=7).collect()
     assert [(r.id_hi, r.id_lo, r.mutual) for r in est] == exact
     assert all(r.mutual_est == r.mutual for r in est)
+
+
+def test_graph_ingest_job_quarantine(spark, scratch):
+    from logweave.plans import graph as graph_jobs
+
+    data = f"{scratch}/data"
+    _lines(spark, LINES + ["3\t{(1,0)", "junk"]).coalesce(1).write.parquet(f"{data}/friend_lines.parquet")
+    paths = graph_jobs.ingest_friend_graph(spark, data, f"{scratch}/out")
+    assert spark.read.parquet(paths["table"]).count() == len(LINES)
+    bad = sorted(r.line for r in spark.read.parquet(paths["quarantine"]).collect())
+    assert bad == ["3\t{(1,0)", "junk"]
