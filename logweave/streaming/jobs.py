@@ -89,8 +89,14 @@ def user_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cell writes ------------------------------------------------------------------------------------
 
+def _due(batch_id: int, every: int | None) -> bool:
+    """True on every ``every``-th batch (compaction schedule)."""
+    return bool(every) and (batch_id + 1) % every == 0
+
+
 def run_cell_merge(spark: SparkSession, data_dir: str, out_dir: str,
-                   available_now: bool = True, max_files: int | None = None) -> None:
+                   available_now: bool = True, max_files: int | None = None,
+                   compact_every: int | None = None) -> None:
     """Merge each batch of cell writes: the batch's per-cell winner is kept under its batch.
 
     The winner rule (highest version, then greatest value) is a maximum, so the
@@ -100,6 +106,8 @@ def run_cell_merge(spark: SparkSession, data_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(keyed.current_cells(batch), updates, batch_id)
+        if _due(batch_id, compact_every):
+            compact_batches(spark, updates, keyed.current_cells, batch_id)
 
     run_until_caught_up(stream_table(spark, data_dir, "cell_puts", max_files), handle,
                         f"{out_dir}/checkpoint", available_now=available_now)
@@ -124,13 +132,16 @@ def cell_put_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # Event rollups ----------------------------------------------------------------------------------
 
 def run_daily_domain_hits(spark: SparkSession, data_dir: str, out_dir: str, tz: str = "UTC",
-                          available_now: bool = True, max_files: int | None = None) -> None:
+                          available_now: bool = True, max_files: int | None = None,
+                          compact_every: int | None = None) -> None:
     """Add each batch's (day, domain) counts under its batch in the day-partitioned rollup."""
     rollup = f"{out_dir}/rollup"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = domain_events(batch, tz).groupBy("day", "domain").agg(F.count(F.lit(1)).alias("hits"))
         write_batch(counts, rollup, batch_id, ["day"])
+        if _due(batch_id, compact_every):
+            compact_batches(spark, rollup, _sum_rollup, batch_id)
 
     events = parse_user_events(stream_table(spark, data_dir, "event_lines", max_files))
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
@@ -155,12 +166,15 @@ def daily_domain_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_url_hits(spark: SparkSession, data_dir: str, out_dir: str,
-                 available_now: bool = True, max_files: int | None = None) -> None:
+                 available_now: bool = True, max_files: int | None = None,
+                 compact_every: int | None = None) -> None:
     counts_path = f"{out_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = batch.filter(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
         write_batch(counts, counts_path, batch_id)
+        if _due(batch_id, compact_every):
+            compact_batches(spark, counts_path, _sum_urls, batch_id)
 
     events = parse_user_events(stream_table(spark, data_dir, "event_lines", max_files))
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
@@ -187,7 +201,8 @@ def url_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Access-log windows -------------------------------------------------------------------------------
 
 def _run_window_counts(spark: SparkSession, data_dir: str, out_dir: str, duration: str,
-                       available_now: bool, max_files: int | None) -> None:
+                       available_now: bool, max_files: int | None,
+                       compact_every: int | None = None) -> None:
     """Per (window, ip): hits and bytes of never-seen valid lines, under each batch."""
     path = f"{out_dir}/window_ip"
 
@@ -195,6 +210,8 @@ def _run_window_counts(spark: SparkSession, data_dir: str, out_dir: str, duratio
         counts = (batch.groupBy(F.window("ts", duration).start.alias("window_start"), "ip")
                   .agg(F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")))
         write_batch(counts, path, batch_id)
+        if _due(batch_id, compact_every):
+            compact_batches(spark, path, _sum_window_counts, batch_id)
 
     run_until_caught_up(_valid_hits_stream(spark, data_dir, max_files), handle,
                         f"{out_dir}/checkpoint", available_now=available_now)
@@ -215,8 +232,9 @@ def compact_window_counts(spark: SparkSession, out_dir: str, upto: int) -> str:
 
 
 def run_hourly_hits(spark: SparkSession, data_dir: str, out_dir: str,
-                    available_now: bool = True, max_files: int | None = None) -> None:
-    _run_window_counts(spark, data_dir, out_dir, "1 hour", available_now, max_files)
+                    available_now: bool = True, max_files: int | None = None,
+                    compact_every: int | None = None) -> None:
+    _run_window_counts(spark, data_dir, out_dir, "1 hour", available_now, max_files, compact_every)
 
 
 def read_hourly_hits(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -230,8 +248,9 @@ def hourly_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str,
-                        available_now: bool = True, max_files: int | None = None) -> None:
-    _run_window_counts(spark, data_dir, out_dir, "5 minutes", available_now, max_files)
+                        available_now: bool = True, max_files: int | None = None,
+                        compact_every: int | None = None) -> None:
+    _run_window_counts(spark, data_dir, out_dir, "5 minutes", available_now, max_files, compact_every)
 
 
 def read_traffic_windows(spark: SparkSession, out_dir: str) -> DataFrame:

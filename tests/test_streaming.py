@@ -123,3 +123,20 @@ def test_compaction_keeps_results(spark, scratch):
     jobs.run_url_hits(spark, data, urls, max_files=1)
     jobs.compact_url_hits(spark, urls, 0)
     assert _rows(jobs.read_url_hits(spark, urls)) == _rows(clickstream.url_hits(batch_events))
+
+
+def test_scheduled_compaction(spark, scratch):
+    data = f"{scratch}/in"
+    _arrive(spark, data, "access_lines", [ACCESS[:1], ACCESS[1:3], ACCESS[3:], ACCESS[:2]], SCHEMA)
+    out = f"{scratch}/hourly"
+    jobs.run_hourly_hits(spark, data, out, max_files=1, compact_every=2)
+    assert os.path.isdir(f"{out}/window_ip/_compacted/upto=1")
+    assert os.path.isdir(f"{out}/window_ip/_compacted/upto=3")
+    batch = traffic.hits_by_hour(access_log(spark.createDataFrame(ACCESS, SCHEMA)))
+    assert sum(r.hits for r in jobs.read_hourly_hits(spark, out).collect()) == sum(r.hits for r in batch.collect())
+    cells_out = f"{scratch}/cells"
+    schema = "row_key string, family string, qualifier string, value string, version bigint"
+    puts = [("r", "colfam", "val", str(v), v) for v in (5, 3, 9, 1)]
+    _arrive(spark, data, "cell_puts", [[p] for p in puts], schema)
+    jobs.run_cell_merge(spark, data, cells_out, max_files=1, compact_every=2)
+    assert [(r.value, r.version) for r in jobs.read_cells(spark, cells_out).collect()] == [("9", 9)]
