@@ -11,15 +11,33 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _ship_by_value(*fns) -> None:
+    """Serialize the modules of library-defined functions by value.
+
+    Functions are normally sent to executors by module and name, which needs
+    the package installed there; pickling this package's modules by value
+    lets the jobs run when only the driver has it.  Functions from other
+    modules (the user's own) are left as they are.
+    """
+    for fn in fns:
+        module = sys.modules.get(getattr(fn, "__module__", None) or "")
+        if module is not None and module.__name__.split(".")[0] == __name__.split(".")[0]:
+            cloudpickle.register_pickle_by_value(module)
+
+
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
     """Apply ``fn`` to Arrow batches; it must return one output row per input row."""
+    _ship_by_value(fn)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = fn(batch)
@@ -32,6 +50,8 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema)
 
 def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
     """Apply ``fn`` to Arrow batches; it may return any number of rows."""
+    _ship_by_value(fn)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield fn(batch)
@@ -60,6 +80,7 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fold: Callable[[pd.DataFra
     one row per key.
     """
     keys = list(keys)
+    _ship_by_value(fold, combine)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fold, schema)
 
