@@ -142,10 +142,19 @@ def script_transform(df: DataFrame, column: str, mapper: str, reducer: str,
     """)
 
 
-def script_command(script_name: str) -> str:
-    """Shell command running one of the bundled scripts with the current Python."""
-    import sys
+def script_command(spark, script_name: str) -> str:
+    """Shell command running one of the bundled scripts on the executors.
+
+    The script is shipped to every executor with ``addFile`` and run by name
+    with the Python the session uses for its workers.
+    """
+    import os
     from importlib import resources
 
-    path = resources.files("logweave.operators") / "scripts" / script_name
-    return f"{sys.executable} {path}"
+    path = str(resources.files("logweave.operators") / "scripts" / script_name)
+    added = {os.path.basename(p) for p in spark.sparkContext.listFiles}
+    if script_name not in added:
+        spark.sparkContext.addFile(path)
+    python = (spark.conf.get("spark.pyspark.python", None) or os.environ.get("PYSPARK_PYTHON")
+              or sys.executable)
+    return f"{python} {script_name}"

@@ -67,6 +67,6 @@ def custom_group_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 def scripted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count of the event lines by the bundled mapper and reducer scripts."""
     lines = read_table(spark, data_dir, "event_lines")
-    out = script_transform(lines, "line", script_command("word_mapper.py"),
-                           script_command("word_reducer.py"), value_type="BIGINT")
+    out = script_transform(lines, "line", script_command(spark, "word_mapper.py"),
+                           script_command(spark, "word_reducer.py"), value_type="BIGINT")
     return out.select(F.col("key").alias("word"), F.col("value").alias("n"))

@@ -24,8 +24,8 @@ def test_duplicate_audit(spark):
 
 def test_script_transform_matches_word_count(spark):
     df = spark.createDataFrame([("a\tb a",), ("",), ("A a,",), ("b b b",)], "line string")
-    out = script_transform(df, "line", script_command("word_mapper.py"), script_command("word_reducer.py"),
-                           value_type="BIGINT")
+    out = script_transform(df, "line", script_command(spark, "word_mapper.py"),
+                           script_command(spark, "word_reducer.py"), value_type="BIGINT")
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in word_count(df).collect())
 
 
