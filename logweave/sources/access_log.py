@@ -40,14 +40,6 @@ COMBINED_LOG_PATTERN = (
 )
 COMBINED_LOG_GROUPS = 17
 
-# The head of a combined-format line: host, identity, user and the bracketed
-# time and offset, each followed by one space (groups 1-10 of the whole-line
-# pattern).  Anchored, so matching stops after the head.
-LOG_HEAD_PATTERN = (
-    r'^[^ ]+ [^ ]+ [^ ]+ '
-    r'\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [^ \]]+\] '
-)
-
 ACCESS_LOG_COLUMNS = [
     "log_file", "line_no", "ip", "identity", "user", "ts", "utc_offset", "method",
     "path", "status", "bytes", "referer", "user_agent", "is_valid", "line",
@@ -63,49 +55,12 @@ POSITIONAL_COLUMNS = ["ip", "miss_1", "miss_2", "req_time", "req_string",
 
 
 def _combined_log_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_f``: the 17 fields of the whole-line pattern, or NULL when it does not match.
-
-    Equivalent to matching :data:`COMBINED_LOG_PATTERN`, at a fraction of the
-    cost: the head is found by a short anchored pattern (its tokens hold no
-    spaces, so its end is fixed), and the rest of the line is split on its
-    quotes.  After the head every boundary is forced - the request and the
-    referer end at their first closing quote, status and bytes sit between
-    them, one space precedes the agent and the agent runs to the last quote -
-    so the pieces decide the match exactly.
+    """Add ``_f``: the 17 groups of :data:`COMBINED_LOG_PATTERN`, or NULL when it does not match.
+
+    One regex pass rewrites each line into its groups (see
+    :func:`~logweave.functions.text.regex_fields`), evaluated once per line.
     """
-    with_head = evaluate_once(lines, _head=F.regexp_extract(F.col("line"), LOG_HEAD_PATTERN, 0))
-    rest = F.expr("substring(line, length(_head) + 1)")
-    with_q = evaluate_once(with_head, _q=F.when(F.col("_head") != "", F.split(rest, '"', -1)))
-    q = F.col("_q")
-    # The head splits on its spaces into host, identity, user,
-    # "[dd/Mon/yyyy:HH:mm:ss", "offset]" and a final empty piece.
-    h = F.split(F.col("_head"), " ", -1)
-    stamp, offset = F.get(h, 3), F.get(h, 4)
-    head_fields = [F.get(h, 0), F.get(h, 1), F.get(h, 2),
-                   F.substring(stamp, 2, 2), F.substring(stamp, 5, 3), F.substring(stamp, 9, 4),
-                   F.substring(stamp, 14, 2), F.substring(stamp, 17, 2), F.substring(stamp, 20, 2),
-                   F.substring_index(offset, "]", 1)]
-    n = F.size(q)
-    request = F.split(F.get(q, 1), " ", -1)
-    n_words = F.size(request)
-    middle = F.split(F.get(q, 2), " ", -1)
-    status, size_text = F.get(middle, 1), F.get(middle, 2)
-    agent = F.array_join(F.slice(q, 6, F.greatest(n - 6, F.lit(1))), '"')
-    pieces_ok = (
-        (n >= 7) & (F.get(q, 0) == "")
-        & n_words.between(2, 3) & ~F.array_contains(request, "")
-        & (F.size(middle) == 4) & (F.get(middle, 0) == "") & (F.get(middle, 3) == "")
-        & status.rlike("^[0-9]+$") & size_text.rlike("^([0-9]+|-)$")
-        & (F.get(q, 4) == " ")
-    )
-    fields = F.when(q.isNotNull() & pieces_ok, F.array(
-        *head_fields,
-        F.get(request, 0),
-        F.when(n_words == 3, F.get(request, 1)).otherwise(F.lit("")),
-        F.element_at(request, -1),
-        status, size_text, F.get(q, 3), agent,
-    ))
-    return evaluate_once(with_q, _f=fields).drop("_head", "_q")
+    return evaluate_once(lines, _f=regex_fields("line", COMBINED_LOG_PATTERN, COMBINED_LOG_GROUPS))
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:

@@ -175,26 +175,21 @@ TRICKY = [
 ]
 
 
-def test_split_parse_equals_whole_line_pattern(spark, data_root):
-    import os
-
-    from pyspark.sql import functions as F
-
-    from logweave.functions.text import evaluate_once, regex_fields
-    from logweave.sources.access_log import COMBINED_LOG_GROUPS, COMBINED_LOG_PATTERN, _combined_log_fields
-    from logweave.sources.tables import read_table
-
-    odd = os.path.join(data_root, "odd")
-    frames = [lines_df(spark, TRICKY + ODD + SAMPLE)]
-    if os.path.isdir(odd):
-        frames.append(read_table(spark, odd, "access_lines").distinct())
-    for df in frames:
-        fast = _combined_log_fields(df).select("log_file", "line_no", "line", "_f")
-        slow = evaluate_once(df, _g=regex_fields("line", COMBINED_LOG_PATTERN, COMBINED_LOG_GROUPS)) \
-            .select("log_file", "line_no", "line", "_g")
-        joined = fast.join(slow, ["log_file", "line_no", "line"])
-        assert joined.count() == df.count()
-        assert joined.filter(~F.col("_f").eqNullSafe(F.col("_g"))).count() == 0
+def test_tricky_lines(spark):
+    log = {r.line_no: r for r in parse_access_log(lines_df(spark, TRICKY)).collect()}
+    assert log[1].is_valid and log[1].ip == 'a"b'
+    assert log[2].is_valid and log[2].utc_offset == '+04"00'
+    assert log[3].is_valid and log[3].user_agent == 'a "b" c'
+    assert not log[4].is_valid
+    assert log[5].is_valid and log[5].method == "GET\t/x" and log[5].path is None
+    assert [i for i in range(6, 10) if log[i].is_valid] == []
+    assert log[10].is_valid and log[10].bytes is None and log[10].user_agent == ""
+    assert log[11].is_valid and log[11].referer == "a\nb" and log[11].user_agent == "c\nd"
+    assert not log[12].is_valid and not log[13].is_valid
+    assert log[14].is_valid and log[14].user_agent == "a\u0001b"
+    assert not log[15].is_valid and not log[16].is_valid
+    assert [log[i].is_valid for i in (17, 18, 19)] == [False, False, False]
+    assert log[20].is_valid and log[20].status == 2 and log[20].path == "/x"
 
 
 def test_ingest_job_outputs(spark, scratch):
