@@ -49,10 +49,13 @@ def texts_as_letters(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.concatenate([[0], text[keep], [0]]) if keep.any() else text[:0]
 
 
-def _block_grams(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block_grams(text: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams of the block from ``start`` on; the next block counts the pair at its own start."""
+    last, text = start + _BLOCK + 2 >= len(text), text[start:start + _BLOCK + 2]
     one = text[1:-1]
     two = (text[:-1] << _LETTER_BITS) | text[1:]
     three = (two[:-1] << _LETTER_BITS) | text[2:]
+    two = two if last else two[:-1]
     grams = np.concatenate([one[one != 0], two[two != 0], three[one != 0]])
     grams.sort()
     edges = np.concatenate([[0], np.flatnonzero(grams[1:] != grams[:-1]) + 1, [len(grams)]])
@@ -66,9 +69,9 @@ def count_grams(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     if not text.any():
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    grams, counts = _block_grams(text[:_BLOCK + 2])
+    grams, counts = _block_grams(text, 0)
     for start in range(_BLOCK, len(text) - 2, _BLOCK):
-        more, n = _block_grams(text[start:start + _BLOCK + 2])
+        more, n = _block_grams(text, start)
         joined, where = np.unique(np.concatenate([grams, more]), return_inverse=True)
         grams, counts = joined, np.bincount(where, np.concatenate([counts, n])).astype(np.int64)
     return grams, counts

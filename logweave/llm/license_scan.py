@@ -104,9 +104,9 @@ def rules() -> list[Rule]:
 
 
 def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Of overlapping (start, end, priority, label), the one of higher priority, then the longer, then the earlier."""
+    """Of overlapping (start, end, priority, label), the one of higher priority, then the longer, then the earlier, then the first given."""
     kept: list[tuple[int, int, int, str]] = []
-    for start, end, priority, label in sorted(found, key=lambda x: (-x[2], x[0] - x[1], x[0], x[3])):
+    for start, end, priority, label in sorted(found, key=lambda x: (-x[2], x[0] - x[1], x[0])):
         if all(end <= a or start >= b for a, b, _, _ in kept):
             kept.append((start, end, priority, label))
     return sorted(kept)

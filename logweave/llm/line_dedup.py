@@ -56,7 +56,7 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     """``k, print, line, lines``: runs of at least ``min_words`` words that occur earlier in the corpus.
 
     Earlier means at a smaller key, or at an earlier line of the same text.  ``print`` is the
-    text's hash, so rows that share a key keep their own runs.
+    text's hash, so rows that share a key keep their own runs.  A run ends in a line that has a word.
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
