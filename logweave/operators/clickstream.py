@@ -14,9 +14,6 @@ from logweave.functions.time import epoch_day, parse_iso_day
 from logweave.operators.relational import filter_day_range, share_of_total, top_k_per_group
 from logweave.sources.events import arrival_day, domain_events
 
-# Largest request batch joined by broadcasting it against the rollup.
-REQUEST_BROADCAST_LIMIT = 10_000
-
 
 def url_hits(events: DataFrame) -> DataFrame:
     """Events per exact URL (no normalisation); rows without a URL are dropped."""
@@ -62,21 +59,16 @@ def domain_share_by_day(daily: DataFrame) -> DataFrame:
 def domain_share_requests(daily: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer a batch of (request_id, from_day, to_day) range requests with shares.
 
-    A small batch (size checked) is broadcast and matched to rollup rows by a
-    range condition; a larger batch is expanded into (request, day) rows and
-    equi-joined on day, so neither side is ever broadcast unchecked.
+    Each range is clipped to the rollup's days and expanded into one row per
+    day, so the match is an equi-join on day.
     """
-    reqs = valid_requests(requests)
-    n = reqs.count()
-    in_range = (F.col("day") >= F.col("from_d")) & (F.col("open_end") | (F.col("day") <= F.col("to_d")))
-    if n <= REQUEST_BROADCAST_LIMIT:
-        matched = daily.join(F.broadcast(reqs), in_range, "inner")
-    else:
-        last = daily.agg(F.max("day")).scalar()
-        days = reqs.select("request_id", F.explode(F.sequence(
-            "from_d", F.when(F.col("open_end"), F.greatest(F.col("from_d"), last))
-            .otherwise(F.col("to_d")))).alias("day"))
-        matched = daily.join(days, "day")
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    first, last = span.select("first").scalar(), span.select("last").scalar()
+    reqs = valid_requests(requests).select(
+        "request_id", F.greatest("from_d", first).alias("from_d"),
+        F.when(F.col("open_end"), last).otherwise(F.least("to_d", last)).alias("to_d"))
+    days = reqs.filter("from_d <= to_d").select("request_id", F.explode(F.sequence("from_d", "to_d")).alias("day"))
+    matched = daily.join(days, "day")
     sums = (matched.groupBy("request_id", "domain").agg(F.sum("hits").alias("hits"))
             .filter(F.col("hits") > 0))
     return share_of_total(sums, "hits", "share", partition_by=["request_id"])

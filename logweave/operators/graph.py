@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.relational import top_k
+from logweave.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_SIZE = 512
 # Pairs produced per task of the pair-generating join.
 PAIRS_PER_TASK = 2_000_000
-# Largest candidate-id set broadcast into the top-k pruning semi-join.
-CANDIDATE_BROADCAST_LIMIT = 200_000
+# More tasks than this only add scheduling work; each then takes more pairs.
+MAX_PAIR_TASKS = 20_000
 
 
 def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -36,7 +37,7 @@ def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Da
     deg = edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2)
     total = deg.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
     spark = edges.sparkSession
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // PAIRS_PER_TASK) + 1)
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
     e = edges.join(deg, "owner").select(
         "owner", "friend", nb.alias("_nb"),
@@ -64,9 +65,18 @@ def id_list_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("friend").alias("id")).agg(F.count(F.lit(1)).alias("lists"))
 
 
-def _edges_of_ids(edges: DataFrame, ids: DataFrame, n_ids: int) -> DataFrame:
-    keep = F.broadcast(ids) if n_ids <= CANDIDATE_BROADCAST_LIMIT else ids
-    return edges.join(keep.select(F.col("id").alias("friend")), "friend", "left_semi")
+def _stored(per_key: DataFrame) -> DataFrame:
+    """A per-key result as a stored table.
+
+    Joined straight from its aggregation, it would keep adaptive execution from
+    splitting the other side, where one popular id may hold many rows.
+    """
+    ensure_checkpoint_dir(per_key.sparkSession)
+    return per_key.checkpoint()
+
+
+def _edges_of_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    return edges.join(_stored(ids.select(F.col("id").alias("friend"))), "friend", "left_semi")
 
 
 def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE,
@@ -80,8 +90,6 @@ def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEF
     (the candidate set grows fourfold) until the proof holds or the candidate
     set holds every id, when every pair has been counted.
     """
-    from logweave.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()  # read several times below; also cuts the parse lineage
     lists = id_list_counts(edges)
@@ -92,7 +100,7 @@ def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEF
         candidates = lists.filter(F.col("lists") >= t).select("id")
         n_ids = candidates.count()
         complete = n_ids >= n_all
-        subset = edges if complete else _edges_of_ids(edges, candidates, n_ids)
+        subset = edges if complete else _edges_of_ids(edges, candidates)
         best = top_k(pair_counts(subset, block_size), "mutual", ["id_hi", "id_lo"], k).collect()
         if complete or (len(best) == k and best[-1]["mutual"] >= t):
             return edges.sparkSession.createDataFrame(best, "id_hi bigint, id_lo bigint, mutual bigint")
@@ -107,8 +115,7 @@ def mutual_friend_counts(edges: DataFrame, min_mutual: int = 2,
     their entries are dropped before pairs are formed.
     """
     if min_mutual > 1:
-        frequent = id_list_counts(edges).filter(F.col("lists") >= min_mutual).select(F.col("id").alias("friend"))
-        edges = edges.join(frequent, "friend", "left_semi")
+        edges = _edges_of_ids(edges, id_list_counts(edges).filter(F.col("lists") >= min_mutual))
     return pair_counts(edges, block_size).filter(F.col("mutual") >= min_mutual)
 
 
@@ -172,7 +179,7 @@ def friend_graph_asymmetry(lists: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = _stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (both.filter(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -180,7 +187,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     oriented = (e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                 .filter(F.col("u") != F.col("v")).distinct())
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    m = _stored(oriented.groupBy("u").agg(F.min("v").alias("m")))
     linked = oriented.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return (linked.unionByName(m.select("u", F.col("m").alias("v")))
             .filter(F.col("u") != F.col("v")).distinct())
@@ -206,8 +213,6 @@ def friend_components(lists: DataFrame, edges: DataFrame, max_rounds: int = 100)
     and lets a lost executor recover from the last round instead of the first.
     Only a three-number signature of each round reaches the driver.
     """
-    from logweave.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(lists.sparkSession)
     e = (edges.filter(F.col("owner") != F.col("friend"))
          .select(F.greatest("owner", "friend").alias("u"), F.least("owner", "friend").alias("v"))

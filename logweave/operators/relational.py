@@ -65,14 +65,8 @@ def anti_join(a: DataFrame, b: DataFrame, key) -> DataFrame:
     return a.join(b, key, "left_anti")
 
 
-def semi_join(a: DataFrame, b: DataFrame, key, b_rows_at_most: int | None = None) -> DataFrame:
-    """Rows of ``a`` whose key is in ``b``.
-
-    ``b`` is broadcast only when the caller states a bound on its row count
-    (for instance a top-k result); otherwise the planner chooses.
-    """
-    if b_rows_at_most is not None and b_rows_at_most <= 1_000_000:
-        b = F.broadcast(b)
+def semi_join(a: DataFrame, b: DataFrame, key) -> DataFrame:
+    """Rows of ``a`` whose key is in ``b``."""
     return a.join(b, key, "left_semi")
 
 

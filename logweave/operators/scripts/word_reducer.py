@@ -5,15 +5,8 @@ arrive together; one ``word<TAB>total`` line is written per run.
 """
 
 import sys
+from itertools import groupby
 
-current = None
-total = 0
-for raw in sys.stdin.buffer:
-    key, _, value = raw.rstrip(b"\n").rpartition(b"\t")
-    if key != current:
-        if current is not None:
-            sys.stdout.buffer.write(current + b"\t" + str(total).encode() + b"\n")
-        current, total = key, 0
-    total += int(value)
-if current is not None:
-    sys.stdout.buffer.write(current + b"\t" + str(total).encode() + b"\n")
+lines = (raw.rstrip(b"\n").rpartition(b"\t") for raw in sys.stdin.buffer)
+for word, run in groupby(lines, key=lambda fields: fields[0]):
+    sys.stdout.buffer.write(b"%s\t%d\n" % (word, sum(int(count) for _, _, count in run)))

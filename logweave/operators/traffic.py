@@ -107,7 +107,7 @@ def top_pages_of_top_visitors(log: DataFrame, prefix: str = "/id", n_visitors: i
     pages = _valid(log, "ip", "path").filter(F.col("path").startswith(prefix))
     per_ip = pages.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
     top_ips = top_k(per_ip, "hits", ["ip"], n_visitors).select("ip")
-    ranked = (semi_join(pages, top_ips, "ip", b_rows_at_most=n_visitors)
+    ranked = (semi_join(pages, top_ips, "ip")
               .groupBy(F.col("path").alias("page")).agg(F.count(F.lit(1)).alias("hits")))
     return top_k(ranked, "hits", ["page"], k)
 
@@ -125,7 +125,7 @@ def top_pages_of_top_visitors_raw(lines: DataFrame, prefix: str = "/id", n_visit
                  F.when(ok, page).otherwise(F.lit("blank")).alias("page"))
     per_ip = pairs.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
     top_ips = top_k(per_ip, "hits", ["ip"], n_visitors).select("ip")
-    ranked = (semi_join(pairs, top_ips, "ip", b_rows_at_most=n_visitors)
+    ranked = (semi_join(pairs, top_ips, "ip")
               .groupBy("page").agg(F.count(F.lit(1)).alias("hits")))
     return top_k(ranked, "hits", ["page"], k)
 

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import traffic, visitors
+from logweave.operators import sessions, traffic, visitors
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.relational import handle_malformed
 from logweave.operators.text import word_count
-from logweave.session import job_path, work_path
-from logweave.sinks import materialize_table, write_result
+from logweave.session import job_path
+from logweave.sinks import materialize_table, save, write_result
 from logweave.sources.access_log import (
-    ACCESS_LOG_COLUMNS, access_log, distinct_lines, file_day, parse_access_log, parsed_lines,
-    positional_fields, regex_table, spread_log_lines,
+    ACCESS_LOG_COLUMNS, access_log, distinct_hits, distinct_lines, file_day, parse_access_log, parsed_lines,
+    positional_fields, regex_table,
 )
 from logweave.sources.tables import read_table
 
@@ -49,16 +49,14 @@ def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None =
         log = handle_malformed(log, "fail")
     table = f"{out_dir}/table"
     quarantine = f"{out_dir}/quarantine"
-    write_result(log.withColumn("file_day", file_day("log_file")), table, partition_by=["file_day"])
-    stored = spark.read.parquet(table)
+    stored = save(log.withColumn("file_day", file_day("log_file")), table, partition_by=["file_day"])
     write_result(stored.filter(~F.col("is_valid")).select("log_file", "line_no", "line"), quarantine)
-    return {"table": table, "quarantine": quarantine}
+    return {"table": table, "quarantine": quarantine, "rows": stored}
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed access-log table, one row per physical line, as stored."""
-    paths = ingest_access_log(spark, data_dir)
-    return spark.read.parquet(paths["table"]).select(*ACCESS_LOG_COLUMNS)
+    return ingest_access_log(spark, data_dir)["rows"].select(*ACCESS_LOG_COLUMNS)
 
 
 def access_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +215,16 @@ def approx_bytes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.approx_bytes_quantiles(_log(spark, data_dir))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per start day, cut at pauses of more than half an hour."""
+    return sessions.sessions_by_day(distinct_hits(_log(spark, data_dir), "ip", "ts", "log_file", "line_no"))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors go from one page to the next within a session."""
+    return sessions.page_transitions(distinct_hits(_log(spark, data_dir), "ip", "ts", "log_file", "line_no", "path"))
+
+
 # Visitor days ------------------------------------------------------------------------------
 
 VISITOR_DATABASE = "weblogs"
@@ -227,14 +235,14 @@ def visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Materialise distinct (ip, day) as ``weblogs.visitor_days`` and return it."""
     vd = _visitor_days(spark, data_dir)
     name = materialize_table(spark, vd, VISITOR_DATABASE, VISITOR_TABLE,
-                             work_path(spark, "warehouse", f"{VISITOR_DATABASE}.db"))
+                             job_path(spark, data_dir, "warehouse", f"{VISITOR_DATABASE}.db"))
     return spark.table(name)
 
 
 def _visitor_days(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct (ip, day) pairs do not change when a line is delivered twice,
     # so the lines are not de-duplicated first.
-    return visitors.visitor_days_from_lines(spread_log_lines(_lines(spark, data_dir)))
+    return visitors.visitor_days_from_lines(_lines(spark, data_dir))
 
 
 def new_visitors(spark: SparkSession, data_dir: str, day: str = "2025-11-10",

@@ -9,17 +9,16 @@ from logweave.operators import clickstream
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.text import word_count
 from logweave.session import job_path
-from logweave.sinks import write_delimited, write_partitions, write_result, write_sorted_text
+from logweave.sinks import save, write_delimited, write_partitions, write_result, write_sorted_text
 from logweave.sources.events import EVENT_COLUMNS, arrival_folder, parse_user_events
-from logweave.sources.tables import read_table, spread_small_input
+from logweave.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["day", "domain", "hits"]
 
 
 def parsed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed user events of a data folder, one row per event line."""
-    lines = spread_small_input(read_table(spark, data_dir, "event_lines"), ["event_file", "line_no"])
-    return parse_user_events(lines)
+    return parse_user_events(read_table(spark, data_dir, "event_lines"))
 
 
 def ingest_user_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
@@ -33,17 +32,16 @@ def user_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(ingest_user_events(spark, data_dir)).select(*EVENT_COLUMNS)
 
 
-def url_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int = 8) -> str:
-    """Write ``url<TAB>hits`` lines into at most ``n_files`` files, each sorted by url."""
-    path = out_dir or job_path(spark, data_dir, "results", "url_hits")
-    write_delimited(clickstream.url_hits(parsed_events(spark, data_dir)), path, "url", n_files)
-    return path
+def url_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_files: int | None = None) -> dict:
+    """Save the counts as Parquet, and as ``url<TAB>hits`` lines in files sorted by url."""
+    out_dir = out_dir or job_path(spark, data_dir, "results", "url_hits")
+    counts = save(clickstream.url_hits(parsed_events(spark, data_dir)), f"{out_dir}/table")
+    write_delimited(counts, f"{out_dir}/text", "url", n_files)
+    return {"table": counts, "text": f"{out_dir}/text"}
 
 
 def url_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = url_hits_job(spark, data_dir)
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(F.get(parts, 0).alias("url"), F.get(parts, 1).cast("bigint").alias("hits"))
+    return url_hits_job(spark, data_dir)["table"]
 
 
 def event_word_count_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
@@ -72,15 +70,15 @@ def event_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # Daily domain rollup ------------------------------------------------------------------------
 
 def daily_domain_hits_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          tz: str = "UTC") -> str:
-    """Write the rollup partitioned by day, replacing the previous run."""
-    path = out_dir or job_path(spark, data_dir, "rollup", "daily_domain_hits")
+                          tz: str = "UTC", name: str = "daily_domain_hits") -> str:
+    """Write the rollup partitioned by day, replacing the previous run of the job called ``name``."""
+    path = out_dir or job_path(spark, data_dir, "rollup", name)
     write_result(clickstream.daily_domain_hits(parsed_events(spark, data_dir), tz), path, partition_by=["day"])
     return path
 
 
 def read_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    return spark.read.schema("domain string, hits bigint, day date").parquet(path).select(*ROLLUP_COLUMNS)
 
 
 def daily_domain_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,22 +90,22 @@ def daily_domain_hits_local(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_share(spark: SparkSession, data_dir: str, start: str = "2025-11-05",
-                 end: str | None = "2025-11-09") -> DataFrame:
+                 end: str | None = "2025-11-09", name: str = "domain_share") -> DataFrame:
     """Shares over a day range, reading only the rollup partitions in the range."""
-    return clickstream.domain_share(read_rollup(spark, daily_domain_hits_job(spark, data_dir)), start, end)
+    return clickstream.domain_share(read_rollup(spark, daily_domain_hits_job(spark, data_dir, name=name)), start, end)
 
 
 def domain_share_open_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domain_share(spark, data_dir, "2025-11-12", None)
+    return domain_share(spark, data_dir, "2025-11-12", None, "domain_share_open_end")
 
 
 def domain_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, each domain's share of that day's hits, from the stored rollup."""
-    return clickstream.domain_share_by_day(read_rollup(spark, daily_domain_hits_job(spark, data_dir)))
+    return clickstream.domain_share_by_day(read_rollup(spark, daily_domain_hits_job(spark, data_dir, name="domain_share_by_day")))
 
 
 def domain_share_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = read_rollup(spark, daily_domain_hits_job(spark, data_dir))
+    daily = read_rollup(spark, daily_domain_hits_job(spark, data_dir, name="domain_share_requests"))
     return clickstream.domain_share_requests(daily, read_table(spark, data_dir, "range_requests"))
 
 
@@ -157,7 +155,7 @@ def update_rollup_from_folder(spark: SparkSession, data_dir: str, folder: str, s
     write_partitions(contrib, contrib_path, ["folder"])
     processed = spark.createDataFrame([(folder,)], "folder string")
     write_partitions(processed.withColumn("f", F.col("folder")), f"{state_dir}/processed", ["f"])
-    all_contrib = spark.read.parquet(contrib_path)
+    all_contrib = spark.read.schema("day date, domain string, hits bigint, folder string").parquet(contrib_path)
     touched = all_contrib.filter(F.col("folder") == folder).select("day").distinct()
     merged = (all_contrib.join(touched, "day", "left_semi").groupBy("day", "domain")
               .agg(F.sum("hits").alias("hits")))

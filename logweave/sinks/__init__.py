@@ -2,33 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _gathered(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Bring a partition's rows together, so that it gets a few files and not one from every task.
+
+    The rebalancing exchange still splits a partition that is large.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_result(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Save a result as Parquet, replacing the previous run's output at ``path``."""
-    w = df.write.mode("overwrite")
+    w = _gathered(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
+def save(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Save a result and return the stored table, with the same columns even if it has no rows."""
+    write_result(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
+
+
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions are kept."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def write_delimited(df: DataFrame, path: str, key: str, n_files: int, sep: str = "\t") -> None:
-    """Write ``key<sep>value...`` text lines into at most ``n_files`` files.
+def _one_line(value: Column) -> Column:
+    """Text with line breaks and backslashes escaped, so that a row stays one line."""
+    for raw, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        value = F.replace(value, F.lit(raw), F.lit(escaped))
+    return value
+
 
-    Rows are hash-split by key, so each key lands in exactly one file, and
-    each file is sorted by key.
+def write_delimited(df: DataFrame, path: str, key: str, n_files: int | None = None, sep: str = "\t") -> None:
+    """Write ``key<sep>value...`` text lines, each key in one file, each file sorted by key.
+
+    ``n_files`` limits the number of files, and with it the tasks that write.
+    Line breaks and backslashes inside a value are written as escapes.
     """
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns]).alias("value")
-    (df.repartition(n_files, key).sortWithinPartitions(key).select(line)
-     .write.mode("overwrite").text(path))
+    line = F.concat_ws(sep, *[_one_line(F.col(c).cast("string")) for c in df.columns]).alias("value")
+    split = df.repartition(n_files, key) if n_files else df.repartition(key)
+    split.sortWithinPartitions(key).select(line).write.mode("overwrite").text(path)
 
 
 def write_sorted_text(df: DataFrame, path: str, key: str, sep: str = "\t") -> None:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import evaluate_once, regex_fields, strict_bigint
 from logweave.functions.time import parse_iso_day, wallclock
-from logweave.sources.tables import spread_small_input
 
 LINE_KEY = ["log_file", "line_no"]
 
@@ -120,18 +119,9 @@ def distinct_hits(log: DataFrame, *cols: str) -> DataFrame:
     return log.filter(F.col("is_valid")).select(*LINE_KEY, *extra).distinct().select(*cols)
 
 
-def spread_log_lines(lines: DataFrame) -> DataFrame:
-    """Spread a small input by line key before parsing.
-
-    Hashing by (``log_file``, ``line_no``) also makes the later
-    de-duplication local to each partition.
-    """
-    return spread_small_input(lines, LINE_KEY)
-
-
 def access_log(lines: DataFrame) -> DataFrame:
     """The typed log table: parsed, one row per physical line."""
-    return parse_access_log(distinct_lines(spread_log_lines(lines)))
+    return parse_access_log(distinct_lines(lines))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -140,7 +130,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     Jobs over these rows de-duplicate with :func:`distinct_hits` on the
     columns they use.
     """
-    return parse_access_log(spread_log_lines(lines))
+    return parse_access_log(lines)
 
 
 def file_day(log_file_col="log_file"):

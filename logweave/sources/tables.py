@@ -58,28 +58,6 @@ SCHEMAS = {
 }
 
 
-# Inputs read in fewer splits than this (a few GB at most) may be re-spread.
-SMALL_INPUT_SPLITS = 32
-
-
-def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash rows by ``keys`` when a small input arrives in fewer splits than there are cores.
-
-    Large inputs arrive in many splits and are parsed where they are read, so
-    their raw text never crosses a shuffle.  A small input read as one or two
-    splits would be parsed by one or two tasks; hashing it by its line key
-    first spreads the parse over all cores at the cost of shuffling a few GB
-    at most.
-    """
-    spark = df.sparkSession
-    if df.isStreaming:
-        return df
-    limit = min(spark.sparkContext.defaultParallelism, SMALL_INPUT_SPLITS)
-    if df.rdd.getNumPartitions() >= limit:
-        return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -27,6 +27,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweave.sources.tables import SCHEMAS
 
@@ -94,15 +95,16 @@ def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
     return best
 
 
-def read_batches(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
-    """Read an output table of batch partitions; an absent table reads as empty.
+def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read an output table of batch partitions; an absent table, or one without rows, reads as empty.
 
     When a compacted snapshot exists, it stands for every batch up to its id
     and only newer batches are read besides it.
     """
+    empty = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
     if not _is_dir(spark, path):
-        return spark.createDataFrame([], empty_schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    rows = spark.read.parquet(path)
+        return empty
+    rows = spark.read.schema(empty.schema).parquet(path)
     snap = _latest_snapshot(spark, path)
     if snap is None:
         return rows
@@ -120,7 +122,8 @@ def compact_batches(spark: SparkSession, path: str, merge: Callable[[DataFrame],
     merging the snapshot with newer batches gives the same result as merging
     every batch.
     """
-    rows = read_batches(spark, path, "batch_id bigint").filter(F.col("batch_id") <= upto)
+    columns = StructType([f for f in spark.read.parquet(path).schema if f.name != "batch_id"])
+    rows = read_batches(spark, path, columns).filter(F.col("batch_id") <= upto)
     out = f"{path}/_compacted/upto={upto}"
     merge(rows.drop("batch_id")).write.mode("overwrite").parquet(out)
     return out

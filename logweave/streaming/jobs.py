@@ -18,6 +18,7 @@ from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log,
 )
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
+from logweave.sources.tables import SCHEMAS
 from logweave.streaming.core import (
     compact_batches, read_batches, run_until_caught_up, stream_table, write_batch,
 )
@@ -55,7 +56,8 @@ def run_access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def read_access_log_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/table").select(*ACCESS_LOG_COLUMNS)
+    columns = parse_access_log(spark.createDataFrame([], SCHEMAS["access_lines"])).schema
+    return read_batches(spark, f"{out_dir}/table", columns).select(*ACCESS_LOG_COLUMNS)
 
 
 def access_log_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def run_user_event_ingest(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def read_user_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/table").select(*EVENT_COLUMNS)
+    columns = parse_user_events(spark.createDataFrame([], SCHEMAS["event_lines"])).schema
+    return read_batches(spark, f"{out_dir}/table", columns).select(*EVENT_COLUMNS)
 
 
 def user_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

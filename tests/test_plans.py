@@ -40,10 +40,11 @@ def test_event_and_graph_jobs_stay_in_the_jvm(spark, sf):
 
 
 def test_top_visitors_semi_join_is_broadcast(spark, sf):
-    df = traffic.top_pages_of_top_visitors(access_log(read_table(spark, sf, "access_lines")))
-    df._jdf.queryExecution().executedPlan()
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "LeftSemi" in text and "broadcast" in text.lower()
+    """A top-k list proves small at run time, so adaptive execution broadcasts it without a hint."""
+    df = access.top_pages_of_top_visitors(spark, sf)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
 def test_range_query_prunes_rollup_partitions(spark, sf):

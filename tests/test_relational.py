@@ -28,7 +28,7 @@ def test_joins_agree(spark):
     outer = R.filter_null(R.left_join(a, b, "ip"), "e").select("ip")
     anti = R.anti_join(a, b, "ip").select("ip")
     assert sorted(outer.collect()) == sorted(anti.collect()) == sorted(a.select("ip").subtract(b.select("ip")).collect())
-    assert [r.ip for r in R.semi_join(a, b, "ip", b_rows_at_most=2).collect()] == ["x"]
+    assert [r.ip for r in R.semi_join(a, b, "ip").collect()] == ["x"]
 
 
 def test_aggregates(spark):
