@@ -24,10 +24,10 @@ def components(edges: DataFrame) -> DataFrame:
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).checkpoint()
         large = (both.where("b > a").join(least, "a")
-                 .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct())
-        least = large.groupBy("a").agg(F.min("b").alias("root"))
+                 .select(F.col("b").alias("a"), F.col("root").alias("b")).distinct().checkpoint())
+        least = large.groupBy("a").agg(F.min("b").alias("root")).checkpoint()
         edges = (large.join(least, "a")
                  .select(F.explode(F.array(F.struct("a", "root"), F.struct(F.col("b").alias("a"), "root"))).alias("e"))
                  .select(F.col("e.a").alias("a"), F.col("e.root").alias("b"))
