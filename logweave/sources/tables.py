@@ -63,8 +63,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw input tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the raw input tables with its declared schema.
+
+    Rows are parsed by the task that reads them.  Where a table arrives in fewer
+    splits than there are cores, the setting ``spark.logweave.readPartitions``
+    deals its rows out to that many tasks first.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    tasks = spark.conf.get("spark.logweave.readPartitions", None)
+    return rows.repartition(int(tasks), *rows.columns[:2]) if tasks else rows
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
