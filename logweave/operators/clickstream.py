@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.time import epoch_day, parse_iso_day
+from logweave.operators.graph import mutual_friend_counts, stored
 from logweave.operators.relational import filter_day_range, share_of_total, top_k_per_group
 from logweave.sources.events import arrival_day, domain_events
 
@@ -121,3 +122,22 @@ def approx_top_urls(events: DataFrame, k: int = 100, max_items_tracked: int = 10
     return (top.select(F.inline("_top"), "_n")
             .filter(F.col("count") >= F.col("_n") * F.lit(min_share))
             .select(F.col("item").alias("url"), F.col("count").cast("bigint").alias("hits_est")))
+
+
+def related_domains(events: DataFrame, min_shared: int = 2, k: int = 10) -> DataFrame:
+    """For every domain, the ``k`` others whose audience overlaps most with its own.
+
+    Users and their domains are a graph like owners and their friends, so the blocked
+    pair count of the friend graph finds the users that two domains share.
+    """
+    visits = stored(domain_events(events).filter(F.col("user_id").isNotNull())
+                    .select(F.col("user_id").alias("owner"), F.col("domain").alias("friend")).distinct())
+    pairs = mutual_friend_counts(visits, min_shared).withColumnRenamed("mutual", "shared")
+    size = stored(visits.groupBy(F.col("friend").alias("domain")).agg(F.count(F.lit(1)).alias("users")))
+    both = (pairs.select(F.col("id_hi").alias("domain"), F.col("id_lo").alias("related"), "shared")
+            .join(size, "domain")
+            .join(size.select(F.col("domain").alias("related"), F.col("users").alias("others")), "related")
+            .withColumn("similarity", F.col("shared") / (F.col("users") + F.col("others") - F.col("shared"))))
+    ways = both.select("shared", "similarity", F.inline(F.array(
+        F.struct(F.col("domain"), F.col("related")), F.struct(F.col("related").alias("domain"), F.col("domain").alias("related")))))
+    return top_k_per_group(ways, ["domain"], "similarity", ["related"], k).select("domain", "rank", "related", "shared", "similarity")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.relational import top_k
+from logweave.operators.relational import top_k, top_k_per_group
 from logweave.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_SIZE = 512
@@ -26,6 +26,12 @@ PAIRS_PER_TASK = 2_000_000
 MAX_PAIR_TASKS = 20_000
 
 
+def _pair_tasks(edges: DataFrame, total: int) -> int:
+    """Tasks for a join that emits ``total`` pairs."""
+    least = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
+
+
 def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """(id_hi, id_lo) once for every owner and unordered pair of ids in its set.
 
@@ -36,8 +42,7 @@ def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Da
     """
     deg = edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2)
     total = deg.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
-    spark = edges.sparkSession
-    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
+    n_parts = _pair_tasks(edges, total)
     nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
     e = edges.join(deg, "owner").select(
         "owner", "friend", nb.alias("_nb"),
@@ -65,7 +70,7 @@ def id_list_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("friend").alias("id")).agg(F.count(F.lit(1)).alias("lists"))
 
 
-def _stored(per_key: DataFrame) -> DataFrame:
+def stored(per_key: DataFrame) -> DataFrame:
     """A per-key result as a stored table.
 
     Joined straight from its aggregation, it would keep adaptive execution from
@@ -76,7 +81,7 @@ def _stored(per_key: DataFrame) -> DataFrame:
 
 
 def _edges_of_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    return edges.join(_stored(ids.select(F.col("id").alias("friend"))), "friend", "left_semi")
+    return edges.join(stored(ids.select(F.col("id").alias("friend"))), "friend", "left_semi")
 
 
 def top_mutual_friend_pairs(edges: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE,
@@ -179,7 +184,7 @@ def friend_graph_asymmetry(lists: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    m = _stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
+    m = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return (both.filter(F.col("v") > F.col("u")).join(m, "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
@@ -187,7 +192,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     oriented = (e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                 .filter(F.col("u") != F.col("v")).distinct())
-    m = _stored(oriented.groupBy("u").agg(F.min("v").alias("m")))
+    m = stored(oriented.groupBy("u").agg(F.min("v").alias("m")))
     linked = oriented.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return (linked.unionByName(m.select("u", F.col("m").alias("v")))
             .filter(F.col("u") != F.col("v")).distinct())
@@ -247,3 +252,74 @@ def approx_top_mutual_pairs(edges: DataFrame, fraction: float = 0.25, k: int = 1
     counts = pair_counts(sampled, block_size).withColumn(
         "mutual_est", F.col("mutual").cast("double") / F.lit(fraction))
     return top_k(counts, "mutual_est", ["id_hi", "id_lo"], k).select("id_hi", "id_lo", "mutual_est", "mutual")
+
+
+def _friends_of_friends(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(owner, friend) once for every friend of ``owner`` whose own set holds ``friend``.
+
+    A popular account links everyone who lists it with everyone on its list.  Both
+    sides are cut into blocks, and each pair of blocks is joined on its own.
+    """
+    def blocks(n: str):
+        return F.ceil(F.col(n) / F.lit(block_size)).cast("int")
+
+    listed = edges.groupBy(F.col("friend").alias("via")).agg(F.count(F.lit(1)).alias("_in"))
+    listing = edges.groupBy(F.col("owner").alias("via")).agg(F.count(F.lit(1)).alias("_out"))
+    via = stored(listed.join(listing, "via").select(
+        "via", blocks("_in").alias("n_in"), blocks("_out").alias("n_out"), (F.col("_in") * F.col("_out")).alias("paths")))
+    n_parts = _pair_tasks(edges, via.agg(F.sum("paths")).first()[0] or 0)
+
+    unit = ["via", "bi", "bj"]
+    first = edges.withColumnRenamed("friend", "via").join(via, "via").select(
+        "via", "owner", F.pmod(F.xxhash64("owner"), "n_in").cast("int").alias("bi"),
+        F.explode(F.sequence(F.lit(0), F.col("n_out") - 1)).alias("bj")).repartition(n_parts, *unit)
+    second = edges.withColumnRenamed("owner", "via").join(via, "via").select(
+        "via", "friend", F.pmod(F.xxhash64("friend"), "n_out").cast("int").alias("bj"),
+        F.explode(F.sequence(F.lit(0), F.col("n_in") - 1)).alias("bi")).repartition(n_parts, *unit)
+    return first.join(second, unit).select("owner", "friend")
+
+
+def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` people for every owner: friends of most of its friends, but not on its own list.
+
+    Known friends are counted along with the candidates and left out afterwards,
+    which saves a join of all candidates with all lists.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.filter(F.col("owner") != F.col("friend")).checkpoint()
+    found = _friends_of_friends(edges).filter(F.col("owner") != F.col("friend")).withColumn("known", F.lit(False))
+    counts = found.unionByName(edges.withColumn("known", F.lit(True))).groupBy(
+        F.col("owner").alias("user_id"), F.col("friend").alias("friend_id")).agg(
+        F.count(F.lit(1)).alias("mutual"), F.max("known").alias("known"))
+    return (top_k_per_group(counts.filter(~F.col("known")), ["user_id"], "mutual", ["friend_id"], k)
+            .select("user_id", "rank", "friend_id", "mutual"))
+
+
+def friend_influence(lists: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5,
+                     max_rounds: int = 200) -> DataFrame:
+    """PageRank of every id in the graph: listed by influential users, a user is influential.
+
+    Users without friends spread their influence over everyone.  Rounds end when no
+    influence changes by more than ``tolerance`` of itself.  Each round is stored, so
+    a lost executor costs at most that round, and only three numbers reach the driver.
+    """
+    ensure_checkpoint_dir(lists.sparkSession)
+    links = edges.filter(F.col("owner") != F.col("friend"))
+    degrees = stored(links.groupBy("owner").agg((F.lit(damping) / F.count(F.lit(1))).alias("weight")))
+    links = links.join(degrees, "owner").checkpoint()
+    nodes = lists.select("user_id").unionByName(edges.select(F.col("friend").alias("user_id"))).distinct().checkpoint()
+    n = nodes.count()
+    ranks = nodes.select("user_id", F.lit(1 / max(n, 1)).alias("influence"))
+    for _ in range(max_rounds if n else 0):
+        passed = links.join(ranks, links.owner == ranks.user_id).select(
+            F.col("friend").alias("user_id"), (F.col("influence") * F.col("weight")).alias("gained"), F.lit(0.0).alias("before"))
+        kept = ranks.select("user_id", F.lit(0.0).alias("gained"), F.col("influence").alias("before"))
+        gained = passed.unionByName(kept).groupBy("user_id").agg(F.sum("gained").alias("gained"), F.max("before").alias("before")).checkpoint()
+        spread = (1 - gained.agg(F.sum("gained")).first()[0]) / n
+        ranks = gained.select("user_id", (F.col("gained") + F.lit(spread)).alias("influence"), "before")
+        if ranks.agg(F.max(F.abs(F.col("influence") / F.col("before") - 1))).first()[0] <= tolerance:
+            break
+    else:
+        if n:
+            raise RuntimeError("friend influence did not converge")
+    return ranks.select("user_id", "influence")

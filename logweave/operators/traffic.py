@@ -15,12 +15,14 @@ partition.  Top-k results use ``orderBy().limit()`` (bounded per task).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.functions.time import hour_of_day
 from logweave.functions.url import site_domain
-from logweave.operators.relational import semi_join, top_k, top_k_per_group
+from logweave.operators.relational import filter_in, semi_join, top_k, top_k_per_group
 from logweave.sources.access_log import LINE_KEY, distinct_hits, file_day, parse_access_log
 
 
@@ -199,6 +201,18 @@ def visitor_page_breadth(log: DataFrame, prefix: str = "/id") -> DataFrame:
     )
 
 
+def watched_page_visits(log: DataFrame, pages: Iterable[str]) -> DataFrame:
+    """Per watched page and address: hits, those with an error status, and the first and last time.
+
+    A path counts only if it equals a listed one exactly; an empty list gives no rows.
+    """
+    hits = _valid(filter_in(log, "path", pages), "path", "ip", "status", "ts")
+    return hits.groupBy(F.col("path").alias("page"), "ip").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("status").between(400, 599)).alias("errors"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
 def daily_unique_visitors(log: DataFrame) -> DataFrame:
     """Per logged day: hits, distinct addresses, bytes served and 4xx/5xx errors."""
     return _valid(log, "ts", "ip", "bytes", "status").groupBy(F.to_date("ts").alias("day")).agg(

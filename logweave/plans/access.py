@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, access_log, distinct_hits, distinct_lines, file_day, parse_access_log, parsed_lines,
     positional_fields, regex_table,
 )
-from logweave.sources.tables import read_table
+from logweave.sources.tables import read_lines, read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +61,16 @@ def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_access_log(spark, data_dir)["rows"].select(*ACCESS_LOG_COLUMNS)
 
 
+def log_folder_ingest(spark: SparkSession, log_folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of plain-text access logs into the typed table, partitioned by file day.
+
+    Every line of the files gives a row, repeated and empty ones included.
+    """
+    log = parse_access_log(read_lines(spark, log_folder))
+    path = out_dir or job_path(spark, log_folder, "access_log", "from_text")
+    return save(log.withColumn("file_day", file_day("log_file")), path, partition_by=["file_day"]).select(*ACCESS_LOG_COLUMNS)
+
+
 def access_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered rows against distinct physical lines (duplicate delivery)."""
     return duplicate_audit(_lines(spark, data_dir))
@@ -207,6 +219,14 @@ def log_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.log_day_mismatch(_log(spark, data_dir))
 
 
+WATCHED_PAGES = ("/login", "/wp-login.php", "/.env", "/cgi-bin/panel.cgi")
+
+
+def watched_page_visits(spark: SparkSession, data_dir: str, pages: Iterable[str] = WATCHED_PAGES) -> DataFrame:
+    """Which clients asked for the pages of a watch list, how often, when, and with how many errors."""
+    return traffic.watched_page_visits(_log(spark, data_dir), pages)
+
+
 def approx_daily_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.approx_daily_unique_visitors(parse_access_log(_lines(spark, data_dir)))
 
@@ -260,3 +280,8 @@ def returning_visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return visitors.first_seen_visitors_by_day(_visitor_days(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors first seen on each day, how many come back so many days later."""
+    return visitors.visitor_retention(_visitor_days(spark, data_dir))

@@ -1,13 +1,15 @@
-"""Jobs that run user-supplied logic: a per-client fold and scripted word count."""
+"""Jobs that run user-supplied logic: row functions, a per-client fold and scripted word count."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators.custom import reduce_groups, script_command, script_transform
-from logweave.sources.access_log import access_log
+from logweave.operators.custom import flat_map_rows, map_rows, reduce_groups, script_command, script_transform
+from logweave.sources.access_log import access_log, distinct_hits, parsed_lines
 from logweave.sources.tables import read_table
 
 CLIENT_PROFILE_SCHEMA = ("ip string, hits long, bytes long, errors long, "
@@ -64,6 +66,33 @@ def custom_group_fold(spark: SparkSession, data_dir: str) -> DataFrame:
                          combine_handles_many_keys=True)
 
 
+def page_and_query(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per path: the page before the first ``?``, and the query after it."""
+    parts = rows["path"].str.split("?", n=1)
+    return pd.DataFrame({"page": parts.str[0], "query": parts.str[1]})
+
+
+def query_parameters(rows: pd.DataFrame) -> pd.DataFrame:
+    """Any number of rows per query: the names of its parameters."""
+    pieces = rows.assign(parameter=rows["query"].str.split("&")).explode("parameter", ignore_index=True).dropna(subset="parameter")
+    pieces["parameter"] = pieces["parameter"].str.split("=", n=1).str[0]
+    return pieces.loc[pieces["parameter"] != "", ["page", "parameter"]]
+
+
+def custom_row_functions(spark: SparkSession, data_dir: str,
+                         one: Callable[[pd.DataFrame], pd.DataFrame] = page_and_query, one_schema: str = "page string, query string",
+                         many: Callable[[pd.DataFrame], pd.DataFrame] = query_parameters,
+                         many_schema: str = "page string, parameter string") -> DataFrame:
+    """Run a user's two row functions over the paths of the log and count their distinct results.
+
+    ``one`` gives a row for each path, ``many`` any number of rows for each of those;
+    both take and return batches of rows.
+    """
+    log = parsed_lines(read_table(spark, data_dir, "access_lines")).filter(F.col("path").isNotNull())
+    results = flat_map_rows(map_rows(distinct_hits(log, "path"), one, one_schema), many, many_schema)
+    return results.groupBy(*results.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
 def scripted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count of the event lines by the bundled mapper and reducer scripts."""
     lines = read_table(spark, data_dir, "event_lines")

@@ -133,6 +133,10 @@ def approx_distinct_users_per_domain(spark: SparkSession, data_dir: str) -> Data
     return clickstream.approx_distinct_users_per_domain(parsed_events(spark, data_dir))
 
 
+def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clickstream.related_domains(parsed_events(spark, data_dir))
+
+
 # Incremental rollup, one arrival folder at a time --------------------------------------------
 
 def update_rollup_from_folder(spark: SparkSession, data_dir: str, folder: str, state_dir: str,

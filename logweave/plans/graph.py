@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import graph
 from logweave.session import job_path
-from logweave.sinks import write_result
+from logweave.sinks import save, write_result
 from logweave.sources.graph import friend_edges, parse_adjacency
 from logweave.sources.tables import read_table
 
@@ -81,3 +81,14 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_mutual_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.approx_top_mutual_pairs(friend_edges(_lists(spark, data_dir)))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of people each user may know, and return it."""
+    return save(graph.friend_suggestions(friend_edges(_lists(spark, data_dir))),
+                out_dir or job_path(spark, data_dir, "graph", "friend_suggestions"))
+
+
+def friend_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = _lists(spark, data_dir)
+    return graph.friend_influence(lists, friend_edges(lists))
