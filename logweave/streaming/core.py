@@ -1,34 +1,33 @@
 """Shared pieces of the streaming jobs: sources, runs and idempotent batch writes.
 
-Every streaming job follows one pattern:
+The jobs keep no state between batches but their output tables:
 
 1. read the raw table's files as a stream (new files are new input);
-2. keep exactness with Spark state where the input can repeat (a streaming
-   ``dropDuplicates`` on the physical-line key), with no watermark, so lines
-   that arrive late or twice are still recognised;
-3. in ``foreachBatch``, write what the batch contributes to an output table
-   under a ``batch_id`` partition, replacing that partition on a retry, so a
-   replayed batch never counts twice;
-4. read the output by merging its batch partitions (sum, max or latest).
-
-:func:`compact_batches` folds the batches up to a given id into a snapshot
-under ``_compacted/upto=N`` (a folder Spark's reader skips), so reads merge
-one snapshot and the newer batches instead of every batch; nothing is
-deleted, and a snapshot is only used once its write has succeeded.
+2. in ``foreachBatch``, store what the batch adds under its own ``batch_id``
+   partition, which a retry replaces, so a replayed batch never counts twice.
+   Where input can repeat, :func:`store_new_rows` compares the batch with the
+   stored rows of the days it touches, and with no others;
+3. results by day are computed again for those days and replace the earlier
+   ones (:func:`replace_days`), so the result table is right after every batch
+   for any reader;
+4. results without a day are merged when they are read (sum or latest), and
+   :func:`compact_batches` folds the batches up to a given id into a snapshot
+   under ``_compacted/upto=N`` (a folder Spark's reader skips); nothing is
+   deleted, and a snapshot is only used once its write has succeeded.
 
 Progress lives in the checkpoint folder; a stopped query restarted on the same
-checkpoint resumes from the last committed batch.  Large exact state is best
-kept in the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
+checkpoint resumes from the last committed batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweave.sinks import write_partitions
 from logweave.sources.tables import SCHEMAS
 
 
@@ -57,9 +56,39 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write a micro-batch's rows under ``batch_id``, replacing them on a retry."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*(partition_by or []), "batch_id").parquet(path))
+    write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*(partition_by or []), "batch_id"])
+
+
+def days_of(df: DataFrame, *days: Column | str) -> list[str | None]:
+    """The distinct days, as text, that the given date columns hold; ``None`` stands for rows without a day."""
+    texts = [(F.col(d) if isinstance(d, str) else d).cast("string") for d in days]
+    return [r[0] for r in df.select(F.explode(F.array(*texts))).distinct().collect()]
+
+
+def on_days(column: str, days: list[str | None]) -> Column:
+    """Rows of the given days; a partition filter where ``column`` is one."""
+    known = F.col(column).cast("string").isin([d for d in days if d is not None])
+    return known | F.col(column).isNull() if None in days else known
+
+
+def store_new_rows(batch: DataFrame, path: str, batch_id: int, key: list[str], day: str) -> list[str | None]:
+    """Store the rows of a batch that no earlier batch has brought; returns the days it touches.
+
+    Copies of a row are alike in every column, so they lie in the same day's partition.
+    """
+    days = days_of(batch, day)
+    earlier = read_batches(batch.sparkSession, path, batch.schema).filter(on_days(day, days) & (F.col("batch_id") < batch_id))
+    write_batch(batch.distinct().join(earlier.select(*key), key, "left_anti"), path, batch_id, [day])
+    return days
+
+
+def replace_days(result: DataFrame, path: str, days: list[str]) -> None:
+    """Put the result of ``days`` in place of what the table held for them, also where nothing is left."""
+    result = result.persist()
+    write_partitions(result, path, ["day"])
+    for day in set(days) - set(days_of(result, "day")):
+        result.limit(0).drop("day").write.mode("overwrite").parquet(f"{path}/day={day}")
+    result.unpersist()
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -114,6 +143,11 @@ def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> Da
     return snapshot.unionByName(newer)
 
 
+def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a result table that :func:`replace_days` keeps; before the first row it is empty."""
+    return spark.read.schema(schema).parquet(path) if _is_dir(spark, path) else spark.createDataFrame([], schema)
+
+
 def compact_batches(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
                     upto: int) -> str:
     """Write the merge of every batch up to ``upto`` as a snapshot beside the batches.

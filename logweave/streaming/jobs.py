@@ -2,13 +2,16 @@
 
 Each job has a ``run_*`` function that processes whatever input is available
 (``available_now=True``) or keeps running, an output reader ``read_*`` that
-merges the batch partitions into the current result, and a ``(spark,
-data_dir)`` function that does both with its output and checkpoint under the
-session's shared folder.  See :mod:`logweave.streaming.core` for the pattern.
+returns the current result, and a ``(spark, data_dir)`` function that does both
+with its output and checkpoint under the session's shared folder.  Results by
+day are plain tables that each batch brings up to date.  See
+:mod:`logweave.streaming.core` for the pattern.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from logweave.sources.access_log import (
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
 from logweave.sources.tables import SCHEMAS
 from logweave.streaming.core import (
-    compact_batches, read_batches, run_until_caught_up, stream_table, write_batch,
+    compact_batches, days_of, on_days, read_batches, read_days, replace_days, run_until_caught_up, store_new_rows, stream_table,
+    write_batch,
 )
 
 
@@ -28,13 +32,7 @@ def _out_dir(spark: SparkSession, name: str, data_dir: str) -> str:
     return job_path(spark, data_dir, "streams", name)
 
 
-def _unique_lines(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    """Access lines as a stream, each physical line once however often it arrives."""
-    return stream_table(spark, data_dir, "access_lines", max_files).dropDuplicates(LINE_KEY)
-
-
-def _valid_hits_stream(spark: SparkSession, data_dir: str, max_files: int | None) -> DataFrame:
-    return parse_access_log(_unique_lines(spark, data_dir, max_files)).filter("is_valid")
+INVALID_LINE = "log_file string, line_no bigint, line string"
 
 
 # Access-log ingest ------------------------------------------------------------------------
@@ -46,12 +44,13 @@ def run_access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch.withColumn("file_day", file_day("log_file")), table, batch_id, ["file_day"])
-        write_batch(batch.filter(~F.col("is_valid")).select("log_file", "line_no", "line"),
-                    quarantine, batch_id)
+        days = store_new_rows(batch, table, batch_id, LINE_KEY, "file_day")
+        added = batch.sparkSession.read.schema(f"{INVALID_LINE}, file_day date, batch_id bigint, is_valid boolean").parquet(table)
+        invalid = added.filter(on_days("file_day", days) & (F.col("batch_id") == batch_id) & ~F.col("is_valid"))
+        write_batch(invalid.select(*LINE_KEY, "line"), quarantine, batch_id)
         batch.unpersist()
 
-    parsed = parse_access_log(_unique_lines(spark, data_dir, max_files))
+    parsed = parse_access_log(stream_table(spark, data_dir, "access_lines", max_files)).withColumn("file_day", file_day("log_file"))
     run_until_caught_up(parsed, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
@@ -132,34 +131,30 @@ def cell_put_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cells(spark, out)
 
 
+ROLLUP = "domain string, hits bigint, day date"
+
+
 # Event rollups ----------------------------------------------------------------------------------
 
 def run_daily_domain_hits(spark: SparkSession, data_dir: str, out_dir: str, tz: str = "UTC",
-                          available_now: bool = True, max_files: int | None = None,
-                          compact_every: int | None = None) -> None:
-    """Add each batch's (day, domain) counts under its batch in the day-partitioned rollup."""
-    rollup = f"{out_dir}/rollup"
+                          available_now: bool = True, max_files: int | None = None) -> None:
+    """Keep the (day, domain) counts in ``rollup``, from the counts that each batch adds."""
+    added = f"{out_dir}/added"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = domain_events(batch, tz).groupBy("day", "domain").agg(F.count(F.lit(1)).alias("hits"))
-        write_batch(counts, rollup, batch_id, ["day"])
-        if _due(batch_id, compact_every):
-            compact_batches(spark, rollup, _sum_rollup, batch_id)
+        counts = domain_events(batch, tz).groupBy("day", "domain").agg(F.count(F.lit(1)).alias("hits")).persist()
+        write_batch(counts, added, batch_id, ["day"])
+        days = days_of(counts, "day")
+        stored = read_batches(batch.sparkSession, added, ROLLUP).filter(on_days("day", days) & (F.col("batch_id") <= batch_id))
+        replace_days(stored.groupBy("day", "domain").agg(F.sum("hits").alias("hits")), f"{out_dir}/rollup", days)
+        counts.unpersist()
 
     events = parse_user_events(stream_table(spark, data_dir, "event_lines", max_files))
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def _sum_rollup(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("day", "domain").agg(F.sum("hits").alias("hits"))
-
-
 def read_daily_domain_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _sum_rollup(read_batches(spark, f"{out_dir}/rollup", "domain string, hits bigint, day date"))
-
-
-def compact_daily_domain_hits(spark: SparkSession, out_dir: str, upto: int) -> str:
-    return compact_batches(spark, f"{out_dir}/rollup", _sum_rollup, upto)
+    return read_days(spark, f"{out_dir}/rollup", ROLLUP).select("day", "domain", "hits")
 
 
 def daily_domain_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,45 +198,44 @@ def url_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Access-log windows -------------------------------------------------------------------------------
 
-def _run_window_counts(spark: SparkSession, data_dir: str, out_dir: str, duration: str,
-                       available_now: bool, max_files: int | None,
-                       compact_every: int | None = None) -> None:
-    """Per (window, ip): hits and bytes of never-seen valid lines, under each batch."""
-    path = f"{out_dir}/window_ip"
+def _run_day_results(spark: SparkSession, data_dir: str, out_dir: str, summary: Callable[[DataFrame], DataFrame],
+                     available_now: bool, max_files: int | None) -> None:
+    """Keep ``summary`` of the valid hits in ``result``, by the day of their time.
+
+    A batch's hits are stored unless an earlier batch brought them; then the days
+    they fall in are summarised again, late hits and all.
+    """
+    hits = f"{out_dir}/hits"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.window("ts", duration).start.alias("window_start"), "ip")
-                  .agg(F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")))
-        write_batch(counts, path, batch_id)
-        if _due(batch_id, compact_every):
-            compact_batches(spark, path, _sum_window_counts, batch_id)
+        batch.persist()
+        days = store_new_rows(batch, hits, batch_id, LINE_KEY, "day")
+        stored = read_batches(batch.sparkSession, hits, batch.schema).filter(on_days("day", days) & (F.col("batch_id") <= batch_id))
+        replace_days(summary(stored), f"{out_dir}/result", days)
+        batch.unpersist()
 
-    run_until_caught_up(_valid_hits_stream(spark, data_dir, max_files), handle,
+    valid = parse_access_log(stream_table(spark, data_dir, "access_lines", max_files)).filter("is_valid")
+    run_until_caught_up(valid.select(*LINE_KEY, "ip", "ts", "bytes", F.col("ts").cast("date").alias("day")), handle,
                         f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def _sum_window_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start", "ip").agg(F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"))
-
-
-def _read_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _sum_window_counts(read_batches(spark, f"{out_dir}/window_ip",
-                                           "window_start timestamp_ntz, ip string, hits bigint, bytes bigint"))
+def _by_client(hits: DataFrame, duration: str) -> DataFrame:
+    """Hits and bytes of every client in every window; no window spans two days."""
+    return (hits.groupBy("day", F.window("ts", duration).start.alias("window_start"), "ip")
+            .agg(F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")))
 
 
-def compact_window_counts(spark: SparkSession, out_dir: str, upto: int) -> str:
-    """Compact the per-(window, ip) counts behind the hourly, window and alert readers."""
-    return compact_batches(spark, f"{out_dir}/window_ip", _sum_window_counts, upto)
+def hourly_hits(hits: DataFrame) -> DataFrame:
+    return hits.groupBy("day", F.window("ts", "1 hour").start.alias("window_start")).agg(F.count(F.lit(1)).alias("hits"))
 
 
 def run_hourly_hits(spark: SparkSession, data_dir: str, out_dir: str,
-                    available_now: bool = True, max_files: int | None = None,
-                    compact_every: int | None = None) -> None:
-    _run_window_counts(spark, data_dir, out_dir, "1 hour", available_now, max_files, compact_every)
+                    available_now: bool = True, max_files: int | None = None) -> None:
+    _run_day_results(spark, data_dir, out_dir, hourly_hits, available_now, max_files)
 
 
 def read_hourly_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_window_counts(spark, out_dir).groupBy("window_start").agg(F.sum("hits").alias("hits"))
+    return read_days(spark, f"{out_dir}/result", "window_start timestamp_ntz, hits bigint, day date").drop("day")
 
 
 def hourly_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,15 +244,19 @@ def hourly_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly_hits(spark, out)
 
 
+def traffic_windows(hits: DataFrame) -> DataFrame:
+    return _by_client(hits, "5 minutes").groupBy("day", "window_start").agg(
+        F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("visitors"))
+
+
 def run_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str,
-                        available_now: bool = True, max_files: int | None = None,
-                        compact_every: int | None = None) -> None:
-    _run_window_counts(spark, data_dir, out_dir, "5 minutes", available_now, max_files, compact_every)
+                        available_now: bool = True, max_files: int | None = None) -> None:
+    _run_day_results(spark, data_dir, out_dir, traffic_windows, available_now, max_files)
 
 
 def read_traffic_windows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read_window_counts(spark, out_dir).groupBy("window_start").agg(
-        F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("visitors"))
+    return read_days(spark, f"{out_dir}/result",
+                     "window_start timestamp_ntz, hits bigint, bytes bigint, visitors bigint, day date").drop("day")
 
 
 def traffic_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,47 +265,59 @@ def traffic_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_traffic_windows(spark, out)
 
 
-def read_heavy_client_alerts(spark: SparkSession, out_dir: str, min_share: float = 0.05,
-                             min_hits: int = 3) -> DataFrame:
+def heavy_clients(hits: DataFrame, min_share: float = 0.05, min_hits: int = 3) -> DataFrame:
     """Clients above ``min_share`` of an hour's hits (and at least ``min_hits``)."""
-    per_ip = _read_window_counts(spark, out_dir)
-    totals = per_ip.groupBy("window_start").agg(F.sum("hits").alias("_total"))
-    return (per_ip.join(totals, "window_start")
-            .withColumn("share", F.col("hits") / F.col("_total"))
+    hour = ["day", "window_start"]
+    totals = hourly_hits(hits).select(*hour, F.col("hits").alias("all_hits"))
+    return (_by_client(hits, "1 hour").join(totals, hour).withColumn("share", F.col("hits") / F.col("all_hits"))
             .filter((F.col("share") > min_share) & (F.col("hits") >= min_hits))
-            .select("window_start", "ip", "hits", "share"))
+            .select("day", "window_start", "ip", "hits", "share"))
+
+
+def run_heavy_client_alerts(spark: SparkSession, data_dir: str, out_dir: str,
+                            available_now: bool = True, max_files: int | None = None) -> None:
+    """Write alerts batch by batch; one that later hits of its hour refute is taken back."""
+    _run_day_results(spark, data_dir, out_dir, heavy_clients, available_now, max_files)
+
+
+def read_heavy_client_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_days(spark, f"{out_dir}/result",
+                     "window_start timestamp_ntz, ip string, hits bigint, share double, day date").drop("day")
 
 
 def heavy_client_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly per-client counts maintained by the stream; alerts saved as a table."""
     out = _out_dir(spark, "heavy_clients", data_dir)
-    run_hourly_hits(spark, data_dir, out)
-    alerts = f"{out}/alerts"
-    read_heavy_client_alerts(spark, out).write.mode("overwrite").parquet(alerts)
-    return spark.read.parquet(alerts)
+    run_heavy_client_alerts(spark, data_dir, out)
+    return read_heavy_client_alerts(spark, out)
 
 
 # Visitor days -------------------------------------------------------------------------------------------
 
-def run_visitor_days(spark: SparkSession, data_dir: str, out_dir: str,
-                     available_now: bool = True, max_files: int | None = None) -> None:
-    """Record each (ip, day) pair the first time any line shows it."""
+def run_new_visitors_by_day(spark: SparkSession, data_dir: str, out_dir: str,
+                            available_now: bool = True, max_files: int | None = None) -> None:
+    """Keep each day's visitors and new visitors in ``result``; late lines also change the day after theirs."""
     path = f"{out_dir}/visitor_days"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        batch = batch.distinct().persist()
+        seen = store_new_rows(batch, path, batch_id, ["ip", "day"], "day")
+        before, after = F.date_sub("day", 1), F.date_add("day", 1)
+        changed, needed = days_of(batch, "day", after), days_of(batch, before, "day", after)
+        stored = read_batches(batch.sparkSession, path, batch.schema).filter(on_days("day", needed) & (F.col("batch_id") <= batch_id))
+        result = visitors.new_visitors_by_day(stored.select("ip", "day")).filter(on_days("day", changed))
+        replace_days(result, f"{out_dir}/result", seen)
+        batch.unpersist()
 
     lines = stream_table(spark, data_dir, "access_lines", max_files)
-    pairs = visitors.visitor_days_from_stream(visitors.host_and_date(lines)).dropDuplicates(["ip", "day"])
+    pairs = visitors.visitor_days_from_stream(visitors.host_and_date(lines))
     run_until_caught_up(pairs, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
 def read_new_visitors_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    vd = read_batches(spark, f"{out_dir}/visitor_days", "ip string, day date").select("ip", "day")
-    return visitors.new_visitors_by_day(vd)
+    return read_days(spark, f"{out_dir}/result", "visitors bigint, new_visitors bigint, day date").select("day", "visitors", "new_visitors")
 
 
 def new_visitors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _out_dir(spark, "new_visitors", data_dir)
-    run_visitor_days(spark, data_dir, out)
+    run_new_visitors_by_day(spark, data_dir, out)
     return read_new_visitors_by_day(spark, out)

@@ -66,7 +66,7 @@ def test_visitor_stream_matches_batch(spark, scratch):
 
     data, out = f"{scratch}/in", f"{scratch}/nv"
     _arrive(spark, data, "access_lines", [ACCESS[3:], ACCESS[:3]], SCHEMA)
-    jobs.run_visitor_days(spark, data, out, max_files=1)
+    jobs.run_new_visitors_by_day(spark, data, out, max_files=1)
     want = visitors.new_visitors_by_day(visitors.visitor_days_from_lines(spark.createDataFrame(ACCESS, SCHEMA)))
     assert _rows(jobs.read_new_visitors_by_day(spark, out)) == _rows(want)
 
@@ -107,36 +107,64 @@ def test_cell_stream_out_of_order(spark, scratch):
 
 
 def test_compaction_keeps_results(spark, scratch):
-    data = f"{scratch}/in"
+    data, out = f"{scratch}/in", f"{scratch}/urls"
     _arrive(spark, data, "event_lines", [EVENTS[:1], EVENTS[1:2]], EV_SCHEMA)
-    out = f"{scratch}/rollup"
-    jobs.run_daily_domain_hits(spark, data, out, max_files=1)
-    before = _rows(jobs.read_daily_domain_hits(spark, out))
-    last = spark.read.parquet(f"{out}/rollup").agg({"batch_id": "max"}).first()[0]
-    jobs.compact_daily_domain_hits(spark, out, last)
-    assert _rows(jobs.read_daily_domain_hits(spark, out)) == before
+    jobs.run_url_hits(spark, data, out, max_files=1)
+    before = _rows(jobs.read_url_hits(spark, out))
+    last = spark.read.parquet(f"{out}/counts").agg({"batch_id": "max"}).first()[0]
+    jobs.compact_url_hits(spark, out, last)
+    assert _rows(jobs.read_url_hits(spark, out)) == before
     _arrive(spark, data, "event_lines", [EVENTS[2:]], EV_SCHEMA)
-    jobs.run_daily_domain_hits(spark, data, out, max_files=1)
+    jobs.run_url_hits(spark, data, out, max_files=1)
     batch_events = parse_user_events(spark.createDataFrame(EVENTS, EV_SCHEMA))
-    assert _rows(jobs.read_daily_domain_hits(spark, out)) == _rows(clickstream.daily_domain_hits(batch_events))
-    urls = f"{scratch}/urls"
-    jobs.run_url_hits(spark, data, urls, max_files=1)
-    jobs.compact_url_hits(spark, urls, 0)
-    assert _rows(jobs.read_url_hits(spark, urls)) == _rows(clickstream.url_hits(batch_events))
+    assert _rows(jobs.read_url_hits(spark, out)) == _rows(clickstream.url_hits(batch_events))
 
 
 def test_scheduled_compaction(spark, scratch):
     data = f"{scratch}/in"
-    _arrive(spark, data, "access_lines", [ACCESS[:1], ACCESS[1:3], ACCESS[3:], ACCESS[:2]], SCHEMA)
-    out = f"{scratch}/hourly"
-    jobs.run_hourly_hits(spark, data, out, max_files=1, compact_every=2)
-    assert os.path.isdir(f"{out}/window_ip/_compacted/upto=1")
-    assert os.path.isdir(f"{out}/window_ip/_compacted/upto=3")
-    batch = traffic.hits_by_hour(access_log(spark.createDataFrame(ACCESS, SCHEMA)))
-    assert sum(r.hits for r in jobs.read_hourly_hits(spark, out).collect()) == sum(r.hits for r in batch.collect())
+    out = f"{scratch}/urls"
+    _arrive(spark, data, "event_lines", [[e] for e in EVENTS], EV_SCHEMA)
+    jobs.run_url_hits(spark, data, out, max_files=1, compact_every=2)
+    assert os.path.isdir(f"{out}/counts/_compacted/upto=1")
+    assert os.path.isdir(f"{out}/counts/_compacted/upto=3")
+    batch = clickstream.url_hits(parse_user_events(spark.createDataFrame(EVENTS, EV_SCHEMA)))
+    assert _rows(jobs.read_url_hits(spark, out)) == _rows(batch)
     cells_out = f"{scratch}/cells"
     schema = "row_key string, family string, qualifier string, value string, version bigint"
     puts = [("r", "colfam", "val", str(v), v) for v in (5, 3, 9, 1)]
     _arrive(spark, data, "cell_puts", [[p] for p in puts], schema)
     jobs.run_cell_merge(spark, data, cells_out, max_files=1, compact_every=2)
     assert [(r.value, r.version) for r in jobs.read_cells(spark, cells_out).collect()] == [("9", 9)]
+
+
+def test_stored_day_results_are_right_for_any_reader(spark, scratch):
+    """Late and repeated lines and a restart leave plain tables that equal the batch results."""
+    from logweave.operators import visitors
+
+    data = f"{scratch}/in"
+    runs = {"hourly": jobs.run_hourly_hits, "windows": jobs.run_traffic_windows, "visitors": jobs.run_new_visitors_by_day}
+    for arrival in ([ACCESS[4:], ACCESS[:2]], [ACCESS[1:4], ACCESS]):  # the second pair comes after a stop
+        _arrive(spark, data, "access_lines", arrival, SCHEMA)
+        for name, run in runs.items():
+            run(spark, data, f"{scratch}/{name}", max_files=1)
+    stored = {name: spark.read.parquet(f"{scratch}/{name}/result") for name in runs}
+    log = access_log(spark.createDataFrame(ACCESS, SCHEMA)).filter("is_valid").selectExpr("*", "date(ts) day")
+    assert _rows(stored["hourly"]) == _rows(jobs.hourly_hits(log).select("window_start", "hits", "day"))
+    assert _rows(stored["windows"]) == _rows(jobs.traffic_windows(log).select("window_start", "hits", "bytes", "visitors", "day"))
+    want = visitors.new_visitors_by_day(visitors.visitor_days_from_lines(spark.createDataFrame(ACCESS, SCHEMA)))
+    assert _rows(stored["visitors"].select("day", "visitors", "new_visitors")) == _rows(want)
+
+
+def test_alert_is_taken_back_when_its_hour_fills_up(spark, scratch):
+    def hits(ip, first, n):  # made-up log lines
+        line = '{} - - [03/Nov/2025:10:{:02}:{:02} +0400] "GET / HTTP/1.1" 200 1 "-" "a"'
+        return [("access.log.2025-11-03", first + i, line.format(ip, i // 60, i % 60)) for i in range(n)]
+
+    data, out = f"{scratch}/in", f"{scratch}/alerts"
+    _arrive(spark, data, "access_lines", [hits("10.0.0.1", 0, 3)], SCHEMA)
+    jobs.run_heavy_client_alerts(spark, data, out)
+    assert [(r.ip, r.hits, r.share) for r in spark.read.parquet(f"{out}/result").collect()] == [("10.0.0.1", 3, 1.0)]
+    crowd = [row for i in range(40) for row in hits(f"10.0.1.{i}", 100 + 2 * i, 2)]
+    _arrive(spark, data, "access_lines", [crowd], SCHEMA)
+    jobs.run_heavy_client_alerts(spark, data, out)
+    assert spark.read.parquet(f"{out}/result").count() == 0
