@@ -154,25 +154,18 @@ def top_pages_of_top_visitors_bucket(spark: SparkSession, data_dir: str) -> Data
 # Reports on valid lines -------------------------------------------------------------------
 
 def hits_by_hour_for_file_day(spark: SparkSession, data_dir: str, day: str = "2025-11-10") -> DataFrame:
-    """Hourly hits of one rotation day's files; the file filter runs before parsing."""
-    lines = _lines(spark, data_dir).filter(F.col("log_file").endswith(f"access.log.{day}"))
-    return traffic.hits_by_hour(parsed_lines(lines))
+    """Hourly hits of one rotation day, from that day's part of the typed table."""
+    out_dir = job_path(spark, data_dir, "access_log", "hits_by_hour_for_file_day")
+    return hits_by_hour_from_table(spark, ingest_access_log(spark, data_dir, out_dir)["table"], day)
 
 
-def read_typed_log(spark: SparkSession, table: str) -> DataFrame:
-    """The stored typed table written by :func:`ingest_access_log` (partitioned by ``file_day``)."""
-    return spark.read.parquet(table)
+def hits_by_hour_from_table(spark: SparkSession, table: str, day: str) -> DataFrame:
+    """Hourly hits of one rotation day in the table that :func:`ingest_access_log` has stored.
 
-
-def hits_by_hour_for_file_day_from_table(spark: SparkSession, table: str,
-                                         day: str = "2025-11-10") -> DataFrame:
-    """Hourly hits of one rotation day read from the stored typed table.
-
-    ``file_day`` is the table's partition column, so only that day's files
-    are opened.
+    ``file_day`` is the table's partition column, so only that day's files are opened.
     """
-    log = read_typed_log(spark, table).filter(F.col("file_day") == F.lit(day).cast("date"))
-    return traffic.hits_by_hour(log)
+    log = spark.read.schema(f"{TYPED_HITS}, file_day date").parquet(table)
+    return traffic.hits_by_hour_for_file_day(log.filter(F.col("file_day") == F.lit(day).cast("date")), day)
 
 
 def id_page_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +212,9 @@ def log_day_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.log_day_mismatch(_log(spark, data_dir))
 
 
+# Columns of the typed table that hits by hour need.
+TYPED_HITS = "log_file string, line_no bigint, ts timestamp_ntz, is_valid boolean"
+
 WATCHED_PAGES = ("/login", "/wp-login.php", "/.env", "/cgi-bin/panel.cgi")
 
 

@@ -16,18 +16,6 @@ CLIENT_PROFILE_SCHEMA = ("ip string, hits long, bytes long, errors long, "
                          "first_ts timestamp_ntz, last_ts timestamp_ntz")
 
 
-def fold_client_rows(pdf: pd.DataFrame) -> pd.DataFrame:
-    """A user fold over one client's parsed rows: hits, bytes, errors, time span."""
-    return pd.DataFrame({
-        "ip": [pdf["ip"].iloc[0]],
-        "hits": [int(len(pdf))],
-        "bytes": [int(pdf["bytes"].fillna(0).sum())],
-        "errors": [int(((pdf["status"] >= 400) & (pdf["status"] <= 599)).sum())],
-        "first_ts": [pdf["ts"].min()],
-        "last_ts": [pdf["ts"].max()],
-    })
-
-
 def fold_many_clients(pdf: pd.DataFrame) -> pd.DataFrame:
     """The same fold over a batch holding many clients: one partial profile per client."""
     rows = pdf.assign(bytes=pdf["bytes"].fillna(0), error=pdf["status"].between(400, 599))
@@ -45,18 +33,6 @@ def combine_many_clients(pdf: pd.DataFrame) -> pd.DataFrame:
     return out.astype({"hits": "int64", "bytes": "int64", "errors": "int64"})
 
 
-def combine_client_profiles(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Merge partial client profiles into one."""
-    return pd.DataFrame({
-        "ip": [pdf["ip"].iloc[0]],
-        "hits": [int(pdf["hits"].sum())],
-        "bytes": [int(pdf["bytes"].sum())],
-        "errors": [int(pdf["errors"].sum())],
-        "first_ts": [pdf["first_ts"].min()],
-        "last_ts": [pdf["last_ts"].max()],
-    })
-
-
 def custom_group_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold every client's valid log rows with a user function (salted pre-fold)."""
     log = access_log(read_table(spark, data_dir, "access_lines")).filter("is_valid")

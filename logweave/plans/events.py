@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import clickstream
 from logweave.operators.audit import duplicate_audit
+from logweave.operators.relational import days_of, on_days
 from logweave.operators.text import word_count
 from logweave.session import job_path
 from logweave.sinks import save, write_delimited, write_partitions, write_result, write_sorted_text
@@ -143,26 +144,25 @@ def update_rollup_from_folder(spark: SparkSession, data_dir: str, folder: str, s
                               tz: str = "UTC") -> None:
     """Merge one arrival folder's counts into the rollup; rerunning a folder changes nothing.
 
-    Each folder's contribution is stored under its own partition of a
-    contributions table (replaced, never added to, on a rerun), and the folder
-    is recorded as processed.  The rollup partitions for the days the folder
-    touched are then recomputed from all contributions to those days and
-    replaced, so late events update earlier days.
+    Each folder's contribution is stored by day and folder in a contributions
+    table (replaced, never added to, on a rerun), and the folder is recorded as
+    processed.  The rollup partitions for the days the folder touched are then
+    recomputed from the contributions to those days, the only ones that are read,
+    and replaced, so late events update earlier days.
     """
     # The prefix test reaches the Parquet scan; the folder test keeps it exact.
     lines = read_table(spark, data_dir, "event_lines").filter(
         F.col("event_file").startswith(folder + "/") & (arrival_folder("event_file") == folder))
     events = parse_user_events(lines)
-    contrib = (clickstream.daily_domain_hits(events, tz)
-               .withColumn("folder", F.lit(folder)))
     contrib_path = f"{state_dir}/contributions"
-    write_partitions(contrib, contrib_path, ["folder"])
+    contrib = clickstream.daily_domain_hits(events, tz).withColumn("folder", F.lit(folder)).persist()
+    write_partitions(contrib, contrib_path, ["day", "folder"])
+    touched = on_days("day", days_of(contrib, "day"))
+    contrib.unpersist()
     processed = spark.createDataFrame([(folder,)], "folder string")
     write_partitions(processed.withColumn("f", F.col("folder")), f"{state_dir}/processed", ["f"])
-    all_contrib = spark.read.schema("day date, domain string, hits bigint, folder string").parquet(contrib_path)
-    touched = all_contrib.filter(F.col("folder") == folder).select("day").distinct()
-    merged = (all_contrib.join(touched, "day", "left_semi").groupBy("day", "domain")
-              .agg(F.sum("hits").alias("hits")))
+    all_contrib = spark.read.schema("domain string, hits bigint, day date, folder string").parquet(contrib_path)
+    merged = all_contrib.filter(touched).groupBy("day", "domain").agg(F.sum("hits").alias("hits"))
     write_partitions(merged.select("domain", "hits", "day"), f"{state_dir}/rollup", ["day"])
 
 
@@ -178,8 +178,8 @@ def daily_domain_hits_incremental(spark: SparkSession, data_dir: str) -> DataFra
     write_result(spark.createDataFrame([], "day date, domain string, hits bigint")
                  .select("domain", "hits", "day"), f"{state_dir}/rollup", partition_by=["day"])
     write_result(spark.createDataFrame([], "folder string, day date, domain string, hits bigint")
-                 .select("day", "domain", "hits", "folder"), f"{state_dir}/contributions",
-                 partition_by=["folder"])
+                 .select("domain", "hits", "day", "folder"), f"{state_dir}/contributions",
+                 partition_by=["day", "folder"])
     for folder in folders + folders[-1:]:
         update_rollup_from_folder(spark, data_dir, folder, state_dir)
     return read_rollup(spark, f"{state_dir}/rollup")

@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweave.operators.relational import days_of, on_days
 from logweave.sinks import write_partitions
 from logweave.sources.tables import SCHEMAS
 
@@ -59,18 +60,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*(partition_by or []), "batch_id"])
 
 
-def days_of(df: DataFrame, *days: Column | str) -> list[str | None]:
-    """The distinct days, as text, that the given date columns hold; ``None`` stands for rows without a day."""
-    texts = [(F.col(d) if isinstance(d, str) else d).cast("string") for d in days]
-    return [r[0] for r in df.select(F.explode(F.array(*texts))).distinct().collect()]
-
-
-def on_days(column: str, days: list[str | None]) -> Column:
-    """Rows of the given days; a partition filter where ``column`` is one."""
-    known = F.col(column).cast("string").isin([d for d in days if d is not None])
-    return known | F.col(column).isNull() if None in days else known
-
-
 def store_new_rows(batch: DataFrame, path: str, batch_id: int, key: list[str], day: str) -> list[str | None]:
     """Store the rows of a batch that no earlier batch has brought; returns the days it touches.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import keyed, visitors
+from logweave.operators.relational import days_of, on_days
 from logweave.session import job_path
 from logweave.sources.access_log import (
     ACCESS_LOG_COLUMNS, LINE_KEY, file_day, parse_access_log,
@@ -23,7 +24,7 @@ from logweave.sources.access_log import (
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
 from logweave.sources.tables import SCHEMAS
 from logweave.streaming.core import (
-    compact_batches, days_of, on_days, read_batches, read_days, replace_days, run_until_caught_up, store_new_rows, stream_table,
+    compact_batches, read_batches, read_days, replace_days, run_until_caught_up, store_new_rows, stream_table,
     write_batch,
 )
 

@@ -123,7 +123,7 @@ def test_incremental_rollup_reruns_change_nothing(spark, scratch):
     write_result(spark.createDataFrame([], "domain string, hits bigint, day date"), f"{state}/rollup",
                  partition_by=["day"])
     write_result(spark.createDataFrame([], "day date, domain string, hits bigint, folder string"),
-                 f"{state}/contributions", partition_by=["folder"])
+                 f"{state}/contributions", partition_by=["day", "folder"])
     for folder in ["user_events/20141015", "user_events/20141016", "user_events/20141016"]:
         event_jobs.update_rollup_from_folder(spark, data, folder, state)
     got = sorted(tuple(r) for r in event_jobs.read_rollup(spark, f"{state}/rollup").collect())

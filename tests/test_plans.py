@@ -61,8 +61,8 @@ def test_top_per_day_limits_before_shuffle(spark, sf):
 
 def test_single_day_report_reads_one_partition(spark, sf):
     table = access.ingest_access_log(spark, sf)["table"]
-    df = access.hits_by_hour_for_file_day_from_table(spark, table, "2025-11-10")
+    df = access.hits_by_hour_from_table(spark, table, "2025-11-10")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_day" in plan
-    raw = access.hits_by_hour_for_file_day(spark, sf, "2025-11-10")
+    raw = traffic.hits_by_hour_for_file_day(access_log(read_table(spark, sf, "access_lines")), "2025-11-10")
     assert sorted(df.collect()) == sorted(raw.collect())
