@@ -7,7 +7,7 @@ import glob
 import pytest
 
 from logweave.operators import keyed
-from logweave.plans import access, cells, events
+from logweave.plans import access, cells, custom, events, graph
 from logweave.sinks import save
 from logweave.sources.tables import SCHEMAS
 from logweave.streaming import jobs as streams
@@ -17,6 +17,8 @@ EMPTY_JOBS = [
     events.daily_domain_hits, events.domain_share, events.domain_share_open_end, events.domain_share_by_day,
     events.domain_share_requests, events.daily_domain_hits_incremental, cells.cell_upsert_merge, cells.cell_row_lookup,
     streams.access_log_stream_ingest, streams.user_event_stream_ingest, streams.daily_domain_hits_stream, streams.hourly_hits_stream,
+    streams.heavy_client_alerts_stream, streams.new_visitors_stream, access.watched_page_visits, access.visitor_retention,
+    events.related_domains, graph.friend_suggestions, graph.friend_influence_rank, custom.custom_row_functions,
 ]
 
 
