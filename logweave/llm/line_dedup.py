@@ -4,9 +4,10 @@ The corpus is seen as sequences of line ids, one for each document, and every li
 suffix.  Prefix doubling names the first 1, 2, 4, ... lines of every suffix from the names of
 their halves; equal names stand for equal runs, and any other length is named by two overlapping
 powers of two.  A suffix never reaches into another document, so the doubling runs where the text
-is read.  One exchange by name then gathers suffixes with a common prefix of a set weight: the
-longest-common-prefix intervals.  In each interval the earliest run stays and later ones are
-deleted; together these runs cover every maximal repeated run.
+is read.  Two kinds of runs are named: the shortest of a set weight that starts at each line, and
+the shortest that ends at each line.  One exchange by name then gathers equal runs; the earliest
+stays and later ones are deleted.  Every line of a longer repeated run lies in one of these runs
+within it, so together they cover every maximal repeated run to its end.
 """
 
 from __future__ import annotations
@@ -33,23 +34,33 @@ def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, before + np.arange(len(offsets))
 
 
-def run_names(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A name for the run of ``lengths[i]`` ids from each i on, equal for equal runs; 0 where the length is 0."""
-    out, names, size = np.zeros(len(ids), np.uint64), ids, 1
+def run_names(ids: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A name for each run of ``lengths[i]`` ids from ``firsts[i]`` on, equal for equal runs."""
+    out, names, size = np.zeros(len(firsts), np.uint64), ids, 1
     while size <= lengths.max(initial=0):
         here = np.flatnonzero((lengths >= size) & (lengths < 2 * size))
-        out[here] = mix(mix(names[here] + lengths[here].astype(np.uint64)) + names[here + lengths[here] - size])
+        first, length = firsts[here], lengths[here]
+        out[here] = mix(mix(names[first] + length.astype(np.uint64)) + names[first + length - size])
         second = np.zeros_like(names)
         second[:-size] = names[size:]
         names, size = mix(mix(names) + second), 2 * size
     return out
 
 
-def shortest_runs(words: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
-    """For each line, how many lines from it on hold ``min_words`` words; 0 if its text ends before."""
-    total = np.concatenate([[0], np.cumsum(words)])
+def shortest_runs(words: np.ndarray, at: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First lines and lengths of the shortest runs of ``min_words`` words within a text.
+
+    There is one from each line on, and one up to each line with a word at which none of those ends.
+    """
+    total, lines = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
     ends = np.searchsorted(total, total[:-1] + min_words)
-    return np.where(ends <= np.repeat(at[1:], np.diff(at)), ends - np.arange(len(words)), 0)
+    whole = ends <= np.repeat(at[1:], np.diff(at))
+    firsts, ends = lines[whole], ends[whole]
+    ended = np.zeros(len(words) + 1, bool)
+    ended[ends] = True
+    starts = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    more = (words > 0) & ~ended[1:] & (starts >= np.repeat(at[:-1], np.diff(at)))
+    return np.concatenate([firsts, starts[more]]), np.concatenate([ends - firsts, (lines + 1 - starts)[more]])
 
 
 def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -66,13 +77,12 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
                 data, offsets = text_bytes(part.column("t"))
                 starts, ends, at = line_spans(data, offsets)
                 begins, _, _ = word_spans(data, offsets)
-                lengths = shortest_runs(np.searchsorted(begins, ends) - np.searchsorted(begins, starts), at, min_words)
-                names = run_names(Spans(data).hash(starts, ends), lengths)
-                own = np.flatnonzero(lengths)
-                doc = np.searchsorted(at, own, "right") - 1
+                firsts, lengths = shortest_runs(np.searchsorted(begins, ends) - np.searchsorted(begins, starts), at, min_words)
+                names = run_names(Spans(data).hash(starts, ends), firsts, lengths)
+                doc = np.searchsorted(at, firsts, "right") - 1
                 rows = pa.array(doc)
-                yield pa.RecordBatch.from_arrays([part.column("k").take(rows), part.column("print").take(rows), pa.array(own - at[doc]),
-                                                  pa.array(lengths[own]), pa.array(names[own].view(np.int64))], ["k", "print", "line", "lines", "name"])
+                yield pa.RecordBatch.from_arrays([part.column("k").take(rows), part.column("print").take(rows), pa.array(firsts - at[doc]),
+                                                  pa.array(lengths), pa.array(names.view(np.int64))], ["k", "print", "line", "lines", "name"])
 
     rows = docs.select(F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("print"), F.col(text).alias("t")).where("k IS NOT NULL AND t IS NOT NULL")
     found = rows.mapInArrow(runs, "k long, print long, line long, lines long, name long").checkpoint()

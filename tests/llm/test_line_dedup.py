@@ -27,6 +27,7 @@ def test_equals_brute_force(spark):
     rng = random.Random(5)
     lines = ["", "a", "b c", "d e f", "g h i j", "k", "k l"]
     rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randint(1, 12)))) for i in range(60)]
+    rows += [(60 + i, "\n".join([*rng.choices(lines, k=2), *rows[i][1].split("\n")[:rng.randint(1, 12)]])) for i in range(60)]
     docs = spark.createDataFrame([(i, t, "own", "own") for i, t in rows], "doc_id long, text string, k string, runs string")
     for min_words in (1, 6, 12):
         got = without_repeated_runs(docs, min_words=min_words)
@@ -34,6 +35,14 @@ def test_equals_brute_force(spark):
         assert {r["doc_id"]: r["text"] for r in got.collect()} == brute(rows, min_words)
 
 
+def test_light_lines_at_the_end_of_a_copy_go_too(spark):
+    heavy, light = " ".join(f"w{i}" for i in range(30)), "five words at the end"
+    copy = f"{heavy}\n{light}\n{light} again"
+    rows = [(1, copy), (2, copy), (3, f"own\n{copy}\nown"), (4, light)]
+    got = without_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["text"], r["removed"]) for r in got} == {1: (copy, 0), 2: ("", 3), 3: ("own\nown", 3), 4: (light, 0)}
+
+
 def test_odd_rows(spark):
     run = "one two three\nfour five six"
     rows = [(1, run), (1, run), (2, None), (3, ""), (None, run), (4, run + "\nown"), (5, run.replace("\n", " "))]
