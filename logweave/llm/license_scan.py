@@ -1,7 +1,7 @@
 """Licence notices in texts, by ordered signature rules.
 
 Each licence has a row with its name, identifier and address; each row gives one rule for every
-way to refer to a licence.  A rule runs only on texts that hold its keyword and a word of licensing.
+way to refer to a licence.  A rule runs only on texts that hold what each of its matches must contain.
 Where detections overlap, the rule of higher priority wins, then the longer detection.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,12 @@ from logweave.llm.columns import LOWER, hash_text, slices, text_bytes, word_hash
 #: Phrases counted by their words, with the licence family each stands for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, keyword, pattern of the name, pattern of the identifier, pattern of the address.
+#: Label, a part of every match of the name, pattern of the name, pattern of the identifier, pattern of the address.
 LICENSES = [
     ("mit", "mit", r"mit", r"mit", r"opensource\.org/licenses?/mit"),
     ("mit-0", "mit", r"mit no attribution", r"mit-0", r"github\.com/aws/mit-0"),
     ("apache", "apache", r"apache(?: software)?", r"apache-\d\.\d", r"apache\.org/licenses"),
-    ("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public", r"lgpl-\d(?:\.\d)?(?:-only|-or-later)?", r"gnu\.org/licenses/lgpl"),
+    ("lgpl", "general", r"(?:gnu )?(?:lesser|library) general public", r"lgpl-\d(?:\.\d)?(?:-only|-or-later)?", r"gnu\.org/licenses/lgpl"),
     ("agpl", "affero", r"(?:gnu )?affero general public", r"agpl-\d(?:\.\d)?(?:-only|-or-later)?", r"gnu\.org/licenses/agpl"),
     ("gpl", "general", r"(?:gnu )?general public", r"gpl-\d(?:\.\d)?(?:-only|-or-later)?", r"gnu\.org/licenses/(?:gpl|old-licenses/gpl)"),
     ("gfdl", "documentation", r"(?:gnu )?free documentation", r"gfdl-\d\.\d", r"gnu\.org/licenses/fdl"),
@@ -47,7 +48,7 @@ LICENSES = [
     ("boost", "boost", r"boost software", r"bsl-1\.0", r"boost\.org/license"),
     ("artistic", "artistic", r"(?:clarified )?artistic", r"artistic-\d\.\d", r"perlfoundation\.org/artistic"),
     ("unlicense", "unlicense", r"(?:the )?unlicense", r"unlicense", r"unlicense\.org"),
-    ("wtfpl", "wtfpl", r"do what the fuck you want to public", r"wtfpl", r"wtfpl\.net"),
+    ("wtfpl", "want", r"do what the fuck you want to public", r"wtfpl", r"wtfpl\.net"),
     ("python", "python", r"python software foundation", r"(?:psf|python)-2\.0", r"python\.org/\S*license"),
     ("php", "php", r"php", r"php-3\.01?", r"php\.net/license"),
     ("ruby", "ruby", r"ruby", r"ruby", r"ruby-lang\.org/\S*license"),
@@ -63,43 +64,48 @@ LICENSES = [
     ("odbl", "database", r"open (?:data commons open )?database", r"odbl-1\.0", r"opendatacommons\.org/licenses/odbl"),
     ("odc-by", "attribution", r"open data commons attribution", r"odc-by-1\.0", r"opendatacommons\.org/licenses/by"),
     ("cc0", "cc0", r"cc0(?: 1\.0)?(?: universal)?", r"cc0-1\.0", r"creativecommons\.org/publicdomain/zero"),
-    ("cc-by-nc-nd", "nd", r"cc[- ]by-nc-nd", r"cc-by-nc-nd-\d\.\d", r"creativecommons\.org/licenses/by-nc-nd"),
-    ("cc-by-nc-sa", "sa", r"cc[- ]by-nc-sa", r"cc-by-nc-sa-\d\.\d", r"creativecommons\.org/licenses/by-nc-sa"),
-    ("cc-by-nc", "nc", r"cc[- ]by-nc", r"cc-by-nc-\d\.\d", r"creativecommons\.org/licenses/by-nc/"),
-    ("cc-by-nd", "nd", r"cc[- ]by-nd", r"cc-by-nd-\d\.\d", r"creativecommons\.org/licenses/by-nd/"),
-    ("cc-by-sa", "sa", r"cc[- ]by-sa", r"cc-by-sa-\d\.\d", r"creativecommons\.org/licenses/by-sa"),
+    ("cc-by-nc-nd", "by-nc-nd", r"cc[- ]by-nc-nd", r"cc-by-nc-nd-\d\.\d", r"creativecommons\.org/licenses/by-nc-nd"),
+    ("cc-by-nc-sa", "by-nc-sa", r"cc[- ]by-nc-sa", r"cc-by-nc-sa-\d\.\d", r"creativecommons\.org/licenses/by-nc-sa"),
+    ("cc-by-nc", "by-nc", r"cc[- ]by-nc", r"cc-by-nc-\d\.\d", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nd", "by-nd", r"cc[- ]by-nd", r"cc-by-nd-\d\.\d", r"creativecommons\.org/licenses/by-nd/"),
+    ("cc-by-sa", "by-sa", r"cc[- ]by-sa", r"cc-by-sa-\d\.\d", r"creativecommons\.org/licenses/by-sa"),
     ("cc-by", "cc", r"cc[- ]by", r"cc-by-\d\.\d", r"creativecommons\.org/licenses/by/"),
     ("cc", "creative", r"creative commons(?: [a-z-]+){0,4}", r"cc", r"creativecommons\.org"),
 ]
 
 _VERSION = r"(?:(?:,? ?\(?(?:version|v\.?) ?| )(?P<version>\d(?:\.\d)?)\b)?"
 _LICENSE = r"(?:public )?licen[cs]e"
-#: Priority and pattern of each way to refer to a licence; an address needs no other keyword than its own words.
+_GRANT = r"(?:licen[cs]ed|released|distributed|available|published)(?: to you)? under "
+#: Priority of each way to refer to a licence, a pattern and a part that every match contains, and the whole pattern.
 FORMS = [
-    (95, r"spdx-license-identifier: ?[^\n]{{0,80}}?(?<![\w.-]){id}(?![\w-])"),
-    (90, r"(?:licen[cs]ed|released|distributed|available|published)(?: to you)? under (?:the )?(?:terms of )?(?:the )?{name}(?: {license})?{version}"),
-    (80, r"(?<![\w.-])licen[cs]e ?[:=] ?[\"']?{id}(?![\w-])"),
-    (75, r"{address}[\w./-]*"),
-    (60, r"(?<![\w-]){name} {license}{version}"),
+    (95, r"spdx-license-identifier:", "", r"spdx-license-identifier: ?[^\n]{{0,80}}?(?<![\w.-]){id}(?![\w-])"),
+    (90, _GRANT, "{keyword}", _GRANT + r"(?:the )?(?:terms of )?(?:the )?{name}(?: {license})?{version}"),
+    (80, r"licen[cs]e ?[:=]", "", r"(?<![\w.-])licen[cs]e ?[:=] ?[\"']?{id}(?![\w-])"),
+    (75, r"", "{host}", r"{address}[\w./-]*"),
+    (60, r"licen[cs]e", "{keyword}", r"(?<![\w-]){name} {license}{version}"),
 ]
-CONTEXT = ("license", "licence", "licensed", "licenced", "licenses", "licences", "spdx", "released", "distributed")
 
 
 class Rule(NamedTuple):
     label: str
-    keywords: frozenset[str]
     priority: int
+    lead: re.Pattern[str]
+    part: str
     pattern: re.Pattern[str]
 
 
+def _compiled(pattern: str) -> re.Pattern[str]:
+    return re.compile(pattern.replace(" ", r"\s"))
+
+
 def rules() -> list[Rule]:
     """One rule for each licence and form, by priority, then in the order of the table."""
     out = []
     for label, keyword, name, identifier, address in LICENSES:
-        words = frozenset({keyword, *(m[0] for x in (identifier, address) if (m := re.match("[a-z0-9]+", x)))})
-        for priority, form in FORMS:
+        host = re.match(r"(?:[a-z0-9-]|\\\.)+", address)[0].replace("\\", "")
+        for priority, lead, part, form in FORMS:
             text = form.format(id=f"(?:{identifier})", name=f"(?:{name})", address=address, license=_LICENSE, version=_VERSION)
-            out.append(Rule(label, words, priority, re.compile(text.replace(" ", r"\s"))))
+            out.append(Rule(label, priority, _compiled(lead), part.format(keyword=keyword, host=host), _compiled(text)))
     return sorted(out, key=lambda r: -r.priority)
 
 
@@ -113,11 +119,10 @@ def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int,
 
 
 class Scanner:
-    """Finds phrases by their words, then runs the rules whose keywords a text holds."""
+    """Finds phrases by their words, then runs the rules that can match a text."""
 
     def __init__(self) -> None:
-        self.rules = rules()
-        self.context = np.sort(np.array([hash_text(w) for w in CONTEXT], np.uint64))
+        self.forms = [(lead, list(found)) for lead, found in groupby(rules(), lambda r: r.lead)]
         self.phrases = [([np.uint64(hash_text(w)) for w in phrase.split()], label) for phrase, label in PHRASES.items()]
 
     def places(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,16 +140,11 @@ class Scanner:
         order = np.argsort(starts, kind="stable")
         return starts[order], labels[order]
 
-    def about_licenses(self, words: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Which texts hold a word of licensing."""
-        near = self.context[np.minimum(np.searchsorted(self.context, words), len(self.context) - 1)]
-        return np.diff(np.concatenate([[0], np.cumsum(near == words)])[at]) > 0
-
     def detect(self, text: str) -> list[tuple[int, int, int, str]]:
         """Resolved detections in a lower-case text: start, end, priority, label with its version."""
-        held, found = set(re.findall(r"[a-z0-9]+", text)), []
-        for rule in self.rules:
-            if rule.keywords & held:
+        found = []
+        for rule in (r for lead, form in self.forms if lead.search(text) for r in form):
+            if rule.part in text:
                 for m in rule.pattern.finditer(text):
                     version = m.groupdict().get("version")
                     found.append((m.start(), m.end(), rule.priority, f"{rule.label}-{version}" if version else rule.label))
@@ -170,11 +170,10 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                 words, at = word_hashes(data, offsets)
                 starts, labels = scanner.places(words, at)
                 cuts = np.searchsorted(starts, at).tolist()
-                about = scanner.about_licenses(words, at)
                 out: list[tuple] = []
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     base = sorted({scanner.phrases[n][1] for n in labels[a:b]})
-                    found = scanner.detect(LOWER[data[offsets[i]:offsets[i + 1]]].tobytes().decode("utf-8", "replace")) if about[i] else []
+                    found = scanner.detect(LOWER[data[offsets[i]:offsets[i + 1]]].tobytes().decode("utf-8", "replace"))
                     ends = (int(starts[a] - at[i]), int(starts[b - 1] - at[i])) if b > a else (None, None)
                     score = max([p / 100 for _, _, p, _ in found] + [0.5] * (b > a), default=0.0)
                     out.append((int(b - a), *ends, ",".join(base), ",".join(sorted({*base, *(x[3] for x in found)})), score,

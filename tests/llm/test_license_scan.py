@@ -31,6 +31,16 @@ def test_overlaps_go_to_priority_then_length():
     assert [x[3] for x in found] == ["lgpl-3"]
 
 
+def test_every_match_of_a_rule_is_found():
+    scanner = Scanner()
+    for text, labels in {
+        "Text is available under CC BY-SA 4.0": ["cc-by-sa-4.0"], "see creativecommons.org/publicdomain/zero/1.0": ["cc0"],
+        "SPDX-License-Identifier: PSF-2.0": ["python"], "Library General Public License": ["lgpl"],
+        "published under the Do What The Fuck You Want To Public License": ["wtfpl"], "x https://www.gnu.org/licenses/lgpl-3.0.html": ["lgpl"],
+    }.items():
+        assert [x[3] for x in scanner.detect(text.lower())] == labels
+
+
 def test_there_are_hundreds_of_ordered_rules():
     order = [r.priority for r in rules()]
     assert len(order) > 200 and order == sorted(order, reverse=True)
