@@ -2,8 +2,9 @@
 
 Some patterns are telling on their own: an assignment to a secret's name, an access key id, a long
 run of hexadecimal digits.  Others are weak: a login name, an unlabelled key, an endpoint.  A weak
-candidate counts only if a complementary strong part lies within the same scope, a set distance
-in the text.  Everything is built from SQL functions.
+identifier or secret counts only if a complementary part, strong or weak, lies within the same
+scope, a set distance in the text; an endpoint counts near a part that counts.  The value of a
+login name is no second part beside that name.  Everything is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -44,6 +45,12 @@ def _nearest(spans: Window, condition: Column) -> tuple[Column, Column]:
     return before, after
 
 
+def _close(spans: Window, condition: Column, scope_chars: int) -> Column:
+    """Whether a span for which ``condition`` holds lies within the scope of a row's own."""
+    before, after = _nearest(spans, condition)
+    return F.coalesce((F.col("start") - before <= scope_chars) | (after - F.col("end") <= scope_chars), F.lit(False))
+
+
 def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", scope_chars: int = SCOPE_CHARS) -> DataFrame:
     """``k, print, kind, start, end, strong`` for every secret; positions are characters, the end exclusive.
 
@@ -64,15 +71,17 @@ def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
              .select("k", "print", "kind", (F.col("end") - F.col("size")).alias("start"), "end", role[F.col("kind")].alias("role"),
                      F.col("kind").isin([kind for kind, *_ in STRONG]).alias("strong")))
     in_text = Window.partitionBy("k", "print").orderBy("start", F.desc("strong"), "end", "kind")
-    near = F.lit(False)
-    for own, others in (("identifier", ["secret"]), ("secret", ["identifier"]), ("endpoint", ["identifier", "secret"])):
-        before, after = _nearest(in_text, F.col("strong") & F.col("role").isin(others))
-        close = (F.col("start") - before <= scope_chars) | (after - F.col("end") <= scope_chars)
-        near = near | ((F.col("role") == own) & F.coalesce(close, F.lit(False)))
-    before, after = _nearest(in_text, F.col("strong"))
-    covered = F.coalesce((before > F.col("start")) | (after < F.col("end")), F.lit(False))
-    return (spans.withColumn("linked", F.col("strong") | (near & ~covered)).where("linked")
-            .select("k", "print", "kind", "start", "end", "strong"))
+    strong, identifier, secret = F.col("strong"), F.col("role") == "identifier", F.col("role") == "secret"
+    before, after = _nearest(in_text, strong)
+    covered = ~strong & F.coalesce((before > F.col("start")) | (after < F.col("end")), F.lit(False))
+    named, _ = _nearest(in_text, identifier)
+    apart = strong | ~(F.col("covered") | F.coalesce(named > F.col("start"), F.lit(False)))
+    spans = spans.withColumn("covered", covered).withColumn("apart", apart)
+    paired = ((identifier & _close(in_text, secret & F.col("apart"), scope_chars))
+              | (secret & (_close(in_text, identifier & strong, scope_chars) | (F.col("apart") & _close(in_text, identifier, scope_chars)))))
+    spans = spans.withColumn("counts", strong | (paired & ~F.col("covered")))
+    reached = (F.col("role") == "endpoint") & ~F.col("covered") & _close(in_text, F.col("counts"), scope_chars)
+    return spans.withColumn("linked", F.col("counts") | reached).where("linked").select("k", "print", "kind", "start", "end", "strong")
 
 
 def _count(spans: Column, kind: str) -> Column:

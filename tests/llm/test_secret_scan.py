@@ -35,6 +35,16 @@ def test_weak_parts_need_a_complement_in_scope(spark):
     assert kinds == {0: [], 1: ["access", "key"], 2: ["access"], 3: [], 4: ["login", "assign"], 5: [], 6: ["endpoint", "access"]}
 
 
+def test_weak_parts_complement_each_other(spark):
+    far = " " * 1000
+    got = spans(spark, [
+        (0, f"client_id=abc123\n{WEAK_KEY}\nhttps://api.example"), (1, f"{WEAK_KEY} login: alice"), (2, f"login: alice{far}{WEAK_KEY}"),
+        (3, f"account={WEAK_KEY}"), (4, f"{WEAK_KEY} https://api.example"), (5, f"client_id=0123456789abcdef {WEAK_KEY}")])
+    kinds = {i: [s.split(":")[0] for s in r["spans"].split(",") if s] for i, r in got.items()}
+    assert kinds == {0: ["login", "key", "endpoint"], 1: ["key", "login"], 2: [], 3: [], 4: [], 5: ["hex", "key"]}
+    assert all(r[c] == 0 for i, r in got.items() if i < 5 for c in ("n_assign", "n_access", "n_hex"))
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, KEY_ID), (1, KEY_ID), (1, ""), (None, KEY_ID)], "doc_id long, text string")
     assert sorted(r["n_access"] for r in scan_secrets(docs).collect()) == [0, 1, 1, 1]
