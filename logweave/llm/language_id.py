@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 300
 #: Rows per language, about, that a profile is counted on.
 TRAINING_ROWS = 2000
+#: Held-out rows, about, that the least score is set on, and the fewest that can set it.
+SCORED_ROWS, LEAST_SCORED_ROWS = 8000, 30
 _LETTER_BITS = 18  # every letter's code point is below 2**18
 _BLOCK = 1 << 20
 
@@ -154,12 +156,15 @@ def identify(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str
 
 
 def with_known_language(docs: DataFrame, profiles: Profiles, text: str = "text", min_score: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` whose text has a language and at least ``min_score``, columns unchanged."""
+    """The rows of ``docs`` whose text has a language and at least ``min_score``, columns unchanged.
+
+    A text that shares no n-gram with any profile scores 0 and has no known language.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
                 found = [profiles.predict(x) for x in texts_as_letters(part.column(text))]
-                yield part.filter(pa.array([l != UNDETERMINED and s >= min_score for l, s in found], pa.bool_()))
+                yield part.filter(pa.array([l != UNDETERMINED and s > 0 and s >= min_score for l, s in found], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -169,6 +174,20 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 3 == 1
 
 
+def least_score(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text", lang: str = "lang") -> float:
+    """The score below which a text is in none of the learned languages.
+
+    It lies five standard deviations below the mean score of labelled rows that are held out from
+    training, so that clean texts stay and a few wrong labels hardly move it; 0 if such rows are few.
+    """
+    rows = docs.where(held_out(key) & F.col(lang).isNotNull() & F.col(text).isNotNull())
+    share = min(1.0, SCORED_ROWS / max(1, rows.count()))
+    picked = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30))
+    found = identify(picked, profiles, key, text).where(F.col("lang_pred") != UNDETERMINED).agg(
+        F.count("*").alias("n"), F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).first()
+    return max(0.0, found["mean"] - 5 * found["spread"]) if found["n"] >= LEAST_SCORED_ROWS else 0.0
+
+
 def label_languages(docs: DataFrame) -> DataFrame:
     """Learn from the labelled rows that are not held out, then label every row.
 
