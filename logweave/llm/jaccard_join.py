@@ -180,9 +180,11 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
     ensure_checkpoint_dir(spark)
     drawn = sketches(docs, trees, prefix_depth(threshold, trees, target=target_recall), key, text, shingle_words).checkpoint()
     known = drawn.where("class IS NOT NULL")
-    classes = known.groupBy("class").agg(F.min("k").alias("first"), F.count("*").alias("copies")).checkpoint()
+    classes = (known.groupBy("class", "k").agg(F.count("*").alias("rows")).groupBy("class")
+               .agg(F.min(F.struct("k", "rows")).alias("least"), F.sum("rows").alias("copies"))
+               .select("class", F.col("least.k").alias("first"), F.col("least.rows").alias("rows"), "copies").checkpoint())
     groups = candidate_groups(known.select("class", F.explode("prefixes").alias("prefix")).distinct())
-    members = groups.join(classes, "class").select("class", "group", F.col("first").alias("k"), "copies").checkpoint()
+    members = groups.join(classes, "class").select("class", "group", F.col("first").alias("k"), "rows", "copies").checkpoint()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,11 +193,13 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
                 shingles, to = shingle_hashes(words, at, shingle_words)
                 sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(to[:-1], to[1:], strict=True)]
                 same = pa.array(text_class(words, at) == part.column("class").to_numpy())
-                yield pa.RecordBatch.from_arrays([part.column("class"), part.column("group"), part.column("copies"), pa.array(sets, pa.binary())],
-                                                 ["class", "group", "copies", "shingles"]).filter(same)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("class", "group", "rows", "copies")), pa.array(sets, pa.binary())],
+                                                 ["class", "group", "rows", "copies", "shingles"]).filter(same)
 
-    texts = (docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).join(members, "k").select("class", "group", "copies", "t")
-             .mapInArrow(gather, "class long, group long, copies long, shingles binary").checkpoint())
+    texts = (docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).join(members, "k").select("class", "group", "rows", "copies", "t")
+             .mapInArrow(gather, "class long, group long, rows long, copies long, shingles binary").checkpoint())
+    # A class whose least key is repeated has come once for each of those rows.
+    texts = texts.where("rows = 1").unionByName(texts.where("rows > 1").dropDuplicates(["class"]))
     sizes = texts.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum(F.octet_length("shingles")) / block_bytes)).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     packs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -216,7 +220,15 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
 
 
 def one_of_each_group(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group of similar documents the one with the least key."""
+    """The rows of ``docs`` without near copies: of each group of similar documents the one with the least key.
+
+    Of rows that repeat both key and text, one stays.
+    """
     groups = similar_documents(docs, threshold, key=key, text=text)
-    gone = groups.where(F.col("group_id") < F.col(key)).select(key).distinct()
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    found = (groups.groupBy(key).agg(F.min("group_id").alias("least"), F.count("*").alias("rows"))
+             .select(key, (F.col("least") < F.col(key)).alias("gone"), "rows").where("gone OR rows > 1").checkpoint())
+    kept = docs.join(found.select(key), key, "left_anti").select(docs.columns)
+    repeated = found.where("NOT gone").select(key)
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(docs.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key, text]))

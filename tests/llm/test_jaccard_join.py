@@ -54,6 +54,15 @@ def test_links_and_groups_equal_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == {g for g, _ in expected.values()}
 
 
+def test_repeated_rows_are_copies(spark):
+    a = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, a), (1, a), (2, a + " end"), (3, "own"), (3, "own"), (3, "other"), (None, "x"), (None, "x")], "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs).collect()
+    assert sorted((r["doc_id"], r["group_id"], r["links"]) for r in got if r["doc_id"] in (1, 2)) == [(1, 1, 2), (1, 1, 2), (2, 1, 2)]
+    kept = [(r["doc_id"], r["text"]) for r in jaccard_join.one_of_each_group(docs).collect()]
+    assert sorted(x for x in kept if x[0]) == [(1, a), (3, "other"), (3, "own")]
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
