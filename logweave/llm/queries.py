@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import decontamination, jaccard_join, language_id, license_scan, line_dedup, piece_sampling, secret_scan, sharding, vector_search
+from logweave.llm import decontamination, jaccard_join, language_id, license_scan, line_dedup, piece_sampling, quality, secret_scan, sharding, vector_search
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, weak candidates only beside a complementary part."""
     return secret_scan.scan_secrets(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from two thirds of the labels."""
+    return quality.judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
