@@ -34,6 +34,15 @@ def _ship_by_value(*fns) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+def _without_values(out: pd.DataFrame) -> pd.DataFrame:
+    """Columns that hold no value in a batch as plain nulls, which fit every declared type.
+
+    pandas makes such a column one of floating-point numbers, whatever it holds in other batches.
+    """
+    empty = [c for c in out.columns if out[c].isna().all()]
+    return out.assign(**{c: pd.Series([None] * len(out), index=out.index, dtype=object) for c in empty})
+
+
 def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema) -> DataFrame:
     """Apply ``fn`` to Arrow batches; it must return one output row per input row."""
     _ship_by_value(fn)
@@ -43,7 +52,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema)
             out = fn(batch)
             if len(out) != len(batch):
                 raise ValueError("map_rows function must return one row per input row")
-            yield out
+            yield _without_values(out)
 
     return df.mapInPandas(run, schema)
 
@@ -54,7 +63,7 @@ def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], sch
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield fn(batch)
+            yield _without_values(fn(batch))
 
     return df.mapInPandas(run, schema)
 
@@ -118,27 +127,31 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fold: Callable[[pd.DataFra
     return ordered.mapInPandas(combine_sorted, schema)
 
 
-def script_transform(df: DataFrame, column: str, mapper: str, reducer: str,
-                     key_type: str = "STRING", value_type: str = "STRING") -> DataFrame:
+def script_transform(df: DataFrame, column: str, mapper: str, reducer: str, key_type: str = "STRING",
+                     value_type: str = "STRING", combiner: str | None = None) -> DataFrame:
     """Run ``mapper`` on every line, group and sort its output by key, run ``reducer``.
 
     ``mapper`` and ``reducer`` are shell commands reading tab-separated lines on
     standard input and writing ``key<TAB>value`` lines.  Between them the rows
     are clustered by key (hash-partitioned and sorted within each partition),
     so a reducer sees each key's lines together and in order.
+
+    ``combiner``, a command of the same kind, runs on each task's own lines before they are
+    shuffled, so that a very frequent key sends one line per task.  A reducer that sums can be
+    its own combiner.
     """
     spark = df.sparkSession
     view = f"_script_input_{abs(hash((column, mapper, reducer))) % 10**9}"
     df.select(F.col(column).alias("line")).createOrReplaceTempView(view)
     tabs = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t'"
+    mapped = f"SELECT TRANSFORM(line) {tabs} USING '{mapper}' AS (key STRING, value STRING) {tabs} FROM {view}"
+    if combiner:
+        mapped = (f"SELECT TRANSFORM(key, value) {tabs} USING '{combiner}' AS (key STRING, value STRING) {tabs} "
+                  f"FROM ({mapped} SORT BY key) sorted")
     return spark.sql(f"""
         SELECT TRANSFORM(key, value) {tabs} USING '{reducer}'
                AS (key {key_type}, value {value_type}) {tabs}
-        FROM (
-            SELECT TRANSFORM(line) {tabs} USING '{mapper}' AS (key STRING, value STRING) {tabs}
-            FROM {view}
-            CLUSTER BY key
-        ) mapped
+        FROM ({mapped} CLUSTER BY key) mapped
     """)
 
 

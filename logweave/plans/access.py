@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import sessions, traffic, visitors
+from logweave.operators import funnels, sessions, traffic, visitor_summaries, visitors
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.relational import handle_malformed
 from logweave.operators.text import word_count
@@ -241,6 +241,14 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.page_transitions(distinct_hits(_log(spark, data_dir), "ip", "ts", "log_file", "line_no", "path"))
 
 
+FUNNEL_STEPS = ("/login", "/feed", "/search", "/id")
+
+
+def page_funnel(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = FUNNEL_STEPS, limit_hours: int = 24) -> DataFrame:
+    """How many visitors take the given steps in order within the time limit, and where the others drop out."""
+    return funnels.page_funnel(_log(spark, data_dir), prefixes, limit_hours * 3600)
+
+
 # Visitor days ------------------------------------------------------------------------------
 
 VISITOR_DATABASE = "weblogs"
@@ -281,3 +289,14 @@ def first_seen_visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the visitors first seen on each day, how many come back so many days later."""
     return visitors.visitor_retention(_visitor_days(spark, data_dir))
+
+
+def summarize_visitors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Store one small summary of each day's visitors; returns its path."""
+    return _saved(spark, data_dir, visitor_summaries.summarize_days(_visitor_days(spark, data_dir)), "visitor_summaries", out_dir)
+
+
+def range_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors and first-time visitors of every requested range of days, estimated from the stored summaries alone."""
+    summaries = spark.read.schema("day date, visitors binary").parquet(summarize_visitors(spark, data_dir))
+    return visitor_summaries.range_new_visitors(summaries, read_table(spark, data_dir, "range_requests"))

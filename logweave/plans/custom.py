@@ -72,6 +72,6 @@ def custom_row_functions(spark: SparkSession, data_dir: str,
 def scripted_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count of the event lines by the bundled mapper and reducer scripts."""
     lines = read_table(spark, data_dir, "event_lines")
-    out = script_transform(lines, "line", script_command(spark, "word_mapper.py"),
-                           script_command(spark, "word_reducer.py"), value_type="BIGINT")
+    reducer = script_command(spark, "word_reducer.py")
+    out = script_transform(lines, "line", script_command(spark, "word_mapper.py"), reducer, value_type="BIGINT", combiner=reducer)
     return out.select(F.col("key").alias("word"), F.col("value").alias("n"))

@@ -7,6 +7,8 @@ import pandas as pd
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.custom import flat_map_rows, map_rows, reduce_groups, script_command, script_transform
 from logweave.operators.text import word_count
+from logweave.plans.custom import custom_row_functions
+from tests.conftest import lines_df
 
 
 def test_word_count_tokens(spark):
@@ -37,6 +39,25 @@ def test_map_and_flat_map(spark):
     assert fanned.count() == 0 + 1 + 2 + 3 + 4
 
 
+def test_row_functions_without_any_query_string(spark, scratch):
+    lines = ['1.2.3.4 - - [03/Nov/2025:10:00:00 +0400] "GET /%s HTTP/1.1" 200 5 "-" "-"' % p for p in ("a", "b")]
+    folder = {"plain": lines, "mixed": [*lines, lines[0].replace("/a", "/a?x=1&y&x=2&&=3")]}
+    found = {}
+    for name, some in folder.items():
+        lines_df(spark, some).write.parquet(f"{scratch}/{name}/access_lines.parquet")
+        found[name] = {tuple(r) for r in custom_row_functions(spark, f"{scratch}/{name}").collect()}
+    assert found == {"plain": set(), "mixed": {("/a", "x", 2), ("/a", "y", 1)}}
+
+
+def test_a_combiner_runs_before_the_shuffle(spark):
+    df = spark.createDataFrame([("a b a",)] * 50 + [("c",)], "line string").repartition(4)
+    reducer = script_command(spark, "word_reducer.py")
+    out = script_transform(df, "line", script_command(spark, "word_mapper.py"), reducer, value_type="BIGINT", combiner=reducer)
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 100), ("b", 50), ("c", 1)]
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("word_reducer.py") > 1 and plan.rindex("word_reducer.py") > plan.index("Exchange")
+
+
 def _fold(p: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"k": [p["k"].iloc[0]], "n": [len(p)], "total": [int(p["v"].sum())]})
 
