@@ -26,7 +26,7 @@ PAIRS_PER_TASK = 2_000_000
 MAX_PAIR_TASKS = 20_000
 
 
-def _pair_tasks(edges: DataFrame, total: int) -> int:
+def pair_tasks(edges: DataFrame, total: int) -> int:
     """Tasks for a join that emits ``total`` pairs."""
     least = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(least, min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
@@ -42,7 +42,7 @@ def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Da
     """
     deg = edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2)
     total = deg.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
-    n_parts = _pair_tasks(edges, total)
+    n_parts = pair_tasks(edges, total)
     nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
     e = edges.join(deg, "owner").select(
         "owner", "friend", nb.alias("_nb"),
@@ -267,7 +267,7 @@ def _friends_of_friends(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     listing = edges.groupBy(F.col("owner").alias("via")).agg(F.count(F.lit(1)).alias("_out"))
     via = stored(listed.join(listing, "via").select(
         "via", blocks("_in").alias("n_in"), blocks("_out").alias("n_out"), (F.col("_in") * F.col("_out")).alias("paths")))
-    n_parts = _pair_tasks(edges, via.agg(F.sum("paths")).first()[0] or 0)
+    n_parts = pair_tasks(edges, via.agg(F.sum("paths")).first()[0] or 0)
 
     unit = ["via", "bi", "bj"]
     first = edges.withColumnRenamed("friend", "via").join(via, "via").select(

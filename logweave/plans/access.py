@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import funnels, sessions, traffic, visitor_summaries, visitors
+from logweave.operators import click_paths, funnels, servers, sessions, traffic, visitor_summaries, visitors
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.relational import handle_malformed
 from logweave.operators.text import word_count
@@ -249,6 +249,22 @@ def page_funnel(spark: SparkSession, data_dir: str, prefixes: Sequence[str] = FU
     return funnels.page_funnel(_log(spark, data_dir), prefixes, limit_hours * 3600)
 
 
+def frequent_click_paths(spark: SparkSession, data_dir: str, least_visitors: int = 5, least_share: float = 0.02) -> DataFrame:
+    """The series of pages, of any length, that many visitors go through in the same order."""
+    hits = distinct_hits(_log(spark, data_dir), "ip", "ts", "log_file", "line_no", "path")
+    return click_paths.frequent_click_paths(hits, least_visitors, least_share)
+
+
+def traffic_cube(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table behind a traffic dashboard, every subtotal included, and return it."""
+    return save(servers.traffic_cube(_log(spark, data_dir)), out_dir or job_path(spark, data_dir, "results", "traffic_cube"))
+
+
+def unusual_traffic_hours(spark: SparkSession, data_dir: str, first_day: str = "2025-11-03", last_day: str = "2025-11-16") -> DataFrame:
+    """Each server's hits per hour, and the hours with far more or fewer than usual at that time of day."""
+    return servers.unusual_hours(_log(spark, data_dir), first_day, last_day)
+
+
 # Visitor days ------------------------------------------------------------------------------
 
 VISITOR_DATABASE = "weblogs"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import clickstream
+from logweave.operators import clickstream, site_sections
 from logweave.operators.audit import duplicate_audit
 from logweave.operators.relational import days_of, on_days
 from logweave.operators.text import word_count
@@ -183,3 +183,8 @@ def daily_domain_hits_incremental(spark: SparkSession, data_dir: str) -> DataFra
     for folder in folders + folders[-1:]:
         update_rollup_from_folder(spark, data_dir, folder, state_dir)
     return read_rollup(spark, f"{state_dir}/rollup")
+
+
+def heavy_site_sections(spark: SparkSession, data_dir: str, least_share: float = 0.01) -> DataFrame:
+    """The parts of all visited sites that draw much of the traffic by themselves."""
+    return site_sections.heavy_sections(parsed_events(spark, data_dir), least_share)

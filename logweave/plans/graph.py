@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import graph
+from logweave.operators import graph, triangles
 from logweave.session import job_path
 from logweave.sinks import save, write_result
 from logweave.sources.graph import friend_edges, parse_adjacency
@@ -92,3 +92,9 @@ def friend_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None =
 def friend_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = _lists(spark, data_dir)
     return graph.friend_influence(lists, friend_edges(lists))
+
+
+def friend_triangles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table of how closely each user's friends know one another, and return it."""
+    lists = _lists(spark, data_dir)
+    return save(triangles.friend_triangles(lists, friend_edges(lists)), out_dir or job_path(spark, data_dir, "graph", "friend_triangles"))

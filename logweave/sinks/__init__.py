@@ -63,15 +63,19 @@ def write_sorted_text(df: DataFrame, path: str, key: str, sep: str = "\t") -> No
 
 
 def materialize_table(spark: SparkSession, df: DataFrame, database: str, table: str,
-                      location: str) -> str:
+                      location: str, bucket_by: str | None = None, buckets: int = 64) -> str:
     """Drop and recreate ``database.table`` from ``df``, stored under ``location/table``.
 
     The table is registered with an explicit path, so recreating it replaces
     the data at that path even when a catalog from an earlier session is gone.
+    With ``bucket_by`` its rows are kept in ``buckets`` files by that column, so
+    that joins on the column read them in place, without a shuffle.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     name = f"`{database}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    (df.write.mode("overwrite").format("parquet").option("path", f"{location}/{table}")
-     .saveAsTable(f"{database}.{table}"))
+    writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{table}")
+    if bucket_by:
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+    writer.saveAsTable(f"{database}.{table}")
     return f"{database}.{table}"
