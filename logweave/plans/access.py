@@ -154,9 +154,8 @@ def top_pages_of_top_visitors_bucket(spark: SparkSession, data_dir: str) -> Data
 # Reports on valid lines -------------------------------------------------------------------
 
 def hits_by_hour_for_file_day(spark: SparkSession, data_dir: str, day: str = "2025-11-10") -> DataFrame:
-    """Hourly hits of one rotation day, from that day's part of the typed table."""
-    out_dir = job_path(spark, data_dir, "access_log", "hits_by_hour_for_file_day")
-    return hits_by_hour_from_table(spark, ingest_access_log(spark, data_dir, out_dir)["table"], day)
+    """Hourly hits of one rotation day; the scan leaves out other days' lines before any is parsed."""
+    return traffic.hits_by_hour_for_file_day(_log(spark, data_dir), day)
 
 
 def hits_by_hour_from_table(spark: SparkSession, table: str, day: str) -> DataFrame:

@@ -10,10 +10,9 @@ The jobs keep no state between batches but their output tables:
 3. results by day are computed again for those days and replace the earlier
    ones (:func:`replace_days`), so the result table is right after every batch
    for any reader;
-4. results without a day are merged when they are read (sum or latest), and
-   :func:`compact_batches` folds the batches up to a given id into a snapshot
-   under ``_compacted/upto=N`` (a folder Spark's reader skips); nothing is
-   deleted, and a snapshot is only used once its write has succeeded.
+4. results without a day lie in partitions by a hash of their key; a batch is
+   merged into those partitions that it touches (:func:`merge_batch`), so these
+   tables too are right after every batch for any reader.
 
 Progress lives in the checkpoint folder; a stopped query restarted on the same
 checkpoint resumes from the last committed batch.
@@ -96,57 +95,31 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
         raise query.exception()
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
-    """The newest complete ``_compacted/upto=N`` folder of an output table, if any."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/_compacted")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[len("upto="):])
-            if best is None or n > best[0]:
-                best = (n, status.getPath().toString())
-    return best
-
-
 def read_batches(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read an output table of batch partitions; an absent table, or one without rows, reads as empty.
-
-    When a compacted snapshot exists, it stands for every batch up to its id
-    and only newer batches are read besides it.
-    """
+    """Read an output table of batch partitions; an absent table reads as empty."""
     empty = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint"))
-    if not _is_dir(spark, path):
-        return empty
-    rows = spark.read.schema(empty.schema).parquet(path)
-    snap = _latest_snapshot(spark, path)
-    if snap is None:
-        return rows
-    upto, snap_path = snap
-    newer = rows.filter(F.col("batch_id") > upto)
-    snapshot = spark.read.parquet(snap_path).withColumn("batch_id", F.lit(upto).cast("bigint"))
-    return snapshot.unionByName(newer)
-
-
-def read_days(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a result table that :func:`replace_days` keeps; before the first row it is empty."""
+    return spark.read.schema(empty.schema).parquet(path) if _is_dir(spark, path) else empty
+
+
+def read_days(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read a table whose parts are replaced; before the first row it is empty."""
     return spark.read.schema(schema).parquet(path) if _is_dir(spark, path) else spark.createDataFrame([], schema)
 
 
-def compact_batches(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame],
-                    upto: int) -> str:
-    """Write the merge of every batch up to ``upto`` as a snapshot beside the batches.
+def merge_batch(new: DataFrame, path: str, batch_id: int, key: list[str], merge: Callable[[DataFrame], DataFrame],
+                buckets: int = 64) -> None:
+    """Merge a batch's rows into a table without days, rewriting only the parts that it touches.
 
-    ``merge`` is the job's own read-side merge (a sum, maximum or distinct), so
-    merging the snapshot with newer batches gives the same result as merging
-    every batch.
+    ``merge`` brings rows that share a ``key`` together and keeps their columns.  Rows are
+    partitioned by a hash of their key.  Each part remembers the last batch merged into it, so that
+    a retry after half of the parts were replaced merges the batch into the others only.
     """
-    columns = StructType([f for f in spark.read.parquet(path).schema if f.name != "batch_id"])
-    rows = read_batches(spark, path, columns).filter(F.col("batch_id") <= upto)
-    out = f"{path}/_compacted/upto={upto}"
-    merge(rows.drop("batch_id")).write.mode("overwrite").parquet(out)
-    return out
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+    new = new.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id).cast("bigint")}).persist()
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    stored = read_days(new.sparkSession, path, new.schema).filter(F.col("bucket").isin(touched))
+    done = [r["bucket"] for r in stored.filter(F.col("batch_id") >= batch_id).select("bucket").distinct().collect()]
+    if len(done) < len(touched):
+        rows = stored.unionByName(new).filter(~F.col("bucket").isin(done)).drop("bucket", "batch_id")
+        write_partitions(merge(rows).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "bucket": bucket}), path, ["bucket"])
+    new.unpersist()

@@ -3,8 +3,8 @@
 Each job has a ``run_*`` function that processes whatever input is available
 (``available_now=True``) or keeps running, an output reader ``read_*`` that
 returns the current result, and a ``(spark, data_dir)`` function that does both
-with its output and checkpoint under the session's shared folder.  Results by
-day are plain tables that each batch brings up to date.  See
+with its output and checkpoint under the session's shared folder.  Results
+are plain tables that each batch brings up to date.  See
 :mod:`logweave.streaming.core` for the pattern.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import keyed, visitors
+from logweave.operators import clickstream, keyed, visitors
 from logweave.operators.relational import days_of, on_days
 from logweave.session import job_path
 from logweave.sources.access_log import (
@@ -24,8 +24,7 @@ from logweave.sources.access_log import (
 from logweave.sources.events import EVENT_COLUMNS, domain_events, parse_user_events
 from logweave.sources.tables import SCHEMAS
 from logweave.streaming.core import (
-    compact_batches, read_batches, read_days, replace_days, run_until_caught_up, store_new_rows, stream_table,
-    write_batch,
+    merge_batch, read_batches, read_days, replace_days, run_until_caught_up, store_new_rows, stream_table, write_batch,
 )
 
 
@@ -92,38 +91,22 @@ def user_event_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Cell writes ------------------------------------------------------------------------------------
 
-def _due(batch_id: int, every: int | None) -> bool:
-    """True on every ``every``-th batch (compaction schedule)."""
-    return bool(every) and (batch_id + 1) % every == 0
-
-
 def run_cell_merge(spark: SparkSession, data_dir: str, out_dir: str,
-                   available_now: bool = True, max_files: int | None = None,
-                   compact_every: int | None = None) -> None:
-    """Merge each batch of cell writes: the batch's per-cell winner is kept under its batch.
+                   available_now: bool = True, max_files: int | None = None) -> None:
+    """Keep the current cells in ``cells``: each batch's writes are merged into the rows they touch.
 
-    The winner rule (highest version, then greatest value) is a maximum, so the
-    winner over all batches is the maximum of the batch winners.
+    The winner of a cell (highest version, then greatest value) is a maximum, so the
+    order in which writes arrive does not matter.
     """
-    updates = f"{out_dir}/cells"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(keyed.current_cells(batch), updates, batch_id)
-        if _due(batch_id, compact_every):
-            compact_batches(spark, updates, keyed.current_cells, batch_id)
+        merge_batch(keyed.current_cells(batch), f"{out_dir}/cells", batch_id, ["row_key"], keyed.current_cells)
 
     run_until_caught_up(stream_table(spark, data_dir, "cell_puts", max_files), handle,
                         f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def compact_cells(spark: SparkSession, out_dir: str, upto: int) -> str:
-    return compact_batches(spark, f"{out_dir}/cells", keyed.current_cells, upto)
-
-
 def read_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = read_batches(spark, f"{out_dir}/cells",
-                        "row_key string, family string, qualifier string, value string, version bigint")
-    return keyed.current_cells(rows).select("row_key", "family", "qualifier", "value", "version")
+    return read_days(spark, f"{out_dir}/cells", "row_key string, family string, qualifier string, value string, version bigint").select(*keyed.CELL_COLUMNS)
 
 
 def cell_put_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,31 +147,22 @@ def daily_domain_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_domain_hits(spark, out)
 
 
-def run_url_hits(spark: SparkSession, data_dir: str, out_dir: str,
-                 available_now: bool = True, max_files: int | None = None,
-                 compact_every: int | None = None) -> None:
-    counts_path = f"{out_dir}/counts"
+def _sum_urls(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("url").agg(F.sum("hits").alias("hits"))
+
 
+def run_url_hits(spark: SparkSession, data_dir: str, out_dir: str,
+                 available_now: bool = True, max_files: int | None = None) -> None:
+    """Keep the hits of every URL in ``counts``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.filter(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
-        write_batch(counts, counts_path, batch_id)
-        if _due(batch_id, compact_every):
-            compact_batches(spark, counts_path, _sum_urls, batch_id)
+        merge_batch(clickstream.url_hits(batch), f"{out_dir}/counts", batch_id, ["url"], _sum_urls)
 
     events = parse_user_events(stream_table(spark, data_dir, "event_lines", max_files))
     run_until_caught_up(events, handle, f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def _sum_urls(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("url").agg(F.sum("hits").alias("hits"))
-
-
 def read_url_hits(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _sum_urls(read_batches(spark, f"{out_dir}/counts", "url string, hits bigint"))
-
-
-def compact_url_hits(spark: SparkSession, out_dir: str, upto: int) -> str:
-    return compact_batches(spark, f"{out_dir}/counts", _sum_urls, upto)
+    return read_days(spark, f"{out_dir}/counts", "url string, hits bigint").select("url", "hits")
 
 
 def url_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,20 +173,26 @@ def url_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Access-log windows -------------------------------------------------------------------------------
 
-def _run_day_results(spark: SparkSession, data_dir: str, out_dir: str, summary: Callable[[DataFrame], DataFrame],
+CLIENT_WINDOWS = "ip string, window_start timestamp_ntz, hits bigint, bytes bigint, day date"
+
+
+def _run_day_results(spark: SparkSession, data_dir: str, out_dir: str, window: str, summary: Callable[[DataFrame], DataFrame],
                      available_now: bool, max_files: int | None) -> None:
-    """Keep ``summary`` of the valid hits in ``result``, by the day of their time.
+    """Keep ``summary`` of each client's hits per ``window`` in ``result``, by the day of their time.
 
-    A batch's hits are stored unless an earlier batch brought them; then the days
-    they fall in are summarised again, late hits and all.
+    A batch's hits are stored unless an earlier batch brought them, and are counted by client and
+    window.  The days they fall in are summarised again from these counts, late hits and all.
     """
-    hits = f"{out_dir}/hits"
+    hits, counts = f"{out_dir}/hits", f"{out_dir}/windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         days = store_new_rows(batch, hits, batch_id, LINE_KEY, "day")
-        stored = read_batches(batch.sparkSession, hits, batch.schema).filter(on_days("day", days) & (F.col("batch_id") <= batch_id))
-        replace_days(summary(stored), f"{out_dir}/result", days)
+        added = read_batches(batch.sparkSession, hits, batch.schema).filter(on_days("day", days) & (F.col("batch_id") == batch_id))
+        write_batch(client_windows(added, window), counts, batch_id, ["day"])
+        stored = read_batches(batch.sparkSession, counts, CLIENT_WINDOWS).filter(on_days("day", days) & (F.col("batch_id") <= batch_id))
+        clients = stored.groupBy("day", "window_start", "ip").agg(F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"))
+        replace_days(summary(clients), f"{out_dir}/result", days)
         batch.unpersist()
 
     valid = parse_access_log(stream_table(spark, data_dir, "access_lines", max_files)).filter("is_valid")
@@ -220,19 +200,19 @@ def _run_day_results(spark: SparkSession, data_dir: str, out_dir: str, summary:
                         f"{out_dir}/checkpoint", available_now=available_now)
 
 
-def _by_client(hits: DataFrame, duration: str) -> DataFrame:
+def client_windows(hits: DataFrame, duration: str) -> DataFrame:
     """Hits and bytes of every client in every window; no window spans two days."""
     return (hits.groupBy("day", F.window("ts", duration).start.alias("window_start"), "ip")
             .agg(F.count(F.lit(1)).alias("hits"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")))
 
 
-def hourly_hits(hits: DataFrame) -> DataFrame:
-    return hits.groupBy("day", F.window("ts", "1 hour").start.alias("window_start")).agg(F.count(F.lit(1)).alias("hits"))
+def hourly_hits(clients: DataFrame) -> DataFrame:
+    return clients.groupBy("day", "window_start").agg(F.sum("hits").alias("hits"))
 
 
 def run_hourly_hits(spark: SparkSession, data_dir: str, out_dir: str,
                     available_now: bool = True, max_files: int | None = None) -> None:
-    _run_day_results(spark, data_dir, out_dir, hourly_hits, available_now, max_files)
+    _run_day_results(spark, data_dir, out_dir, "1 hour", hourly_hits, available_now, max_files)
 
 
 def read_hourly_hits(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -245,14 +225,14 @@ def hourly_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_hourly_hits(spark, out)
 
 
-def traffic_windows(hits: DataFrame) -> DataFrame:
-    return _by_client(hits, "5 minutes").groupBy("day", "window_start").agg(
+def traffic_windows(clients: DataFrame) -> DataFrame:
+    return clients.groupBy("day", "window_start").agg(
         F.sum("hits").alias("hits"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("visitors"))
 
 
 def run_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str,
                         available_now: bool = True, max_files: int | None = None) -> None:
-    _run_day_results(spark, data_dir, out_dir, traffic_windows, available_now, max_files)
+    _run_day_results(spark, data_dir, out_dir, "5 minutes", traffic_windows, available_now, max_files)
 
 
 def read_traffic_windows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -266,11 +246,11 @@ def traffic_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_traffic_windows(spark, out)
 
 
-def heavy_clients(hits: DataFrame, min_share: float = 0.05, min_hits: int = 3) -> DataFrame:
+def heavy_clients(clients: DataFrame, min_share: float = 0.05, min_hits: int = 3) -> DataFrame:
     """Clients above ``min_share`` of an hour's hits (and at least ``min_hits``)."""
     hour = ["day", "window_start"]
-    totals = hourly_hits(hits).select(*hour, F.col("hits").alias("all_hits"))
-    return (_by_client(hits, "1 hour").join(totals, hour).withColumn("share", F.col("hits") / F.col("all_hits"))
+    totals = hourly_hits(clients).select(*hour, F.col("hits").alias("all_hits"))
+    return (clients.join(totals, hour).withColumn("share", F.col("hits") / F.col("all_hits"))
             .filter((F.col("share") > min_share) & (F.col("hits") >= min_hits))
             .select("day", "window_start", "ip", "hits", "share"))
 
@@ -278,7 +258,7 @@ def heavy_clients(hits: DataFrame, min_share: float = 0.05, min_hits: int = 3) -
 def run_heavy_client_alerts(spark: SparkSession, data_dir: str, out_dir: str,
                             available_now: bool = True, max_files: int | None = None) -> None:
     """Write alerts batch by batch; one that later hits of its hour refute is taken back."""
-    _run_day_results(spark, data_dir, out_dir, heavy_clients, available_now, max_files)
+    _run_day_results(spark, data_dir, out_dir, "1 hour", heavy_clients, available_now, max_files)
 
 
 def read_heavy_client_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

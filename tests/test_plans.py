@@ -66,3 +66,10 @@ def test_single_day_report_reads_one_partition(spark, sf):
     assert "PartitionFilters: [isnotnull(file_day" in plan
     raw = traffic.hits_by_hour_for_file_day(access_log(read_table(spark, sf, "access_lines")), "2025-11-10")
     assert sorted(df.collect()) == sorted(raw.collect())
+
+
+def test_single_day_report_parses_only_its_own_lines(spark, sf):
+    plan = plan_of(access.hits_by_hour_for_file_day(spark, sf))
+    scan = plan[plan.index("FileScan"):]
+    assert "StringEndsWith(log_file,access.log.2025-11-10)" in scan
+    assert plan.index("Generate") < plan.index("Filter (isnotnull(log_file") < plan.index("FileScan")

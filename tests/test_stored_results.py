@@ -19,6 +19,8 @@ EMPTY_JOBS = [
     streams.access_log_stream_ingest, streams.user_event_stream_ingest, streams.daily_domain_hits_stream, streams.hourly_hits_stream,
     streams.heavy_client_alerts_stream, streams.new_visitors_stream, access.watched_page_visits, access.visitor_retention,
     events.related_domains, graph.friend_suggestions, graph.friend_influence_rank, custom.custom_row_functions,
+    access.frequent_click_paths, access.traffic_cube, access.unusual_traffic_hours, access.range_new_visitors, events.heavy_site_sections,
+    graph.friend_triangles, cells.count_writes_with_note, cells.bucketed_row_lookup, streams.url_hits_stream, streams.cell_put_stream_merge,
 ]
 
 

@@ -106,35 +106,36 @@ def test_cell_stream_out_of_order(spark, scratch):
     assert _rows(jobs.read_cells(spark, out)) == _rows(want)
 
 
-def test_compaction_keeps_results(spark, scratch):
+def test_tables_without_days_are_right_for_any_reader(spark, scratch):
     data, out = f"{scratch}/in", f"{scratch}/urls"
-    _arrive(spark, data, "event_lines", [EVENTS[:1], EVENTS[1:2]], EV_SCHEMA)
+    _arrive(spark, data, "event_lines", [[e] for e in EVENTS[:2]], EV_SCHEMA)
     jobs.run_url_hits(spark, data, out, max_files=1)
-    before = _rows(jobs.read_url_hits(spark, out))
-    last = spark.read.parquet(f"{out}/counts").agg({"batch_id": "max"}).first()[0]
-    jobs.compact_url_hits(spark, out, last)
-    assert _rows(jobs.read_url_hits(spark, out)) == before
-    _arrive(spark, data, "event_lines", [EVENTS[2:]], EV_SCHEMA)
+    _arrive(spark, data, "event_lines", [EVENTS[2:], EVENTS[:1]], EV_SCHEMA)
     jobs.run_url_hits(spark, data, out, max_files=1)
-    batch_events = parse_user_events(spark.createDataFrame(EVENTS, EV_SCHEMA))
-    assert _rows(jobs.read_url_hits(spark, out)) == _rows(clickstream.url_hits(batch_events))
+    want = clickstream.url_hits(parse_user_events(spark.createDataFrame([*EVENTS, EVENTS[0]], EV_SCHEMA)))
+    assert _rows(spark.read.parquet(f"{out}/counts").select("url", "hits")) == _rows(want)
+    schema = "row_key string, family string, qualifier string, value string, version bigint"
+    _arrive(spark, data, "cell_puts", [[("r", "colfam", "val", str(v), v)] for v in (5, 3, 9, 1)], schema)
+    jobs.run_cell_merge(spark, data, f"{scratch}/cells", max_files=1)
+    assert [(r.value, r.version) for r in spark.read.parquet(f"{scratch}/cells/cells").collect()] == [("9", 9)]
 
 
-def test_scheduled_compaction(spark, scratch):
-    data = f"{scratch}/in"
-    out = f"{scratch}/urls"
-    _arrive(spark, data, "event_lines", [[e] for e in EVENTS], EV_SCHEMA)
-    jobs.run_url_hits(spark, data, out, max_files=1, compact_every=2)
-    assert os.path.isdir(f"{out}/counts/_compacted/upto=1")
-    assert os.path.isdir(f"{out}/counts/_compacted/upto=3")
-    batch = clickstream.url_hits(parse_user_events(spark.createDataFrame(EVENTS, EV_SCHEMA)))
-    assert _rows(jobs.read_url_hits(spark, out)) == _rows(batch)
-    cells_out = f"{scratch}/cells"
-    schema = "row_key string, family string, qualifier string, value string, version bigint"
-    puts = [("r", "colfam", "val", str(v), v) for v in (5, 3, 9, 1)]
-    _arrive(spark, data, "cell_puts", [[p] for p in puts], schema)
-    jobs.run_cell_merge(spark, data, cells_out, max_files=1, compact_every=2)
-    assert [(r.value, r.version) for r in jobs.read_cells(spark, cells_out).collect()] == [("9", 9)]
+def test_a_batch_merged_in_part_is_not_counted_twice(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from logweave.streaming.core import merge_batch
+
+    def add(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    path, rows = f"{scratch}/table", spark.range(40).selectExpr("id AS k", "1L AS n")
+    merge_batch(rows, path, 0, ["k"], add, buckets=4)
+    merge_batch(rows.where(F.pmod(F.xxhash64("k"), F.lit(4)) < 2), path, 1, ["k"], add, buckets=4)  # as if the job stopped half way
+    for _ in range(2):
+        merge_batch(rows, path, 1, ["k"], add, buckets=4)
+        assert {tuple(r) for r in spark.read.parquet(path).select("k", "n").collect()} == {(k, 2) for k in range(40)}
+    merge_batch(rows.limit(0), path, 2, ["k"], add, buckets=4)
+    assert spark.read.parquet(path).count() == 40
 
 
 def test_stored_day_results_are_right_for_any_reader(spark, scratch):
@@ -149,8 +150,8 @@ def test_stored_day_results_are_right_for_any_reader(spark, scratch):
             run(spark, data, f"{scratch}/{name}", max_files=1)
     stored = {name: spark.read.parquet(f"{scratch}/{name}/result") for name in runs}
     log = access_log(spark.createDataFrame(ACCESS, SCHEMA)).filter("is_valid").selectExpr("*", "date(ts) day")
-    assert _rows(stored["hourly"]) == _rows(jobs.hourly_hits(log).select("window_start", "hits", "day"))
-    assert _rows(stored["windows"]) == _rows(jobs.traffic_windows(log).select("window_start", "hits", "bytes", "visitors", "day"))
+    assert _rows(stored["hourly"]) == _rows(jobs.hourly_hits(jobs.client_windows(log, "1 hour")).select("window_start", "hits", "day"))
+    assert _rows(stored["windows"]) == _rows(jobs.traffic_windows(jobs.client_windows(log, "5 minutes")).select("window_start", "hits", "bytes", "visitors", "day"))
     want = visitors.new_visitors_by_day(visitors.visitor_days_from_lines(spark.createDataFrame(ACCESS, SCHEMA)))
     assert _rows(stored["visitors"].select("day", "visitors", "new_visitors")) == _rows(want)
 
