@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from logweave.llm.columns import Spans, mix, slices, text_bytes
 
 MODEL_FILE = "piece_bpe_32k.model"
-#: Longer runs without a space are cut into words of this many bytes.
+#: Runs of more bytes without a space are cut where no piece runs over, and their sums are kept in range.
 WORD_BYTES = 64
 _SPACE = "▁"
 _SLOT_BITS = 18
@@ -122,25 +122,30 @@ class PieceModel:
         order = np.argsort(target, kind="stable")
         word, source, target, ids = word[order], source[order], target[order], ids[order]
         weight = chance[order] * _SCALE ** size[order]
-        depth = (target - at[word] - word).astype(np.int16)
+        depth = target - at[word] - word
+        deepest = int(depth.max(initial=0))
+        depth = depth.astype(np.int16 if deepest < 1 << 15 else np.int64)
         by_depth = np.argsort(depth, kind="stable")
-        cuts = np.searchsorted(depth[by_depth], np.arange(1, depth.max(initial=0) + 2))
+        cuts = np.searchsorted(depth[by_depth], np.arange(1, deepest + 2))
         reach, ways = np.zeros(len(data) + len(at)), np.zeros(len(weight))
         reach[at[:-1] + np.arange(len(at) - 1)] = 1
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        for level, (start, end) in enumerate(zip(cuts[:-1], cuts[1:], strict=True), 1):
+            if level % WORD_BYTES == 0:
+                self._rescale(reach, at, level)
             if end > start:
                 edge = by_depth[start:end]
                 ways[edge] = reach[source[edge]] * weight[edge]
                 goal = target[edge]
                 firsts = np.flatnonzero(np.append(True, goal[1:] != goal[:-1]))
                 reach[goal[firsts]] = np.add.reduceat(ways[edge], firsts)
+                ways[edge] /= reach[goal]
         used = ways > 0
         source, target, ids = source[used], target[used], ids[used]
         firsts = np.flatnonzero(np.append(True, target[1:] != target[:-1])) if len(target) else np.zeros(0, np.int64)
         number = np.zeros(len(reach), np.int64)
         number[target[firsts]] = np.arange(len(firsts))
         lasts = np.append(firsts[1:], len(target)) - 1
-        total = np.cumsum(ways[used] / reach[target])
+        total = np.cumsum(ways[used])
 
         begin, place = at[which] + which, at[which + 1] + which
         counts, drawn = np.zeros(len(which), np.int64), []
@@ -162,11 +167,30 @@ class PieceModel:
             out[ends[own] - 1 - step] = piece
         return out, counts
 
+    def _rescale(self, reach: np.ndarray, at: np.ndarray, level: int) -> None:
+        """Bring the sums at the last positions before ``level`` of each longer word near 1; only their ratio counts."""
+        longer = np.flatnonzero(np.diff(at) >= level)
+        last = (at[longer] + longer + level)[:, None] - np.arange(1, min(level, int(self.lengths[-1])) + 1)
+        reach[last] /= reach[last].max(axis=1, keepdims=True)
+
+    def _cut_runs(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """``starts`` of words, and in long ones every start of a character that no piece runs over."""
+        sizes = np.diff(np.append(starts, len(data)))
+        runs = np.flatnonzero(sizes > WORD_BYTES)
+        if not len(runs):
+            return starts
+        at = np.concatenate([[0], np.cumsum(sizes[runs])])
+        place = np.repeat(starts[runs] - at[:-1], sizes[runs]) + np.arange(at[-1])
+        _, first, size, _, _ = self._edges(data[place], at)
+        across = np.bincount(first + 1, minlength=at[-1] + 1) - np.bincount(first + size, minlength=at[-1] + 1)
+        free = (np.cumsum(across)[:-1] == 0) & ((data[place] & 0xC0) != 0x80)
+        return np.union1d(starts, place[free])
+
     def encode(self, data: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of every text (each begins with a space that decoding takes off), and the texts' n + 1 offsets."""
         if not len(data):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        starts = word_starts(data, offsets)
+        starts = self._cut_runs(data, word_starts(data, offsets))
         ends = np.append(starts[1:], len(data))
         codes, _ = pd.factorize(Spans(data).hash(starts, ends))
         one = np.zeros(codes.max() + 1, np.int64)
@@ -187,18 +211,11 @@ class PieceModel:
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where no piece can run over: texts, spaces after other characters, control characters, and long words' cuts."""
+    """Where no piece can run over: texts, spaces after other characters, and control characters."""
     cut = np.zeros(len(data), bool)
     cut[1:] = ((data[1:] == 32) & (data[:-1] != 32)) | (data[1:] < 32) | (data[:-1] < 32)
     cut[offsets[:-1][np.diff(offsets) > 0]] = True
-    starts = np.flatnonzero(cut)
-    sizes = np.diff(np.append(starts, len(data)))
-    if sizes.max() > WORD_BYTES:
-        begins = np.flatnonzero((data & 0xC0) != 0x80)
-        block = (begins - starts[np.searchsorted(starts, begins, "right") - 1]) // WORD_BYTES
-        cut[begins[1:][block[1:] != block[:-1]]] = True
-        starts = np.flatnonzero(cut)
-    return starts
+    return np.flatnonzero(cut)
 
 
 def _with_space(column: pa.Array) -> pa.Array:

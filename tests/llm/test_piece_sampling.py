@@ -47,3 +47,33 @@ def test_samples_follow_the_lattice_probabilities(model):
     total = sum(expected.values())
     assert set(seen) <= set(expected)
     assert all(abs(seen[w] / n - p / total) < 0.01 for w, p in expected.items())
+
+
+def test_pieces_run_over_every_place_of_a_long_run(model):
+    n, text = 3000, "这是一个没有空格的句子我们可以使用人工智能" * 5 + "abcabcab" * 40
+    letters = np.cumsum([0, *(len(c.encode()) for c in " " + text)])
+    data = np.frombuffer((" " + text).encode() * n, np.uint8)
+    ids, at = model.encode(data, np.arange(n + 1) * letters[-1], np.arange(n, dtype=np.uint64))
+    ends = np.cumsum(model.sizes[ids]) % letters[-1]
+    cut = np.bincount(ends, minlength=letters[-1])[letters[1:-1]] / n
+
+    # The exact share of segmentations that are cut at each letter, by sums from both ends.
+    spelled = {model.decode(np.array([i])).tobytes(): c for i, c in zip(model.ids.tolist(), model.chances.tolist(), strict=True)}
+    body, size = (" " + text).encode(), int(letters[-1])
+    starts = set(letters.tolist())
+
+    def edges(a):
+        known = [(a + k, spelled[body[a:a + k]]) for k in model.lengths.tolist() if a + k <= size and body[a:a + k] in spelled]
+        letter = next((b for b in letters.tolist() if b > a), size)
+        return known if a not in starts or any(b == letter for b, _ in known) else [*known, (letter, model.byte_chance ** (letter - a))]
+
+    before, after = np.zeros(size + 1, np.longdouble), np.zeros(size + 1, np.longdouble)
+    before[0] = after[size] = 1
+    steps = {a: [(b, np.longdouble(c)) for b, c in edges(a)] for a in sorted(starts - {size})}
+    for a in sorted(steps):
+        for b, c in steps[a]:
+            before[b] += before[a] * c
+    for a in sorted(steps, reverse=True):
+        after[a] = sum(c * after[b] for b, c in steps[a])
+    exact = np.array([float(before[a] * after[a] / before[size]) for a in letters[1:-1]])
+    assert np.abs(cut - exact).max() < 0.05 and (exact < 0.99).sum() > 200
