@@ -1,15 +1,17 @@
 """Licence notices in texts, by ordered signature rules.
 
 Each licence has a row with its name, identifier and address; each row gives one rule for every
-way to refer to a licence.  A rule runs only on texts that hold what each of its matches must contain.
-Where detections overlap, the rule of higher priority wins, then the longer detection.
+way to refer to a licence.  Further rules know the wording of common licence texts.  A rule runs only
+on texts that hold what each of its matches must contain.  Where one detection contains another, the
+rule of higher priority wins, then the longer detection.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -76,9 +78,28 @@ LICENSES = [
 _VERSION = r"(?:(?:,? ?\(?(?:version|v\.?) ?| )(?P<version>\d(?:\.\d)?)\b)?"
 _LICENSE = r"(?:public )?licen[cs]e"
 _GRANT = r"(?:licen[cs]ed|released|distributed|available|published)(?: to you)? under "
+#: Wording that only a licence's own text has.
+WORDING = [
+    ("mit", r"permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+    ("apache-2.0", r"apache license version 2\.0, january 2004"),
+    ("bsd", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("bsd-3-clause", r"neither the name of [^.]{1,200}? may be used to endorse or promote products derived"),
+    ("bsd-4-clause", r"all advertising materials mentioning features or use of this software must display"),
+    ("isc", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee"),
+    ("zlib", r"altered source versions must be plainly marked as such, and must not be misrepresented"),
+    ("boost", r"boost software license - version 1\.0"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("gpl", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("mpl-2.0", r"this source code form is subject to the terms of the mozilla public license"),
+    ("wtfpl", r"you just do what the fuck you want to"),
+]
+WORDING_PRIORITY = 98
+
+_SPDX = r"spdx-license-identifier:[^\n]*"
 #: Priority of each way to refer to a licence, a pattern and a part that every match contains, and the whole pattern.
+#: An identifier counts anywhere in the expression of an SPDX line.
 FORMS = [
-    (95, r"spdx-license-identifier:", "", r"spdx-license-identifier: ?[^\n]{{0,80}}?(?<![\w.-]){id}(?![\w-])"),
+    (95, _SPDX, "", r"(?<![\w.-]){id}(?![\w-])"),
     (90, _GRANT, "{keyword}", _GRANT + r"(?:the )?(?:terms of )?(?:the )?{name}(?: {license})?{version}"),
     (80, r"licen[cs]e ?[:=]", "", r"(?<![\w.-])licen[cs]e ?[:=] ?[\"']?{id}(?![\w-])"),
     (75, r"", "{host}", r"{address}[\w./-]*"),
@@ -98,6 +119,11 @@ def _compiled(pattern: str) -> re.Pattern[str]:
     return re.compile(pattern.replace(" ", r"\s"))
 
 
+def _flowing(wording: str) -> re.Pattern[str]:
+    """A wording with any run of white space and comment signs between its words."""
+    return re.compile(wording.replace(" ", r"[\s*#/;]+"))
+
+
 def rules() -> list[Rule]:
     """One rule for each licence and form, by priority, then in the order of the table."""
     out = []
@@ -106,15 +132,30 @@ def rules() -> list[Rule]:
         for priority, lead, part, form in FORMS:
             text = form.format(id=f"(?:{identifier})", name=f"(?:{name})", address=address, license=_LICENSE, version=_VERSION)
             out.append(Rule(label, priority, _compiled(lead), part.format(keyword=keyword, host=host), _compiled(text)))
+    for label, text in WORDING:
+        # The longest plain word of a wording stands in each of its matches.
+        out.append(Rule(label, WORDING_PRIORITY, re.compile(""), max(re.findall(r"(?<![\\\w])[a-z]+(?![\w?*{)])", text), key=len), _flowing(text)))
     return sorted(out, key=lambda r: -r.priority)
 
 
 def resolve(found: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Of overlapping (start, end, priority, label), the one of higher priority, then the longer, then the earlier, then the first given."""
+    """Suppress detections (start, end, priority, label) that contain, or lie in, one of higher priority or a longer one of the same.
+
+    Detections that merely overlap both stay; of equal ones the first given stays.
+    """
     kept: list[tuple[int, int, int, str]] = []
-    for start, end, priority, label in sorted(found, key=lambda x: (-x[2], x[0] - x[1], x[0])):
-        if all(end <= a or start >= b for a, b, _, _ in kept):
-            kept.append((start, end, priority, label))
+    for _, level in groupby(sorted(found, key=lambda x: (-x[2], x[0], -x[1])), lambda x: x[2]):
+        kept.sort()
+        starts = [k[0] for k in kept]
+        furthest = [0, *accumulate((k[1] for k in kept), max)]
+        nearest = [*accumulate((k[1] for k in reversed(kept)), min)][::-1]
+        reach = 0
+        for start, end, priority, label in level:
+            inside = furthest[bisect_right(starts, start)] >= end
+            around = (after := bisect_left(starts, start)) < len(starts) and nearest[after] <= end
+            if not inside and not around and reach < end:
+                kept.append((start, end, priority, label))
+                reach = end
     return sorted(kept)
 
 
@@ -143,11 +184,15 @@ class Scanner:
     def detect(self, text: str) -> list[tuple[int, int, int, str]]:
         """Resolved detections in a lower-case text: start, end, priority, label with its version."""
         found = []
-        for rule in (r for lead, form in self.forms if lead.search(text) for r in form):
-            if rule.part in text:
-                for m in rule.pattern.finditer(text):
-                    version = m.groupdict().get("version")
-                    found.append((m.start(), m.end(), rule.priority, f"{rule.label}-{version}" if version else rule.label))
+        for lead, form in self.forms:
+            if not lead.search(text):
+                continue
+            spans = [m.span() for m in lead.finditer(text)] if lead.pattern == _SPDX else [(0, len(text))]
+            for rule in form:
+                if rule.part in text:
+                    for m in (m for span in spans for m in rule.pattern.finditer(text, *span)):
+                        version = m.groupdict().get("version")
+                        found.append((m.start(), m.end(), rule.priority, f"{rule.label}-{version}" if version else rule.label))
         return resolve(found)
 
 

@@ -31,6 +31,52 @@ def test_overlaps_go_to_priority_then_length():
     assert [x[3] for x in found] == ["lgpl-3"]
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal in the Software without restriction"""
+BSD = """Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met: 3. Neither the name of the copyright holder nor
+# the names of its contributors may be used to endorse or promote products derived from this software"""
+APACHE = """                                 Apache License
+                           Version 2.0, January 2004"""
+
+
+def test_licence_texts_and_expressions():
+    scanner = Scanner()
+    for text, labels in {
+        MIT: {"mit"}, BSD: {"bsd", "bsd-3-clause"}, APACHE: {"apache-2.0"}, "SPDX-License-Identifier: MIT OR Apache-2.0": {"mit", "apache"},
+        "SPDX-License-Identifier: (" + "LicenseRef-x AND " * 20 + "ISC)\nmit": {"isc"},
+    }.items():
+        assert {x[3] for x in scanner.detect(text.lower())} == labels
+
+
+def test_detections_contain_each_other_as_a_plain_search_says():
+    import random
+
+    def plain(found):
+        kept = []
+        for s, e, p, label in sorted(found, key=lambda x: (-x[2], x[0], -x[1])):
+            higher = [k for k in kept if k[2] > p]
+            if not any((a <= s and e <= b) or (s <= a and b <= e) for a, b, *_ in higher) and not any(a <= s and e <= b for a, b, q, _ in kept if q == p):
+                kept.append((s, e, p, label))
+        return sorted(kept)
+
+    rng = random.Random(2)
+    for _ in range(300):
+        found = [(s := rng.randrange(40), s + rng.randint(1, 12), rng.choice([60, 75, 90]), str(i)) for i in range(rng.randint(0, 15))]
+        assert resolve(found) == plain(found)
+
+
+def test_long_texts_of_notices_take_time_in_proportion():
+    import time
+
+    scanner, took = Scanner(), []
+    for n in (2_000, 20_000):
+        text, start = "released under the mit license; see opensource.org/licenses/mit\n" * n, time.perf_counter()
+        assert len(scanner.detect(text)) == 2 * n
+        took.append(time.perf_counter() - start)
+    assert took[1] < 40 * took[0]
+
+
 def test_every_match_of_a_rule_is_found():
     scanner = Scanner()
     for text, labels in {
