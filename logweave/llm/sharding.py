@@ -48,7 +48,10 @@ def interleave(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_id",
                       chance.alias("chance"), *[c.alias(n) for n, c in names.items()])
     own = own.withColumn("part", F.floor(F.col("chance") * ranges / _FRACTIONS))
     ranked = _places(own, ["stratum"], "part", ties)
-    fraction = (F.col("place") + 0.5) / F.col("size")
+    # A source with fewer rows than shards cannot reach them all; each such source begins at a place of its own.
+    chance = (F.pmod(F.xxhash64("stratum", F.lit(seed)), F.lit(_FRACTIONS)) + 0.5) / _FRACTIONS
+    offset = F.when(F.col("size") < shards, chance).otherwise(0.5)
+    fraction = (F.col("place") + offset) / F.col("size")
     ranked = ranked.select("k", "stratum", *ties[:1], *names, fraction.alias("fraction")).withColumn("part", F.floor(F.col("fraction") * ranges))
     ordered = _places(ranked.withColumn("all", F.lit(0)), ["all"], "part", ["fraction", "stratum", *ties])
     shard = F.floor(F.col("place") * shards / F.col("size"))

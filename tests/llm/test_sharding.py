@@ -30,3 +30,9 @@ def test_sizes_and_odd_rows(spark):
     assert sorted((r["size"], r["text_crc32"] or 0) for r in got) == [(1, 0), (1, 0), (3, checksum), (3, checksum)]
     assert Counter(r["shard"] for r in got) == {0: 2, 1: 2}
     assert mixture_shards(docs.limit(0)).count() == 0
+
+
+def test_many_small_sources_spread_over_all_shards(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "if(id < 3000, 'large', concat('s', id)) AS source")
+    got = interleave(docs, 8, carried=("source",)).where("source <> 'large'").groupBy("shard").count().collect()
+    assert len(got) == 8 and all(80 < r["count"] < 170 for r in got)
