@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.columns import mix, shingle_hashes, slices, text_bytes, word_hashes
@@ -65,8 +65,13 @@ def tree_prefixes(shingles: np.ndarray, at: np.ndarray, trees: int, depth: int)
     return keys.view(np.int64)
 
 
+def _rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Key, text, and a hash of the text, which tells rows apart that share a key or have none."""
+    return docs.select(F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("print"), F.col(text).alias("t"))
+
+
 def sketches(docs: DataFrame, trees: int, depth: int, key: str, text: str, size: int) -> DataFrame:
-    """``k, class, prefixes`` of each row; class and prefixes are null where the text has no word."""
+    """``k, print, class, prefixes`` of each row; class and prefixes are null where the text has no word."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "t"):
@@ -76,9 +81,9 @@ def sketches(docs: DataFrame, trees: int, depth: int, key: str, text: str, size:
                 prefixes = tree_prefixes(shingles, to, trees, depth) if len(shingles) else np.zeros((0, trees), np.int64)
                 ends = np.concatenate([[0], np.cumsum(~empty)]) * trees
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(prefixes.ravel()))
-                yield pa.RecordBatch.from_arrays([part.column("k"), pa.array(text_class(words, at), mask=empty), lists], ["k", "class", "prefixes"])
+                yield pa.RecordBatch.from_arrays([part.column("k"), part.column("print"), pa.array(text_class(words, at), mask=empty), lists], ["k", "print", "class", "prefixes"])
 
-    return docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).mapInArrow(sketch, "k long, class long, prefixes array<long>")
+    return _rows(docs, key, text).mapInArrow(sketch, "k long, print long, class long, prefixes array<long>")
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
@@ -165,26 +170,19 @@ def _verify(table: pa.Table, threshold: float) -> pa.Table:
     return pa.table([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*out, strict=True)], ["class", "linked", "links"])
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id",
-                      text: str = "text", trees: int = TREES, target_recall: float = TARGET_RECALL,
-                      block_rows: int = BLOCK_ROWS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``key, class_id, group_id, links`` for every row of ``docs``.
-
-    ``class_id`` is the least key among documents with the same words, ``group_id`` the least key
-    among all documents connected by links, and ``links`` the number of other documents whose
-    n-gram sets have a Jaccard similarity of ``threshold`` or more with the document's own.  Texts
-    of fewer than ``shingle_words`` words have one n-gram, the whole text.  Null texts and texts
-    without a word are like nothing else: their ids are their own key and their links 0.
-    """
+def _grouped(docs: DataFrame, threshold: float, shingle_words: int, key: str, text: str, trees: int, target_recall: float,
+             block_rows: int, block_bytes: int) -> DataFrame:
+    """``k, print, first, lead, links`` of every row; ``first`` and ``lead`` name the least row of its class and group."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     drawn = sketches(docs, trees, prefix_depth(threshold, trees, target=target_recall), key, text, shingle_words).checkpoint()
     known = drawn.where("class IS NOT NULL")
-    classes = (known.groupBy("class", "k").agg(F.count("*").alias("rows")).groupBy("class")
-               .agg(F.min(F.struct("k", "rows")).alias("least"), F.sum("rows").alias("copies"))
-               .select("class", F.col("least.k").alias("first"), F.col("least.rows").alias("rows"), "copies").checkpoint())
+    name = F.struct(F.col("k").isNull().alias("nameless"), "k", "print")
+    classes = (known.groupBy("class", "k", "print").agg(F.count("*").alias("rows")).groupBy("class")
+               .agg(F.min(F.struct(name.alias("first"), "rows")).alias("least"), F.sum("rows").alias("copies"))
+               .select("class", "least.first", "least.rows", "copies").checkpoint())
     groups = candidate_groups(known.select("class", F.explode("prefixes").alias("prefix")).distinct())
-    members = groups.join(classes, "class").select("class", "group", F.col("first").alias("k"), "rows", "copies").checkpoint()
+    members = groups.join(classes, "class").select("class", "group", "first.k", "first.print", "rows", "copies").checkpoint()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,9 +194,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("class", "group", "rows", "copies")), pa.array(sets, pa.binary())],
                                                  ["class", "group", "rows", "copies", "shingles"]).filter(same)
 
-    texts = (docs.select(F.col(key).cast("long").alias("k"), F.col(text).alias("t")).join(members, "k").select("class", "group", "rows", "copies", "t")
+    rows = _rows(docs, key, text)
+    texts = (rows.join(members, (rows["print"] == members["print"]) & rows["k"].eqNullSafe(members["k"])).select("class", "group", "rows", "copies", "t")
              .mapInArrow(gather, "class long, group long, rows long, copies long, shingles binary").checkpoint())
-    # A class whose least key is repeated has come once for each of those rows.
+    # A class whose least row is repeated has come once for each of those rows.
     texts = texts.where("rows = 1").unionByName(texts.where("rows > 1").dropDuplicates(["class"]))
     sizes = texts.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum(F.octet_length("shingles")) / block_bytes)).cast("int").alias("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -213,22 +212,44 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_wor
     told = (classes.join(counts, "class", "left").join(roots.withColumnRenamed("node", "class"), "class", "left")
             .select("class", F.coalesce("root", "class").alias("root"), "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     told = told.checkpoint()
-    firsts = told.groupBy("root").agg(F.min("first").alias("group_id"))
-    told = told.join(firsts, "root").select("class", F.col("first").alias("class_id"), "group_id", "links").checkpoint()
-    return drawn.select("k", "class").join(told, "class", "left").select(
-        F.col("k").alias(key), F.coalesce("class_id", "k").alias("class_id"), F.coalesce("group_id", "k").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links"))
+    firsts = told.groupBy("root").agg(F.min("first").alias("lead"))
+    told = told.join(firsts, "root").select("class", "first", "lead", "links").checkpoint()
+    return drawn.select("k", "print", "class").join(told, "class", "left").select(
+        "k", "print", F.coalesce("first", name).alias("first"), F.coalesce("lead", name).alias("lead"), F.coalesce("links", F.lit(0)).alias("links"))
+
+
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id",
+                      text: str = "text", trees: int = TREES, target_recall: float = TARGET_RECALL,
+                      block_rows: int = BLOCK_ROWS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``key, class_id, group_id, links`` for every row of ``docs``.
+
+    ``class_id`` is the least key among documents with the same words, ``group_id`` the least key
+    among all documents connected by links, and ``links`` the number of other documents whose
+    n-gram sets have a Jaccard similarity of ``threshold`` or more with the document's own.  Texts
+    of fewer than ``shingle_words`` words have one n-gram, the whole text.  Null texts and texts
+    without a word are like nothing else: their ids are their own key and their links 0.  Rows
+    without a key count as documents; they give a class or group its id only if no other row can.
+    """
+    found = _grouped(docs, threshold, shingle_words, key, text, trees, target_recall, block_rows, block_bytes)
+    return found.select(F.col("k").alias(key), F.col("first.k").alias("class_id"), F.col("lead.k").alias("group_id"), "links")
 
 
 def one_of_each_group(docs: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of each group of similar documents the one with the least key.
 
-    Of rows that repeat both key and text, one stays.
+    Rows without a key come last.  Of rows that repeat both key and text, one stays; rows that only
+    share a key have nothing to do with each other.
     """
-    groups = similar_documents(docs, threshold, key=key, text=text)
-    found = (groups.groupBy(key).agg(F.min("group_id").alias("least"), F.count("*").alias("rows"))
-             .select(key, (F.col("least") < F.col(key)).alias("gone"), "rows").where("gone OR rows > 1").checkpoint())
-    kept = docs.join(found.select(key), key, "left_anti").select(docs.columns)
-    repeated = found.where("NOT gone").select(key)
+    groups = _grouped(docs, threshold, SHINGLE_WORDS, key, text, TREES, TARGET_RECALL, BLOCK_ROWS, BLOCK_BYTES)
+    own = F.struct(F.col("k").isNull(), "k", "print")
+    found = (groups.groupBy("k", "print").agg(F.min("lead").alias("lead"), F.count("*").alias("rows"))
+             .select("k", "print", (F.col("lead") < own).alias("gone"), "rows").where("gone OR rows > 1").checkpoint())
+
+    def same(rows: DataFrame) -> Column:
+        return docs[key].cast("long").eqNullSafe(rows["k"]) & (F.xxhash64(docs[text]) == rows["print"])
+
+    kept = docs.join(found, same(found), "left_anti").select(docs.columns)
+    repeated = found.where("NOT gone")
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, key, "left_semi").select(docs.columns).dropDuplicates([key, text]))
+    return kept.unionByName(docs.join(repeated, same(repeated), "left_semi").select(docs.columns).dropDuplicates([key, text]))

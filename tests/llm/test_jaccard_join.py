@@ -63,6 +63,16 @@ def test_repeated_rows_are_copies(spark):
     assert sorted(x for x in kept if x[0]) == [(1, a), (3, "other"), (3, "own")]
 
 
+def test_rows_without_a_key_or_with_a_shared_one(spark):
+    a = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, a), (None, a + " x"), (1, a + " y"), (2, a), (2, "unrelated"), (None, "alone"), (None, "b " + a[300:]), (None, "b " + a[300:] + " c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(jaccard_join.similar_documents(docs).collect(), key=str)
+    assert sorted((r["class_id"] or 0, r["group_id"] or 0, r["links"]) for r in got) == [(0, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 3), (1, 1, 3), (2, 1, 3), (2, 1, 3), (2, 2, 0)]
+    kept = {(r["doc_id"], r["text"]) for r in jaccard_join.one_of_each_group(docs).collect()}
+    assert len(kept) == 4 and {(1, a + " y"), (2, "unrelated"), (None, "alone")} < kept
+
+
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
