@@ -20,8 +20,10 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 300
 #: Rows per language, about, that a profile is counted on.
 TRAINING_ROWS = 2000
-#: Held-out rows, about, that the least score is set on, and the fewest that can set it.
-SCORED_ROWS, LEAST_SCORED_ROWS = 8000, 30
+#: Held-out rows, about, that the least score is set on.
+SCORED_ROWS = 8000
+#: What is assumed of scores before any is seen, and the rows that this counts for.
+ASSUMED_MEAN, ASSUMED_SPREAD, ASSUMED_ROWS = 0.5, 0.1, 3
 _LETTER_BITS = 18  # every letter's code point is below 2**18
 _BLOCK = 1 << 20
 
@@ -178,14 +180,19 @@ def least_score(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text:
     """The score below which a text is in none of the learned languages.
 
     It lies five standard deviations below the mean score of labelled rows that are held out from
-    training, so that clean texts stay and a few wrong labels hardly move it; 0 if such rows are few.
+    training, so that clean texts stay and a few wrong labels hardly move it.  A few assumed rows
+    are added to them, so that little evidence gives a low threshold, and none gives 0.
     """
     rows = docs.where(held_out(key) & F.col(lang).isNotNull() & F.col(text).isNotNull())
     share = min(1.0, SCORED_ROWS / max(1, rows.count()))
     picked = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30))
+    score = F.col("score")
     found = identify(picked, profiles, key, text).where(F.col("lang_pred") != UNDETERMINED).agg(
-        F.count("*").alias("n"), F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).first()
-    return max(0.0, found["mean"] - 5 * found["spread"]) if found["n"] >= LEAST_SCORED_ROWS else 0.0
+        F.count("*").alias("n"), F.coalesce(F.sum(score), F.lit(0.0)).alias("sum"), F.coalesce(F.sum(score * score), F.lit(0.0)).alias("squares")).first()
+    n = found["n"] + ASSUMED_ROWS
+    mean = (found["sum"] + ASSUMED_ROWS * ASSUMED_MEAN) / n
+    spread = max(0.0, (found["squares"] + ASSUMED_ROWS * (ASSUMED_MEAN**2 + ASSUMED_SPREAD**2)) / n - mean**2) ** 0.5
+    return max(0.0, mean - 5 * spread)
 
 
 def label_languages(docs: DataFrame) -> DataFrame:
