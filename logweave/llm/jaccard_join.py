@@ -5,18 +5,22 @@ minimum hashes; documents that share a prefix of it are candidates.  The shorter
 more similar pairs it finds, so prefixes are shortened until pairs at the threshold are found with
 the target probability.  Every candidate pair is then checked on the documents' full n-gram sets.
 
-Documents with the same words in the same order form one class and are compared once.  Candidate
-classes are gathered into connected groups, groups are cut into blocks, and each pair of blocks is
-verified by matrix products.  Only counts and a spanning set of links leave a task, so a group of
-m near copies gives about m rows and not m * m.
+Documents with the same words in the same order form one class and are compared once, and only
+with classes that share a prefix with them.  Classes connected by shared prefixes go to one task
+while they fit into a block.  A larger group, such as a long chain of loosely related documents,
+is taken apart into its tree nodes, and each pair is compared in the first tree that has it.  Only
+counts and a spanning set of links leave a task, so a group of m near copies gives about m rows
+and not m * m.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +36,10 @@ TARGET_RECALL = 0.998
 #: Classes, and bytes of their n-grams, in a block.
 BLOCK_ROWS = 4096
 BLOCK_BYTES = 64 << 20
-_COLUMNS = 4096
+#: Bytes of n-grams that small groups share a task with.
+PACK_BYTES = 32 << 20
+_COLUMNS = 1 << 16
+_WHOLE = -1  # in place of a tree's number: the unit is a whole group
 
 
 def prefix_depth(threshold: float, trees: int = TREES, full_depth: int = FULL_DEPTH, target: float = TARGET_RECALL) -> int:
@@ -94,33 +101,49 @@ def candidate_groups(classes: DataFrame) -> DataFrame:
     return components(edges).select(F.col("node").alias("class"), F.col("root").alias("group"))
 
 
-def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """How many elements each set on the left shares with each on the right."""
-    out = np.zeros((len(left), len(right)), np.float32)
-    a, b = np.concatenate(left), np.concatenate(right)
-    common = np.intersect1d(a, b)
-    rows = [np.repeat(np.arange(len(x)), [len(s) for s in x]) for x in (left, right)]
-    at = [np.searchsorted(common, x) for x in (a, b)]
-    known = [common[np.minimum(i, len(common) - 1)] == x if len(common) else np.zeros(len(x), bool) for i, x in zip(at, (a, b), strict=True)]
-    pairs = [(i[k], r[k]) for i, k, r in zip(at, known, rows, strict=True)]
+def candidates(left: np.ndarray, right: np.ndarray, tree: int = _WHOLE) -> np.ndarray:
+    """Which rows of prefixes agree in some tree, or agree in ``tree`` and in none before it."""
+    found = np.zeros((len(left), len(right)), bool)
+    for t in range(left.shape[1] if tree == _WHOLE else tree):
+        found |= left[:, t, None] == right[None, :, t]
+    return found if tree == _WHOLE else (left[:, tree, None] == right[None, :, tree]) & ~found
+
+
+def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float, asked: np.ndarray) -> np.ndarray:
+    """Which of the pairs in ``asked`` have a Jaccard similarity of ``threshold`` or more.
+
+    Sets become rows of bits, one for each element that both sides have, and a pair shares the bits
+    that are set in both of its rows.
+    """
+    shared = np.zeros(asked.shape, np.int32)
+    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), n) for side, n in zip((left, right), sizes, strict=True)]
+    values = [np.concatenate(side) for side in (left, right)]
+    if left is right:
+        common, times = np.unique(values[0], return_counts=True)
+        common = common[times > 1]
+    else:
+        common = np.intersect1d(*values)
+    places = [np.searchsorted(common, v) for v in values]
     for start in range(0, len(common), _COLUMNS):
         width = min(_COLUMNS, len(common) - start)
         sides = []
-        for (i, r), n in zip(pairs, (len(left), len(right)), strict=True):
-            side, here = np.zeros((n, width), np.float32), (i >= start) & (i < start + width)
-            side[r[here], i[here] - start] = 1
-            sides.append(side)
-        out += sides[0] @ sides[1].T
+        for side, row, value, place in zip((left, right), rows, values, places, strict=True):
+            here = np.flatnonzero((place >= start) & (place < start + width))
+            here = here[common[place[here]] == value[here]]
+            bits = np.zeros((len(side), -(-width // 64)), np.uint64)
+            column = (place[here] - start).astype(np.uint64)
+            np.bitwise_or.at(bits, (row[here], (column >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (column & np.uint64(63)))
+            sides.append(bits)
+        for i in np.flatnonzero(asked.any(axis=1) & sides[0].any(axis=1)):
+            partners, filled = np.flatnonzero(asked[i]), np.flatnonzero(sides[0][i])
+            shared[i, partners] += np.bitwise_count(sides[1][np.ix_(partners, filled)] & sides[0][i, filled]).sum(axis=1, dtype=np.int32)
+    out = np.zeros(asked.shape, bool)
+    for i in range(len(left)):
+        out[i] = asked[i] & (shared[i] >= threshold * (sizes[0][i] + sizes[1] - shared[i]) - 1e-9)
     return out
 
 
-def similar(left: list[np.ndarray], right: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Which pairs of sets have a Jaccard similarity of ``threshold`` or more."""
-    shared = _shared(left, right).astype(np.float64)
-    sizes = [np.array([len(s) for s in x], np.float64) for x in (left, right)]
-    return shared >= threshold * (sizes[0][:, None] + sizes[1][None, :] - shared) - 1e-9
-
-
 def _roots(links: np.ndarray) -> np.ndarray:
     """Least index connected with each row of a symmetric matrix of links."""
     roots = np.full(len(links), -1)
@@ -134,26 +157,28 @@ def _roots(links: np.ndarray) -> np.ndarray:
 
 
 def _verify(table: pa.Table, threshold: float) -> pa.Table:
-    """Links between the classes of one pack: candidate groups, each as one pair of blocks."""
-    columns = {c: table.column(c).to_numpy() for c in ("group", "low", "high", "block", "class", "copies")}
-    order = np.lexsort([columns[c] for c in ("class", "block", "high", "low", "group")])
+    """Links between the classes of one pack: groups or tree nodes, each as one pair of blocks."""
+    columns = {c: table.column(c).to_numpy() for c in ("unit", "tree", "low", "high", "block", "class", "copies")}
+    order = np.lexsort([columns[c] for c in ("class", "block", "high", "low", "tree", "unit")])
     columns = {c: v[order] for c, v in columns.items()}
     sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").take(pa.array(order)).to_pylist()]
+    prefixes = pc.list_flatten(table.column("prefixes")).to_numpy().reshape(len(order), -1)[order]
     change = np.zeros(len(order), bool)
-    for c in ("group", "low", "high"):
+    for c in ("unit", "tree", "low", "high"):
         change[1:] |= columns[c][1:] != columns[c][:-1]
     cuts = [0, *np.flatnonzero(change), len(order)]
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         low, high = columns["low"][start], columns["high"][start]
         middle = start + int(np.searchsorted(columns["block"][start:end], low, side="right"))
-        classes, copies = columns["class"], columns["copies"]
+        classes, copies, tree = columns["class"], columns["copies"], columns["tree"][start]
         if low == high:
-            links = similar(sets[start:end], sets[start:end], threshold)
-            np.fill_diagonal(links, False)
+            own = sets[start:end]
+            links = similar(own, own, threshold, np.triu(candidates(prefixes[start:end], prefixes[start:end], tree), 1))
+            links |= links.T
             out.append((classes[start:end], classes[start:end][_roots(links)], links @ copies[start:end]))
         elif start < middle < end:
-            links = similar(sets[start:middle], sets[middle:end], threshold)
+            links = similar(sets[start:middle], sets[middle:end], threshold, candidates(prefixes[start:middle], prefixes[middle:end], tree))
             least = np.where(links.any(axis=1), links.argmax(axis=1), -1)
             own = classes[start:middle]
             out.append((own, np.where(least < 0, own, classes[middle:end][least]), links @ copies[middle:end]))
@@ -178,11 +203,11 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, key: str, te
     drawn = sketches(docs, trees, prefix_depth(threshold, trees, target=target_recall), key, text, shingle_words).checkpoint()
     known = drawn.where("class IS NOT NULL")
     name = F.struct(F.col("k").isNull().alias("nameless"), "k", "print")
-    classes = (known.groupBy("class", "k", "print").agg(F.count("*").alias("rows")).groupBy("class")
-               .agg(F.min(F.struct(name.alias("first"), "rows")).alias("least"), F.sum("rows").alias("copies"))
-               .select("class", "least.first", "least.rows", "copies").checkpoint())
-    groups = candidate_groups(known.select("class", F.explode("prefixes").alias("prefix")).distinct())
-    members = groups.join(classes, "class").select("class", "group", "first.k", "first.print", "rows", "copies").checkpoint()
+    classes = (known.groupBy("class", "k", "print").agg(F.count("*").alias("rows"), F.first("prefixes").alias("prefixes")).groupBy("class")
+               .agg(F.min(F.struct(name.alias("first"), "rows", "prefixes")).alias("least"), F.sum("rows").alias("copies"))
+               .select("class", "least.first", "least.rows", "least.prefixes", "copies").checkpoint())
+    groups = candidate_groups(classes.select("class", F.explode("prefixes").alias("prefix")))
+    members = groups.join(classes, "class").select("class", "group", "first.k", "first.print", "rows", "copies", "prefixes").checkpoint()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,21 +216,33 @@ def _grouped(docs: DataFrame, threshold: float, shingle_words: int, key: str, te
                 shingles, to = shingle_hashes(words, at, shingle_words)
                 sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(to[:-1], to[1:], strict=True)]
                 same = pa.array(text_class(words, at) == part.column("class").to_numpy())
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("class", "group", "rows", "copies")), pa.array(sets, pa.binary())],
-                                                 ["class", "group", "rows", "copies", "shingles"]).filter(same)
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("class", "group", "rows", "copies", "prefixes")), pa.array(sets, pa.binary())],
+                                                 ["class", "group", "rows", "copies", "prefixes", "shingles"]).filter(same)
 
     rows = _rows(docs, key, text)
-    texts = (rows.join(members, (rows["print"] == members["print"]) & rows["k"].eqNullSafe(members["k"])).select("class", "group", "rows", "copies", "t")
-             .mapInArrow(gather, "class long, group long, rows long, copies long, shingles binary").checkpoint())
+    texts = (rows.join(members, (rows["print"] == members["print"]) & rows["k"].eqNullSafe(members["k"])).select("class", "group", "rows", "copies", "prefixes", "t")
+             .mapInArrow(gather, "class long, group long, rows long, copies long, prefixes array<long>, shingles binary").checkpoint())
     # A class whose least row is repeated has come once for each of those rows.
     texts = texts.where("rows = 1").unionByName(texts.where("rows > 1").dropDuplicates(["class"]))
-    sizes = texts.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum(F.octet_length("shingles")) / block_bytes)).cast("int").alias("blocks"))
+    weight = F.octet_length("shingles")
+
+    def measured(units: DataFrame, *by: str) -> DataFrame:
+        blocks = F.greatest(F.ceil(F.count("*") / block_rows), F.ceil(F.sum(weight) / block_bytes)).cast("int")
+        return units.groupBy(*by).agg(blocks.alias("blocks"), F.count("*").alias("members"), F.sum(weight).alias("bytes"))
+
+    sizes = measured(texts, "group").checkpoint()
+    total = sizes.where("blocks = 1").agg(F.sum("bytes")).first()[0] or 0
+    packs = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / PACK_BYTES))
+    whole = (texts.join(sizes.where("blocks = 1"), "group")
+             .select(F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack"), F.col("group").alias("unit"), F.lit(_WHOLE).alias("tree"),
+                     *[F.lit(0).alias(c) for c in ("low", "high", "block")], "class", "copies", "prefixes", "shingles"))
+    nodes = texts.join(sizes.where("blocks > 1").select("group"), "group").select("*", F.posexplode("prefixes").alias("tree", "unit"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    packs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = (texts.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).select("*", other)
-              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-              .withColumn("pack", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs))).otherwise(F.xxhash64("group", "low", "high"))))
-    links = (blocks.select("pack", "group", "low", "high", "block", "class", "copies", "shingles").groupBy("pack")
+    parts = (nodes.join(measured(nodes, "unit", "tree").where("members > 1"), ["unit", "tree"])
+             .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int")).select("*", other)
+             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+             .withColumn("pack", F.xxhash64("unit", "tree", "low", "high")).select(whole.columns))
+    links = (whole.unionByName(parts).groupBy("pack")
              .applyInArrow(lambda table: _verify(table, threshold), "class long, linked long, links long").checkpoint())
     roots = components(links.select(F.col("class").alias("a"), F.col("linked").alias("b")))
     counts = links.groupBy("class").agg(F.sum("links").alias("links"))

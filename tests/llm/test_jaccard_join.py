@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from logweave.llm import jaccard_join
 from logweave.llm.components import components
 
@@ -86,3 +88,20 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     got = {r["node"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
+
+
+def test_a_chain_is_compared_link_by_link(spark):
+    """Neighbours in the chain share most n-grams, documents further apart few."""
+    words = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(words[5 * i:5 * i + 100])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs, target_recall=0.999999, trees=32, block_rows=16).collect()
+    assert {r["doc_id"]: (r["group_id"], r["links"]) for r in got} == brute(rows)
+
+
+def test_pairs_are_candidates_in_one_tree_only():
+    rng = np.random.default_rng(3)
+    prefixes = rng.integers(0, 4, (50, 6))
+    whole = jaccard_join.candidates(prefixes, prefixes)
+    assert (whole == (prefixes[:, None] == prefixes[None]).any(axis=2)).all()
+    assert (sum(jaccard_join.candidates(prefixes, prefixes, t).astype(int) for t in range(6)) == whole).all()
