@@ -78,4 +78,8 @@ def resolve_revisits(records: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -
     found = found.select("record_id", "url", "captured", F.when(F.col("good"), F.col("stored.record_id")).alias("source_id"), "matched",
                          F.when(F.col("good"), merged_headers(F.col("stored.headers"), F.col("headers"))).otherwise(F.col("headers")).alias("headers"))
     bodies = records.where("kind = 'response'").select(F.col("record_id").alias("source_id"), "body").dropDuplicates(["source_id"])
-    return found.join(bodies, "source_id", "left").select("record_id", "url", "captured", "source_id", "matched", "headers", "body")
+    # Only resolved revisits are joined: the others have no source and would all meet in one task.
+    resolved = found.where("source_id IS NOT NULL").join(bodies, "source_id", "left")
+    alone = found.where("source_id IS NULL").withColumn("body", F.lit(None).cast(bodies.schema["body"].dataType))
+    columns = ["record_id", "url", "captured", "source_id", "matched", "headers", "body"]
+    return resolved.select(columns).unionByName(alone.select(columns))
