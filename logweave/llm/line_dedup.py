@@ -95,13 +95,16 @@ def repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_
     return again.unionByName(same.join(firsts, ["name", "k"]).where("line > first_line").select("k", "print", "line", "lines"))
 
 
-def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS,
+                          count: str = "removed") -> DataFrame:
     """``docs`` with later copies of repeated runs of lines cut from ``text``, and ``removed``, the lines cut.
 
     Each row keeps its other columns.  Rows with a null key or text, and texts without such a run,
     stay as they are with 0 lines removed; rows that repeat a key and its text lose the same lines.
-    A text of which no line remains becomes empty.  ``docs`` may not have a column ``removed``.
+    A text of which no line remains becomes empty.  ``count`` names the column of lines cut; one of
+    that name in ``docs`` is replaced.
     """
+    docs = docs.drop(count)
     runs = repeated_runs(docs, key, text, min_words).groupBy("k", "print").agg(F.collect_set(F.struct("line", "lines")).alias("runs"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(key).cast("long").alias("k"), F.xxhash64(text).alias("print"))
     joined = rows.join(runs, ["k", "print"], "left").select("row", "runs")
@@ -125,6 +128,6 @@ def without_repeated_runs(docs: DataFrame, key: str = "doc_id", text: str = "tex
                 texts.append(kept)
                 removed.append(gone)
             columns[place] = pa.array(texts, columns[place].type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, count])
 
-    return joined.mapInArrow(cut, docs.withColumn("removed", F.lit(0).cast("long")).schema)
+    return joined.mapInArrow(cut, docs.withColumn(count, F.lit(0).cast("long")).schema)

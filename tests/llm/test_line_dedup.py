@@ -50,3 +50,11 @@ def test_odd_rows(spark):
     assert sorted((str(r["doc_id"]), r["text"], r["removed"]) for r in got if r["text"] is not None) == [
         ("1", run, 0), ("1", run, 0), ("3", "", 0), ("4", "own", 2), ("5", run.replace("\n", " "), 0), ("None", run, 0)]
     assert without_repeated_runs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_column_of_the_same_name_is_replaced(spark):
+    docs = spark.createDataFrame([("own", 1, "a b\nc d"), ("own", 2, "a b\nc d\ne")], "removed string, doc_id long, text string")
+    got = without_repeated_runs(docs, min_words=4)
+    assert got.columns == ["doc_id", "text", "removed"]
+    assert sorted(map(tuple, got.collect())) == [(1, "a b\nc d", 0), (2, "e", 2)]
+    assert without_repeated_runs(docs, min_words=4, count="cut").columns == ["removed", "doc_id", "text", "cut"]
