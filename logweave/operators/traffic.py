@@ -104,13 +104,21 @@ def top_pages_of_top_visitors(log: DataFrame, prefix: str = "/id", n_visitors: i
     """Rank pages by hits from the ``n_visitors`` busiest addresses on prefixed pages.
 
     Hits are counted only on valid lines whose path starts with ``prefix``.
-    The visitor set is a bounded top-k, broadcast into a semi-join.
     """
     pages = _valid(log, "ip", "path").filter(F.col("path").startswith(prefix))
-    per_ip = pages.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
+    return _pages_of_busiest(pages.withColumnRenamed("path", "page"), n_visitors, k)
+
+
+def _pages_of_busiest(pages: DataFrame, n_visitors: int, k: int) -> DataFrame:
+    """The ``k`` top pages among hits (``ip, page``) of the ``n_visitors`` busiest addresses.
+
+    Hits are counted once per address and page; both rankings add up these counts.
+    The visitor set is a bounded top-k, broadcast into a semi-join.
+    """
+    counts = pages.groupBy("ip", "page").agg(F.count(F.lit(1)).alias("hits"))
+    per_ip = counts.groupBy("ip").agg(F.sum("hits").alias("hits"))
     top_ips = top_k(per_ip, "hits", ["ip"], n_visitors).select("ip")
-    ranked = (semi_join(pages, top_ips, "ip")
-              .groupBy(F.col("path").alias("page")).agg(F.count(F.lit(1)).alias("hits")))
+    ranked = semi_join(counts, top_ips, "ip").groupBy("page").agg(F.sum("hits").alias("hits"))
     return top_k(ranked, "hits", ["page"], k)
 
 
@@ -125,11 +133,7 @@ def top_pages_of_top_visitors_raw(lines: DataFrame, prefix: str = "/id", n_visit
     pairs = _raw(lines,
                  F.when(ok, ip).otherwise(F.lit("blank")).alias("ip"),
                  F.when(ok, page).otherwise(F.lit("blank")).alias("page"))
-    per_ip = pairs.groupBy("ip").agg(F.count(F.lit(1)).alias("hits"))
-    top_ips = top_k(per_ip, "hits", ["ip"], n_visitors).select("ip")
-    ranked = (semi_join(pairs, top_ips, "ip")
-              .groupBy("page").agg(F.count(F.lit(1)).alias("hits")))
-    return top_k(ranked, "hits", ["page"], k)
+    return _pages_of_busiest(pairs, n_visitors, k)
 
 
 def id_page_hits(log: DataFrame, prefix: str = "/id") -> DataFrame:
