@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from logweave.llm.vector_search import quantized, top_inner_products
+from logweave.llm.vector_search import Cells, quantized, top_inner_products
 
 
 def brute(vectors, k):
@@ -36,3 +37,30 @@ def test_scores_beyond_floating_point_stay_exact(spark):
     rows = spark.createDataFrame([(0, [big, 1]), (1, [big, 3]), (2, [big, 2])], "vec_id long, vector array<long>")
     got = top_inner_products(rows, F.col("vec_id") == 0).collect()
     assert [(r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(1, big * big + 3), (2, big * big + 2)]
+
+
+def test_cells_hold_their_vectors_and_far_ones_are_not_visited():
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.integers(0, 9, (300, 4)) + c for c in (0, 100, 200, 300)]).astype(float)
+    cells = Cells(vectors[::7], 2)
+    own = cells.of(vectors)
+    assert sorted(np.bincount(own)) == [300] * 4
+    cells.numbers = np.arange(4)
+    cells.lows, cells.highs = (np.array([f(vectors[own == c], axis=0) for c in range(4)]) for f in (np.min, np.max))
+    queries = rng.integers(-9, 9, (50, 4)).astype(float)
+    best = np.array([(vectors[own == c] @ queries.T).max(axis=0) for c in range(4)]).T
+    assert (cells.bounds(queries) >= best).all()
+    top = np.sort(vectors @ np.ones(4))[-5]
+    assert (cells.bounds(np.ones((1, 4))) >= top).sum() == 1
+
+
+def test_crowded_cells_other_lengths_and_repeated_keys(spark):
+    """A third of the vectors are equal, some are shorter, and key 7 comes three times."""
+    rng = random.Random(8)
+    vectors = {i: [rng.randint(-9, 9) for _ in range(5)] for i in range(200)} | {i: [2, 2, 2, 2, 2] for i in range(200, 300)}
+    short = {i: [rng.randint(-9, 9) for _ in range(3)] for i in range(300, 330)}
+    repeats = [(7, [-9] * 5), (7, [-9] * 5)]
+    vectors[7] = [9] * 5
+    rows = spark.createDataFrame([*vectors.items(), *short.items(), *repeats], "vec_id long, vector array<long>")
+    got = top_inner_products(rows, F.col("vec_id") % 5 == 0, k=4, shard_rows=32, query_rows=8)
+    assert sorted(map(tuple, got.collect())) == sorted(brute(vectors, 4) + brute(short, 4))
