@@ -18,10 +18,8 @@ from logweave.llm.columns import slices, text_bytes
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 300
-#: Rows per language, about, that a profile is counted on.
-TRAINING_ROWS = 2000
-#: Held-out rows, about, that the least score is set on.
-SCORED_ROWS = 8000
+#: Text that is counted at once, about; its n-grams take many times as much memory.
+COUNTED_BYTES = 1 << 19
 #: What is assumed of scores before any is seen, and the rows that this counts for.
 ASSUMED_MEAN, ASSUMED_SPREAD, ASSUMED_ROWS = 0.5, 0.1, 3
 _LETTER_BITS = 18  # every letter's code point is below 2**18
@@ -110,31 +108,32 @@ class Profiles:
         return self.languages[best], float(1 - moved[best] / (len(top) * self.size))
 
 
-def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                   rows_per_language: int = TRAINING_ROWS, size: int = PROFILE_SIZE) -> Profiles:
-    """Profiles from the labelled rows of ``docs``.
+def _grams_by_language(part: pa.RecordBatch) -> pa.RecordBatch:
+    """``l, g, n``: each language's n-grams in the texts of a slice, and how often each occurs."""
+    texts: dict[str, list[np.ndarray]] = {}
+    for language, letters in zip(part.column("l").to_pylist(), texts_as_letters(part.column("t")), strict=True):
+        texts.setdefault(language, []).append(letters)
+    counted = {language: count_grams(np.concatenate(x)) for language, x in texts.items()}
+    languages = pa.array([language for language, (grams, _) in counted.items() for _ in grams], pa.string())
+    grams, counts = (np.concatenate([x[i] for x in counted.values()]) for i in (0, 1))
+    return pa.RecordBatch.from_arrays([languages, pa.array(grams), pa.array(counts)], ["l", "g", "n"])
 
-    Profiles are counted on about ``rows_per_language`` rows of each language, those with the
-    lowest hash of their key.  Only languages by n-grams come to the driver, ``size`` of each.
-    Rows without text or label teach nothing.
-    """
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).where("l IS NOT NULL AND t IS NOT NULL")
-    counts = {r["l"]: r["n"] for r in rows.groupBy("l").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return Profiles({}, size)
-    share = F.create_map(*[F.lit(x) for l, n in counts.items() for x in (l, min(1.0, rows_per_language / n))])
 
+def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size: int = PROFILE_SIZE) -> Profiles:
+    """Profiles from all labelled rows of ``docs``, each text counted whole.
+
+    Only languages by n-grams come to the driver, ``size`` of each.  Rows without text or label
+    teach nothing.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "t"):
-                for language, letters in zip(part.column("l").to_pylist(), texts_as_letters(part.column("t")), strict=True):
-                    grams, n = count_grams(letters)
-                    yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(n)], ["l", "g", "n"])
+            for part in slices(batch, "t", COUNTED_BYTES):
+                yield _grams_by_language(part)
 
+    rows = docs.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("l IS NOT NULL AND t IS NOT NULL")
     by_count = Window.partitionBy("l").orderBy(F.desc("n"), "g")
     ranked: dict[str, list[int]] = {}
-    picked = rows.where(F.pmod(F.xxhash64("k"), F.lit(1 << 30)) < share[F.col("l")] * (1 << 30)).select("l", "t")
-    top = (picked.mapInArrow(count, "l string, g long, n long").groupBy("l", "g").agg(F.sum("n").alias("n"))
+    top = (rows.mapInArrow(count, "l string, g long, n long").groupBy("l", "g").agg(F.sum("n").alias("n"))
            .withColumn("r", F.row_number().over(by_count)).where(F.col("r") <= size))
     for r in sorted(top.collect(), key=lambda r: r["r"]):
         ranked.setdefault(r["l"], []).append(r["g"])
@@ -179,15 +178,13 @@ def held_out(key: str = "doc_id") -> Column:
 def least_score(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text", lang: str = "lang") -> float:
     """The score below which a text is in none of the learned languages.
 
-    It lies five standard deviations below the mean score of labelled rows that are held out from
+    It lies five standard deviations below the mean score of all labelled rows that are held out from
     training, so that clean texts stay and a few wrong labels hardly move it.  A few assumed rows
     are added to them, so that little evidence gives a low threshold, and none gives 0.
     """
     rows = docs.where(held_out(key) & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, SCORED_ROWS / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < share * (1 << 30))
     score = F.col("score")
-    found = identify(picked, profiles, key, text).where(F.col("lang_pred") != UNDETERMINED).agg(
+    found = identify(rows, profiles, key, text).where(F.col("lang_pred") != UNDETERMINED).agg(
         F.count("*").alias("n"), F.coalesce(F.sum(score), F.lit(0.0)).alias("sum"), F.coalesce(F.sum(score * score), F.lit(0.0)).alias("squares")).first()
     n = found["n"] + ASSUMED_ROWS
     mean = (found["sum"] + ASSUMED_ROWS * ASSUMED_MEAN) / n

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from logweave.llm import language_id
 
@@ -45,6 +47,26 @@ def test_the_least_score_rises_with_the_evidence(spark, data_root):
     assert few == 0 <= more <= all_rows and all_rows > 0.05
 
 
+def test_profiles_are_counted_on_every_row(spark):
+    # Made-up texts of one letter each: letter i occurs in 300 + i rows.
+    counts = {chr(97 + i): 300 + i for i in range(26)}
+    docs = spark.createDataFrame(rows(*((letter, "own") for letter, n in counts.items() for _ in range(n))), SCHEMA)
+    profiles = language_id.learn_profiles(docs)
+    ranks = dict(zip(profiles.grams.tolist(), profiles.ranks[0].tolist(), strict=False))
+    assert sorted(counts, key=lambda x: ranks[ord(x)]) == sorted(counts, reverse=True)
+
+
+def test_the_least_score_comes_from_every_held_out_row(spark):
+    # Made-up texts: every 50th is in the other language's words.
+    docs = spark.range(36000).selectExpr("id AS doc_id", f"IF(id % 50 = 0, substr('{DE}', 1, 9), substr('{EN}', 1, 40)) AS text", "'en' AS lang")
+    profiles = language_id.learn_profiles(docs.limit(100))
+    scores = [r["score"] for r in language_id.identify(docs.where(language_id.held_out()), profiles).collect()]
+    n = len(scores) + language_id.ASSUMED_ROWS
+    mean = (sum(scores) + language_id.ASSUMED_ROWS * language_id.ASSUMED_MEAN) / n
+    squares = sum(x * x for x in scores) + language_id.ASSUMED_ROWS * (language_id.ASSUMED_MEAN**2 + language_id.ASSUMED_SPREAD**2)
+    assert language_id.least_score(docs, profiles) == pytest.approx(mean - 5 * (squares / n - mean**2) ** 0.5, abs=1e-9)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame(rows((EN, None)), SCHEMA)
     assert [r["lang_pred"] for r in language_id.label_languages(docs).collect()] == ["und"]
