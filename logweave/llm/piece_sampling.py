@@ -26,6 +26,8 @@ from logweave.llm.columns import Spans, mix, slices, text_bytes
 MODEL_FILE = "piece_bpe_32k.model"
 #: Runs of more bytes without a space are cut where no piece runs over, and their sums are kept in range.
 WORD_BYTES = 64
+#: Text that is cut at once, about; the lattice takes many times as much memory.
+LATTICE_BYTES = 1 << 19
 _SPACE = "▁"
 _SLOT_BITS = 18
 _SLOT_SHIFT = np.uint64(64 - _SLOT_BITS)
@@ -234,7 +236,7 @@ def sample_pieces(docs: DataFrame, model: PieceModel, key: str = "doc_id", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "t"):
+            for part in slices(batch, "t", LATTICE_BYTES):
                 data, offsets = text_bytes(_with_space(part.column("t")))
                 ids, at = model.encode(data, offsets, part.column("seed").to_numpy().view(np.uint64))
                 spelled, sizes = model.decode(ids), np.concatenate([[0], np.cumsum(model.sizes[ids])])[at]
