@@ -6,14 +6,14 @@
 Mutual-friend counting enumerates, for every owner, the pairs of ids in its
 set.  A hub's set is cut into blocks of at most ``block_size`` ids and the
 pairs are produced per (owner, block, block) unit, so a hub's quadratic work
-is spread over many tasks instead of one; pair counts are then a grouped
-count with partial aggregation, which folds the many repeats of pairs among
-popular accounts inside each task before the shuffle.
+is spread over many tasks instead of one.  Few pairs repeat within a task, so
+they are not counted before the shuffle: they travel as one id with an array of
+its partners, which takes a fraction of the bytes of a row for every pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.relational import top_k, top_k_per_group
@@ -32,37 +32,56 @@ def pair_tasks(edges: DataFrame, total: int) -> int:
     return max(least, min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
 
 
-def _blocked_pairs(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """(id_hi, id_lo) once for every owner and unordered pair of ids in its set.
+def _opened(stripes: DataFrame, key: str, tasks: int) -> DataFrame:
+    """``key, part, id`` for every id in the arrays ``ids`` of ``stripes``, opened after the shuffle.
+
+    All rows of a key meet in one task, unless ``parts`` is above 1: then its ids are dealt out to
+    that many parts by their hash.  Rows equal in all three columns are in one task in any case.
+    """
+    own = F.filter("ids", lambda x: F.pmod(F.xxhash64(x), F.col("parts")) == F.col("part"))
+    dealt = stripes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).withColumn(
+        "ids", F.when(F.col("parts") == 1, F.col("ids")).otherwise(own))
+    return (dealt.filter(F.size("ids") > 0).drop("parts").repartition(tasks, key, "part")
+            .withColumn("id", F.explode("ids")).drop("ids"))
+
+
+def _parts(rows: str) -> Column:
+    """Parts for a key that comes with so many ids."""
+    return F.greatest(F.lit(1), F.ceil(F.col(rows) / F.lit(PAIRS_PER_TASK))).cast("bigint")
+
+
+def pair_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Mutual count of every unordered pair that shares at least one owner.
 
     The join that produces the pairs is sized by the exact number of pairs it
     will emit (sum of d(d-1)/2 over owners), not by its input: its output is
     many times larger than its input, and sizing by input would let adaptive
     execution pack the whole pair explosion into a few tasks.
+
+    Ids are in one order for all owners, by hash, and blocks are ranges of it;
+    each pair is held by the later of its ids.
     """
-    deg = edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2)
+    edges = stored(edges)
+    deg = stored(edges.groupBy("owner").agg(F.count(F.lit(1)).alias("_d")).filter(F.col("_d") >= 2))
     total = deg.agg(F.sum(F.col("_d") * (F.col("_d") - 1) / 2)).first()[0] or 0
     n_parts = pair_tasks(edges, total)
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("int")
-    e = edges.join(deg, "owner").select(
-        "owner", "friend", nb.alias("_nb"),
-        F.pmod(F.xxhash64("friend"), nb).cast("int").alias("_b"))
+    sized = edges.join(deg, "owner")
+    parts = stored(sized.groupBy("friend").agg(F.sum("_d").alias("_n")).select("friend", _parts("_n").alias("parts")))
+    nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("bigint")
+    place = F.pmod(F.xxhash64("friend"), F.lit(1 << 31))
+    blocks = sized.join(parts, "friend").groupBy(
+        "owner", nb.alias("_nb"), F.shiftright(place * nb, 31).alias("_b")).agg(
+        F.sort_array(F.collect_list(F.struct(place.alias("place"), "friend", "parts"))).alias("held"))
     unit = ["owner", "bi", "bj"]
-    left = e.select("owner", F.col("_b").alias("bi"),
-                    F.explode(F.sequence(F.lit(0), F.col("_b"))).alias("bj"),
-                    F.col("friend").alias("x")).repartition(n_parts, *unit)
-    right = e.select("owner", F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("bi"),
-                     F.col("_b").alias("bj"), F.col("friend").alias("y")).repartition(n_parts, *unit)
-    cond = ((left.owner == right.owner) & (left.bi == right.bi) & (left.bj == right.bj)
-            & ((left.bi != left.bj) | (left.x > right.y)))
-    joined = left.join(right, cond, "inner")
-    return joined.select(F.greatest("x", "y").alias("id_hi"), F.least("x", "y").alias("id_lo"))
-
-
-def pair_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Mutual count of every unordered pair that shares at least one owner."""
-    return (_blocked_pairs(edges, block_size).groupBy("id_hi", "id_lo")
-            .agg(F.count(F.lit(1)).alias("mutual")))
+    left = blocks.select("owner", F.col("_b").alias("bi"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_b"))).alias("bj"),
+                         F.col("held.friend").alias("x"), F.col("held.parts").alias("parts")).repartition(n_parts, *unit)
+    right = blocks.select("owner", F.explode(F.sequence(F.col("_b"), F.col("_nb") - 1)).alias("bi"), F.col("_b").alias("bj"),
+                          F.col("held.friend").alias("y")).repartition(n_parts, *unit)
+    stripes = left.join(right, unit).select("bi", "bj", "y", F.posexplode(F.arrays_zip("x", "parts")).alias("at", "later")).select(
+        F.col("later.x").alias("x"), F.col("later.parts").alias("parts"),
+        F.when(F.col("bi") == F.col("bj"), F.slice("y", F.lit(1), F.col("at"))).otherwise(F.col("y")).alias("ids"))
+    counts = _opened(stripes, "x", n_parts).groupBy("x", "part", "id").agg(F.count(F.lit(1)).alias("mutual"))
+    return counts.select(F.greatest("x", "id").alias("id_hi"), F.least("x", "id").alias("id_lo"), "mutual")
 
 
 def id_list_counts(edges: DataFrame) -> DataFrame:
