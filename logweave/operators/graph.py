@@ -273,9 +273,12 @@ def approx_top_mutual_pairs(edges: DataFrame, fraction: float = 0.25, k: int = 1
     return top_k(counts, "mutual_est", ["id_hi", "id_lo"], k).select("id_hi", "id_lo", "mutual_est", "mutual")
 
 
-def _friends_of_friends(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def _friends_of_friends(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, with_known: bool = False) -> DataFrame:
     """(owner, friend) once for every friend of ``owner`` whose own set holds ``friend``.
 
+    With ``with_known`` each id in the owner's own set comes once more, marked as ``known``, and
+    ``part`` tells which rows of an owner share a task.
+
     A popular account links everyone who lists it with everyone on its list.  Both
     sides are cut into blocks, and each pair of blocks is joined on its own.
     """
@@ -285,17 +288,23 @@ def _friends_of_friends(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE)
     listed = edges.groupBy(F.col("friend").alias("via")).agg(F.count(F.lit(1)).alias("_in"))
     listing = edges.groupBy(F.col("owner").alias("via")).agg(F.count(F.lit(1)).alias("_out"))
     via = stored(listed.join(listing, "via").select(
-        "via", blocks("_in").alias("n_in"), blocks("_out").alias("n_out"), (F.col("_in") * F.col("_out")).alias("paths")))
+        "via", blocks("_in").alias("n_in"), blocks("_out").alias("n_out"), "_out", (F.col("_in") * F.col("_out")).alias("paths")))
     n_parts = pair_tasks(edges, via.agg(F.sum("paths")).first()[0] or 0)
+    links = edges.withColumnRenamed("friend", "via").join(via, "via", "left")
+    parts = stored(links.groupBy("owner").agg(F.sum(F.coalesce("_out", F.lit(0)) + 1).alias("_n")).select("owner", _parts("_n").alias("parts")))
 
     unit = ["via", "bi", "bj"]
-    first = edges.withColumnRenamed("friend", "via").join(via, "via").select(
-        "via", "owner", F.pmod(F.xxhash64("owner"), "n_in").cast("int").alias("bi"),
+    first = links.filter(F.col("_out").isNotNull()).join(parts, "owner").select(
+        "via", "owner", "parts", F.pmod(F.xxhash64("owner"), "n_in").cast("int").alias("bi"),
         F.explode(F.sequence(F.lit(0), F.col("n_out") - 1)).alias("bj")).repartition(n_parts, *unit)
-    second = edges.withColumnRenamed("owner", "via").join(via, "via").select(
-        "via", "friend", F.pmod(F.xxhash64("friend"), "n_out").cast("int").alias("bj"),
-        F.explode(F.sequence(F.lit(0), F.col("n_in") - 1)).alias("bi")).repartition(n_parts, *unit)
-    return first.join(second, unit).select("owner", "friend")
+    second = edges.withColumnRenamed("owner", "via").join(via, "via").groupBy(
+        "via", "n_in", F.pmod(F.xxhash64("friend"), "n_out").cast("int").alias("bj")).agg(F.sort_array(F.collect_list("friend")).alias("ids")).select(
+        "via", "ids", "bj", F.explode(F.sequence(F.lit(0), F.col("n_in") - 1)).alias("bi")).repartition(n_parts, *unit)
+    found = first.join(second, unit).select("owner", "parts", "ids", F.lit(False).alias("known"))
+    if not with_known:
+        return _opened(found, "owner", n_parts).select("owner", F.col("id").alias("friend"))
+    own = edges.join(parts, "owner").select("owner", "parts", F.array("friend").alias("ids"), F.lit(True).alias("known"))
+    return _opened(found.unionByName(own), "owner", n_parts).withColumnRenamed("id", "friend")
 
 
 def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
@@ -306,11 +315,10 @@ def friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.filter(F.col("owner") != F.col("friend")).checkpoint()
-    found = _friends_of_friends(edges).filter(F.col("owner") != F.col("friend")).withColumn("known", F.lit(False))
-    counts = found.unionByName(edges.withColumn("known", F.lit(True))).groupBy(
-        F.col("owner").alias("user_id"), F.col("friend").alias("friend_id")).agg(
+    counts = _friends_of_friends(edges, with_known=True).filter(F.col("owner") != F.col("friend")).groupBy("owner", "part", "friend").agg(
         F.count(F.lit(1)).alias("mutual"), F.max("known").alias("known"))
-    return (top_k_per_group(counts.filter(~F.col("known")), ["user_id"], "mutual", ["friend_id"], k)
+    candidates = counts.filter(~F.col("known")).select(F.col("owner").alias("user_id"), F.col("friend").alias("friend_id"), "mutual")
+    return (top_k_per_group(candidates, ["user_id"], "mutual", ["friend_id"], k)
             .select("user_id", "rank", "friend_id", "mutual"))
 
 

@@ -81,13 +81,15 @@ def test_pairs_of_popular_ids_are_counted_in_parts(spark, monkeypatch):
     lines = _random_lists()
     expected, _ = _brute_pairs(lines)
     edges = friend_edges(friend_lists(_lines(spark, lines)))
+    suggested = sorted(map(tuple, graph.friend_suggestions(edges).collect()))
     monkeypatch.setattr(graph, "PAIRS_PER_TASK", 40)
     assert {(a, b): m for a, b, m in graph.pair_counts(edges, block_size=7).collect()} == dict(expected)
+    assert sorted(map(tuple, graph.friend_suggestions(edges).collect())) == suggested
 
 
 def test_no_shuffle_carries_single_pairs(spark):
     edges = friend_edges(friend_lists(_lines(spark, _random_lists())))
-    for found in (graph.pair_counts(edges),):
+    for found in (graph.pair_counts(edges), graph.friend_suggestions(edges)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
         assert keys and not [k for k in keys if re.search(r"(id_hi|owner|user_id)#\d+L, (id_lo|friend|friend_id)#", k)]
