@@ -59,6 +59,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     write_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, [*(partition_by or []), "batch_id"])
 
 
+# A task keeps its rows in memory while it compares them.
+ROWS_PER_TASK = 100_000
+
+
+def _distinct_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Every row once, where copies are known to share ``key``.
+
+    Rows are dealt out by their key first, to as many tasks as their number asks for.  A plain
+    ``distinct()`` also drops copies where rows are read, and holds a file's whole split for that.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, *key).distinct()
+
+
 def store_new_rows(batch: DataFrame, path: str, batch_id: int, key: list[str], day: str) -> list[str | None]:
     """Store the rows of a batch that no earlier batch has brought; returns the days it touches.
 
@@ -66,7 +79,7 @@ def store_new_rows(batch: DataFrame, path: str, batch_id: int, key: list[str], d
     """
     days = days_of(batch, day)
     earlier = read_batches(batch.sparkSession, path, batch.schema).filter(on_days(day, days) & (F.col("batch_id") < batch_id))
-    write_batch(batch.distinct().join(earlier.select(*key), key, "left_anti"), path, batch_id, [day])
+    write_batch(_distinct_rows(batch, key).join(earlier.select(*key), key, "left_anti"), path, batch_id, [day])
     return days
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from logweave.operators import clickstream, keyed, traffic
 from logweave.sources.access_log import access_log
 from logweave.sources.events import parse_user_events
-from logweave.streaming import jobs
+from logweave.streaming import core, jobs
 
 ACCESS = [
     ("node000/access.log.2025-11-03", 1, '10.0.0.1 - - [03/Nov/2025:10:01:00 +0400] "GET /id1 HTTP/1.1" 200 10 "-" "a"'),
@@ -169,3 +171,11 @@ def test_alert_is_taken_back_when_its_hour_fills_up(spark, scratch):
     _arrive(spark, data, "access_lines", [crowd], SCHEMA)
     jobs.run_heavy_client_alerts(spark, data, out)
     assert spark.read.parquet(f"{out}/result").count() == 0
+
+
+def test_a_large_batch_is_compared_by_many_tasks(spark, scratch, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(core, "write_batch", lambda df, *_: tasks.extend(df.groupBy(F.spark_partition_id()).count().collect()))
+    batch = spark.range(0, 600_000, 1, 1).select((F.col("id") % 300_000).alias("line_no"), F.lit("2025-11-03").cast("date").alias("day"))
+    core.store_new_rows(batch, f"{scratch}/out", 0, ["line_no"], "day")
+    assert sum(n for _, n in tasks) == 300_000 and max(n for _, n in tasks) < 100_000
