@@ -8,7 +8,9 @@ set.  A hub's set is cut into blocks of at most ``block_size`` ids and the
 pairs are produced per (owner, block, block) unit, so a hub's quadratic work
 is spread over many tasks instead of one.  Few pairs repeat within a task, so
 they are not counted before the shuffle: they travel as one id with an array of
-its partners, which takes a fraction of the bytes of a row for every pair.
+its partners, which takes a fraction of the bytes of a row for every pair.  Ids next to
+each other in the order of all lists go to the same task: they bring it the same partners,
+which compression then stores once.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ DEFAULT_BLOCK_SIZE = 512
 PAIRS_PER_TASK = 2_000_000
 # More tasks than this only add scheduling work; each then takes more pairs.
 MAX_PAIR_TASKS = 20_000
+PLACE_BITS = 31
 
 
 def pair_tasks(edges: DataFrame, total: int) -> int:
@@ -32,17 +35,24 @@ def pair_tasks(edges: DataFrame, total: int) -> int:
     return max(least, min(MAX_PAIR_TASKS, int(total // PAIRS_PER_TASK) + 1))
 
 
+def _place(key: str) -> Column:
+    """The place of an id in the order that all lists share."""
+    return F.pmod(F.xxhash64(key), F.lit(1 << PLACE_BITS))
+
+
 def _opened(stripes: DataFrame, key: str, tasks: int) -> DataFrame:
     """``key, part, id`` for every id in the arrays ``ids`` of ``stripes``, opened after the shuffle.
 
     All rows of a key meet in one task, unless ``parts`` is above 1: then its ids are dealt out to
     that many parts by their hash.  Rows equal in all three columns are in one task in any case.
+    A task takes a stretch of the keys in the order of their places, and ``part`` is its number.
     """
     own = F.filter("ids", lambda x: F.pmod(F.xxhash64(x), F.col("parts")) == F.col("part"))
     dealt = stripes.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))).withColumn(
         "ids", F.when(F.col("parts") == 1, F.col("ids")).otherwise(own))
-    return (dealt.filter(F.size("ids") > 0).drop("parts").repartition(tasks, key, "part")
-            .withColumn("id", F.explode("ids")).drop("ids"))
+    stretch = F.shiftright(_place(key) * F.lit(tasks), PLACE_BITS)
+    return (dealt.filter(F.size("ids") > 0).drop("parts").withColumn("part", F.pmod(stretch + F.col("part"), F.lit(tasks)).cast("int"))
+            .repartitionById(tasks, "part").withColumn("id", F.explode("ids")).drop("ids"))
 
 
 def _parts(rows: str) -> Column:
@@ -68,9 +78,9 @@ def pair_counts(edges: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataF
     sized = edges.join(deg, "owner")
     parts = stored(sized.groupBy("friend").agg(F.sum("_d").alias("_n")).select("friend", _parts("_n").alias("parts")))
     nb = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block_size))).cast("bigint")
-    place = F.pmod(F.xxhash64("friend"), F.lit(1 << 31))
+    place = _place("friend")
     blocks = sized.join(parts, "friend").groupBy(
-        "owner", nb.alias("_nb"), F.shiftright(place * nb, 31).alias("_b")).agg(
+        "owner", nb.alias("_nb"), F.shiftright(place * nb, PLACE_BITS).alias("_b")).agg(
         F.sort_array(F.collect_list(F.struct(place.alias("place"), "friend", "parts"))).alias("held"))
     unit = ["owner", "bi", "bj"]
     left = blocks.select("owner", F.col("_b").alias("bi"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_b"))).alias("bj"),
@@ -153,6 +163,7 @@ def friendship_pairs(edges: DataFrame) -> DataFrame:
 def mutual_pairs_not_friends(edges: DataFrame, min_mutual: int = 2,
                              block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Pairs with at least ``min_mutual`` mutual friends that are not yet friends."""
+    edges = stored(edges)
     return mutual_friend_counts(edges, min_mutual, block_size).join(
         friendship_pairs(edges), ["id_hi", "id_lo"], "left_anti")
 

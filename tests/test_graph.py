@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from logweave.operators import graph
 from logweave.sources.graph import friend_edges, friend_lists, parse_adjacency
 
@@ -167,3 +169,10 @@ def test_graph_ingest_job_quarantine(spark, scratch):
     assert spark.read.parquet(paths["table"]).count() == len(LINES)
     bad = sorted(r.line for r in spark.read.parquet(paths["quarantine"]).collect())
     assert bad == ["3\t{(1,0)", "junk"]
+
+
+def test_a_task_takes_a_stretch_of_the_ids(spark):
+    place = F.pmod(F.xxhash64("x"), F.lit(1 << 31))
+    rows = spark.range(500).select(F.col("id").alias("x"), F.array("id").alias("ids"), F.lit(1).cast("bigint").alias("parts"))
+    tasks = graph._opened(rows, "x", 8).groupBy(F.spark_partition_id()).agg(F.min(place).alias("a"), F.max(place).alias("z")).orderBy("a").collect()
+    assert len(tasks) == 8 and all(one["z"] < other["a"] for one, other in zip(tasks, tasks[1:]))
