@@ -34,7 +34,7 @@ def frequent_click_paths(hits: DataFrame, least_visitors: int = 5, least_share:
     out.  Other pages may lie between those of a path.  A path needs ``least_visitors`` visitors and
     ``least_share`` of all visitors; a log without hits gives no rows.
     """
-    hits = hits.where("path IS NOT NULL")
+    hits = stored(hits.where("path IS NOT NULL"))  # read three times below, and parsing takes longest
     total = hits.select("ip").distinct().count()
     least = max(least_visitors, 1, int((Decimal(str(least_share)) * total).to_integral_value(ROUND_CEILING)))
     pages = stored(hits.groupBy("path").agg(F.count_distinct("ip").alias("visitors")).where(F.col("visitors") >= least))

@@ -41,3 +41,17 @@ def test_a_whole_log_against_mllib(spark, data_root):
     expected = {tuple(p[0] for p in r["sequence"]): r["freq"] for r in found.collect()}
     got = access.frequent_click_paths(spark, folder, least_share=0.2)
     assert {tuple(r["pages"]): r["visitors"] for r in got.collect()} == expected and len(expected) > 5
+
+
+def test_hits_are_worked_out_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def page(n):
+        made.add(1)
+        return f"/{n % 3}"
+
+    hits = spark.range(60).select(
+        F.concat(F.lit("ip"), F.col("id") % 6).alias("ip"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("ts"), F.lit("log").alias("log_file"),
+        F.col("id").alias("line_no"), F.udf(page, "string").asNondeterministic()("id").alias("path"))
+    assert frequent_click_paths(hits, 1, 0.9).isEmpty()
+    assert made.value == 60
